@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginflow.operators import ads, costs, fees, marketplace, orders, reports
+from marginflow.operators import ads, bundles, costs, fees, marketplace, orders, reconcile, reports
 from marginflow.operators.attribution import direct_attribution, pinned_allocation, prorata_allocation, spend_inputs
 from marginflow.operators.latest import latest_orders
 from marginflow.sources import ad_exports
@@ -292,3 +292,73 @@ def thirty_day_summary(spark: SparkSession, root: str, as_of=SUMMARY_AS_OF) -> D
 
 def latest_order_rows(spark: SparkSession, root: str) -> DataFrame:
     return latest_orders(Tables(spark, root).shop_orders)
+
+
+# ---- bundles and products --------------------------------------------------
+
+def bundle_reassembly(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return bundles.bundle_reassembly(
+        t.shop_orders, costs.variant_sku_dim(t.catalog_products), costs.bundle_bom(t.combo_sheet_rows)
+    )
+
+
+def product_table(t: Tables) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from marginflow.functions import local_date
+
+    latest = latest_orders(t.shop_orders, ["created_on", "source_name", "tags", "line_items"])
+    order_rows = latest.select(
+        "id", local_date("created_on").alias("date"), F.col("source_name").alias("channel"),
+        orders.shop_page_of(F.col("tags")).alias("shop_page"), "line_items",
+    )
+    variants, cost = cost_inputs(t)
+    return bundles.product_pnl(order_rows, variants, costs.bundle_bom(t.combo_sheet_rows), cost)
+
+
+def product_pnl(spark: SparkSession, root: str) -> DataFrame:
+    return product_table(Tables(spark, root))
+
+
+def product_period_pnl(spark: SparkSession, root: str) -> DataFrame:
+    return bundles.product_period_pnl(product_table(Tables(spark, root)))
+
+
+# ---- reconciliation ----------------------------------------------------------
+
+def recon_order_matrix(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.recon_order_matrix(t.shop_orders, t.control_totals)
+
+
+def recon_daily_components(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    matrix = reconcile.recon_order_matrix(t.shop_orders, t.control_totals)
+    return reconcile.recon_daily_components(t.shop_orders, t.control_totals, matrix)
+
+
+def recon_refund_formulas(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.recon_refund_formulas(t.shop_orders, t.control_totals)
+
+
+def recon_refund_dating(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.recon_refund_dating(t.shop_orders, t.control_totals)
+
+
+def recon_net_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.recon_net_revenue(t.shop_orders, t.control_totals)
+
+
+def worst_day_drilldown(spark: SparkSession, root: str, days: int = 3, per_day: int = 150) -> DataFrame:
+    t = Tables(spark, root)
+    check = reconcile.recon_net_revenue(t.shop_orders, t.control_totals)
+    return reconcile.worst_day_drilldown(t.shop_orders, check, days, per_day)
+
+
+def refund_samples(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.refund_samples(t.shop_orders, t.control_totals, n)
