@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginflow.operators import ads, bundles, costs, fees, marketplace, orders, reconcile, reports
+from marginflow.operators import ads, bundles, costs, discovery, fees, marketplace, orders, profile, reconcile, reports
 from marginflow.operators.attribution import direct_attribution, pinned_allocation, prorata_allocation, spend_inputs
 from marginflow.operators.latest import latest_orders
 from marginflow.sources import ad_exports
@@ -362,3 +362,20 @@ def worst_day_drilldown(spark: SparkSession, root: str, days: int = 3, per_day:
 def refund_samples(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     t = Tables(spark, root)
     return reconcile.refund_samples(t.shop_orders, t.control_totals, n)
+
+
+# ---- discovery and load accounting ----------------------------------------
+
+def join_key_discovery(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    t = Tables(spark, root)
+    return discovery.join_key_discovery(t.shop_orders, t.expense_rows, top)
+
+
+def field_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return discovery.field_profile(t.shop_orders, t.catalog_products)
+
+
+def load_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return profile.load_profile(t.expense_rows, t.cost_sheet_rows, t.combo_sheet_rows, t.cost_overrides)
