@@ -379,3 +379,43 @@ def field_profile(spark: SparkSession, root: str) -> DataFrame:
 def load_profile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return profile.load_profile(t.expense_rows, t.cost_sheet_rows, t.combo_sheet_rows, t.cost_overrides)
+
+
+# ---- plans that write their results -----------------------------------------
+
+def _out_dir(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from marginflow.session import work_root
+
+    return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scheduled_report_export(spark: SparkSession, root: str) -> DataFrame:
+    from marginflow.plans import publish
+
+    return publish.scheduled_report_export(spark, root, _out_dir(spark, "report_export"))
+
+
+def settlement_fee_load(spark: SparkSession, root: str) -> DataFrame:
+    from marginflow.plans import publish
+
+    return publish.settlement_fee_load(spark, root, _out_dir(spark, "fee_load"))
+
+
+def cost_map_build(spark: SparkSession, root: str) -> DataFrame:
+    from marginflow.plans import publish
+
+    return publish.cost_map_build(spark, root, _out_dir(spark, "cost_map"))
+
+
+def revenue_reconciliation_report(spark: SparkSession, root: str) -> DataFrame:
+    from marginflow.plans import publish
+
+    return publish.revenue_reconciliation_report(spark, root, _out_dir(spark, "reconciliation"))
+
+
+def marketplace_ad_audit_written(spark: SparkSession, root: str, start=MARKETPLACE_START, end=MARKETPLACE_END) -> DataFrame:
+    from marginflow.plans import publish
+
+    return publish.marketplace_ad_audit(spark, root, _out_dir(spark, "marketplace_audit"), start, end)

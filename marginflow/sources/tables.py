@@ -30,11 +30,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Tables:
     """Attribute access to the input tables under one folder: ``Tables(spark, root).shop_orders``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:
             raise AttributeError(name)
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.folder, name)
+
+    def with_tables(self, **tables: DataFrame) -> "Tables":
+        """The same folder with some tables replaced (for example by merged state)."""
+        return Tables(self.spark, self.folder, {**self.overrides, **tables})
