@@ -46,15 +46,15 @@ def prorata_allocation(sales: DataFrame, spend: DataFrame, keys: list[str] | Non
     """
     keys = list(keys if keys is not None else ["date", "channel"])
     group = Window.partitionBy(*keys)
-    shares = sales.select(*keys, "shop_page", F.col("gross_revenue").cast("double").alias("_r")).withColumns(
-        {"_R": F.sum("_r").over(group), "_k": F.count(F.lit(1)).over(group), "_hit": F.lit(True)}
+    shares = sales.select(*keys, "shop_page", F.col("gross_revenue").cast("double").alias("_rev")).withColumns(
+        {"_rev_total": F.sum("_rev").over(group), "_k": F.count(F.lit(1)).over(group), "_hit": F.lit(True)}
     )
     s = spend.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col("spend").cast("double").alias("_s"))
     joined = s.join(shares, _null_safe(shares, s, keys), "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     amount = (
         F.when(~hit, F.col("_s"))
-        .when(F.col("_R") > 0, F.col("_s") * F.col("_r") / F.col("_R"))
+        .when(F.col("_rev_total") > 0, F.col("_s") * F.col("_rev") / F.col("_rev_total"))
         .otherwise(F.col("_s") / F.col("_k"))
     )
     out = joined.select(

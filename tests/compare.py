@@ -28,7 +28,10 @@ def norm(v, digits: int = 6):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        r = round(f, digits)
+        if isinstance(v, int) and not isinstance(v, bool):
+            return float(v)
+        r = float(f"{f:.10g}")
+        r = round(r, digits)
         return 0.0 if r == 0 else r
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
