@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("marginflow.operators", "marginflow.sources")
+SQL_PACKAGES = ("marginflow.operators", "marginflow.sources", "marginflow.plans")
 
 
 def reference_sql() -> dict[str, str]:
