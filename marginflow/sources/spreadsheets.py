@@ -1,0 +1,184 @@
+"""Decode spreadsheet exports (.xlsx, or HTML saved as .xls) into rows, on the executors.
+
+Files are listed with the ``binaryFile`` source and decoded by ``mapInPandas``,
+one file at a time inside a task, with the standard library only (``zipfile``
+and ``xml.etree`` for .xlsx, ``html.parser`` for HTML tables).  The format is
+chosen by content, not by extension.  Each data row comes out with its file,
+modification time, sheet row number and a map from header label to cell
+text, so later steps can select columns that differ between exports.
+
+Files that cannot be decoded, binary .xls files, and files lacking a
+required column are reported in the audit and yield no rows.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from html.parser import HTMLParser
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DECODED_SCHEMA = "file string, file_mtime timestamp_ntz, row_no int, cells map<string,string>, status string"
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+
+
+def _col_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _xlsx_rows(data: bytes) -> list[tuple[int, list[str | None]]]:
+    """(sheet row number, cell texts) of the first worksheet."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+            for si in root.findall("m:si", _NS):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        sheet = "xl/worksheets/sheet1.xml"
+        if "xl/workbook.xml" in z.namelist() and "xl/_rels/workbook.xml.rels" in z.namelist():
+            wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
+            first = wb.find("m:sheets/m:sheet", _NS)
+            rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+            if first is not None:
+                rid = first.get(_REL_NS)
+                for rel in rels:
+                    if rel.get("Id") == rid:
+                        target = rel.get("Target").lstrip("/")
+                        sheet = target if target.startswith("xl/") else f"xl/{target}"
+        root = ElementTree.fromstring(z.read(sheet))
+    out = []
+    for row in root.iter(f"{{{_NS['m']}}}row"):
+        r = int(row.get("r"))
+        cells: dict[int, str | None] = {}
+        for c in row.findall("m:c", _NS):
+            m = _CELL_REF.match(c.get("r", ""))
+            idx = _col_index(m.group(1)) if m else len(cells)
+            kind = c.get("t")
+            v = c.find("m:v", _NS)
+            if kind == "s" and v is not None:
+                text = shared[int(v.text)]
+            elif kind == "inlineStr":
+                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+            else:
+                text = v.text if v is not None else None
+            cells[idx] = text
+        width = max(cells) + 1 if cells else 0
+        out.append((r, [cells.get(i) for i in range(width)]))
+    return out
+
+
+class _TableParser(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.rows: list[list[str]] = []
+        self._row: list[str] | None = None
+        self._cell: list[str] | None = None
+        self._depth = 0
+        self.done = False
+
+    def handle_starttag(self, tag, attrs):
+        if self.done:
+            return
+        if tag == "table":
+            self._depth += 1
+        elif tag == "tr" and self._depth == 1:
+            self._row = []
+        elif tag in ("td", "th") and self._row is not None:
+            self._cell = []
+
+    def handle_endtag(self, tag):
+        if self.done:
+            return
+        if tag in ("td", "th") and self._cell is not None and self._row is not None:
+            self._row.append("".join(self._cell))
+            self._cell = None
+        elif tag == "tr" and self._row is not None:
+            self.rows.append(self._row)
+            self._row = None
+        elif tag == "table":
+            self._depth -= 1
+            if self._depth == 0:
+                self.done = True
+
+    def handle_data(self, data):
+        if self._cell is not None:
+            self._cell.append(data)
+
+
+def _html_rows(data: bytes) -> list[tuple[int, list[str | None]]]:
+    text = data.decode("utf-8-sig", errors="strict")
+    p = _TableParser()
+    p.feed(text)
+    return [(i + 1, [c if c != "" else None for c in row]) for i, row in enumerate(p.rows)]
+
+
+def decode_file(data: bytes) -> tuple[str, list[tuple[int, list[str | None]]]]:
+    """(format status, rows) of one export; status 'unsupported' or 'unreadable' on failure."""
+    if data[:4] == b"PK\x03\x04":
+        return "ok", _xlsx_rows(data)
+    if data[:8] == bytes.fromhex("D0CF11E0A1B11AE1"):
+        return "unsupported", []
+    head = data[:2048].lower()
+    if b"<table" in head or b"<html" in head:
+        return "ok", _html_rows(data)
+    return "unreadable", []
+
+
+def _decode_batches(required: Sequence[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
+                try:
+                    status, rows = decode_file(bytes(content))
+                except Exception:
+                    status, rows = "unreadable", []
+                header_at = next((i for i, (_, cells) in enumerate(rows) if any(c not in (None, "") for c in cells)), None)
+                labels = [] if header_at is None else [(c or "").strip() for c in rows[header_at][1]]
+                if status == "ok" and any(r not in labels for r in required):
+                    status = "missing_columns"
+                if status != "ok" or header_at is None:
+                    out.append((path, mtime, None, None, status if header_at is not None or status != "ok" else "empty"))
+                    continue
+                for r, cells in rows[header_at + 1:]:
+                    if all(c in (None, "") for c in cells):
+                        continue
+                    m = {labels[i]: cells[i] for i in range(min(len(labels), len(cells))) if labels[i]}
+                    out.append((path, mtime, r, m, "ok"))
+            yield pd.DataFrame(out, columns=["file", "file_mtime", "row_no", "cells", "status"])
+    return run
+
+
+def decode_spreadsheets(spark: SparkSession, path: str, required: Sequence[str] = (), glob: str | None = None) -> DataFrame:
+    """All decoded rows and one status row per failed file (status other than 'ok', no cells)."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(path).select(
+        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"), "content"
+    )
+    return files.mapInPandas(_decode_batches(list(required)), DECODED_SCHEMA)
+
+
+def spreadsheet_rows(decoded: DataFrame) -> DataFrame:
+    """Rows of accepted files: file, file_mtime, row_no, cells."""
+    return decoded.where(F.col("status") == "ok").select("file", "file_mtime", "row_no", "cells")
+
+
+def spreadsheet_audit(decoded: DataFrame) -> DataFrame:
+    """One row per file: status and number of data rows decoded."""
+    return decoded.groupBy("file").agg(
+        F.max_by("status", F.col("status") == "ok").alias("status"),
+        F.count("row_no").cast("bigint").alias("rows"),
+    )
