@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 QTY = "decimal(18,4)"
 
-# Leading and trailing white space, Unicode-aware (Spark's trim only strips spaces).
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# White space trimmed from both ends: the characters Python's str.isspace() accepts.
+# Spark's plain trim only strips spaces; trimming a character set avoids a regex per value.
+WHITESPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 # A full ISO wall-clock prefix: yyyy-MM-ddTHH:mm:ss.
 _ISO_CLOCK = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
@@ -26,7 +30,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Strip white space of any kind from both ends; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
