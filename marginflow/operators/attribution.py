@@ -91,3 +91,66 @@ def direct_attribution(sales_keys: DataFrame, direct: DataFrame, keys: list[str]
     return s.unionByName(d).groupBy(*keys).agg(
         F.sum("ads_spend").alias("ads_spend"), F.max("has_sales").alias("has_sales")
     )
+
+
+def attribute_spend(sales: DataFrame, spend: DataFrame, group_keys: list[str],
+                    pins: dict[str, str] | None = None) -> DataFrame:
+    """Sales rows with attributed ad spend, plus rows created by spend; one pass over each input.
+
+    ``spend`` has ``group_keys + ['shop_page', 'mode', 'spend']``.  Mode
+    'direct' spend goes to its own shop_page; 'prorata' spend of a pinned
+    channel goes whole to the pinned page; other 'prorata' spend is split over
+    the group's sales rows by gross revenue share (s * r / R when R > 0, else
+    s / k), or to shop_page '' when the group has no sales row.
+
+    Sales and spend rows are unioned and one window per group (nulls equal)
+    gives R, k and the spend to split, so neither input is read twice.
+    """
+    metrics = ["orders", "gross_revenue", "cogs", "total_fee", "revenue_recorded"]
+    keys = [*group_keys, "shop_page"]
+    if pins:
+        pin_map = F.create_map(*[F.lit(x) for kv in pins.items() for x in kv])
+        pinned_page = F.try_element_at(pin_map, F.col("channel"))
+    else:
+        pinned_page = F.lit(None).cast("string")
+    target = F.when(F.col("mode") == "direct", F.col("shop_page")).otherwise(pinned_page)
+    is_targeted = (F.col("mode") == "direct") | pinned_page.isNotNull()
+    spend_rows = spend.where(F.col("spend") != 0).select(
+        *group_keys,
+        F.when(is_targeted, target).alias("shop_page"),
+        *[F.lit(None).alias(m) for m in metrics],
+        F.lit(False).alias("_is_sales"),
+        is_targeted.alias("_targeted"),
+        F.col("spend").cast("double").alias("_s"),
+    )
+    sales_rows = sales.select(
+        *keys, *metrics, F.lit(True).alias("_is_sales"), F.lit(False).alias("_targeted"),
+        F.lit(None).cast("double").alias("_s"),
+    )
+    group = Window.partitionBy(*group_keys)
+    rev = F.col("gross_revenue").cast("double")
+    split = ~F.col("_is_sales") & ~F.col("_targeted")
+    stats = sales_rows.unionByName(spend_rows).withColumns(
+        {
+            "_rev_total": F.sum(F.when(F.col("_is_sales"), rev)).over(group),
+            "_k": F.count_if(F.col("_is_sales")).over(group),
+            "_spend": F.sum(F.when(split, F.col("_s"))).over(group),
+        }
+    )
+    share = (
+        F.when(F.col("_spend").isNull(), F.lit(0.0))
+        .when(F.col("_rev_total") > 0, F.col("_spend") * rev / F.col("_rev_total"))
+        .otherwise(F.col("_spend") / F.col("_k"))
+    )
+    is_sales = F.col("_is_sales")
+    keep = is_sales | F.col("_targeted") | (F.col("_k") == 0)
+    out_cols = [
+        *group_keys,
+        F.when(is_sales | F.col("_targeted"), F.col("shop_page")).otherwise(F.lit("")).alias("shop_page"),
+        *[
+            F.when(is_sales, F.col(m)).otherwise(F.lit(0)).cast("bigint" if m == "orders" else "decimal(18,2)").alias(m)
+            for m in metrics
+        ],
+        F.when(is_sales, share).otherwise(F.col("_s")).alias("ads_spend"),
+    ]
+    return stats.where(keep).select(*out_cols)

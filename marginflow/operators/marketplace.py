@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.functions.parse import MONEY
-from marginflow.sources.ad_exports import DEFAULT_MARKETPLACES, ad_export_rows, channel_of_path, parse_files
+from marginflow.sources.ad_exports import DEFAULT_MARKETPLACES, channel_of_path, file_cost_total, parse_files
 
 
 def file_totals(parsed: DataFrame, marketplaces: dict = DEFAULT_MARKETPLACES) -> DataFrame:
     """One row per accepted file: channel, shop, date, VAT rate and its cost total (0 when empty)."""
     ok = parsed.where(F.col("status") == "ok")
-    sums = ad_export_rows(parsed).groupBy("path").agg(F.sum("cost").alias("_sum"))
     channel, vat = channel_of_path(F.col("path"), marketplaces)
-    return ok.join(sums, "path", "left").select(
+    return ok.select(
         "path", "modified_at", channel.alias("channel"), F.col("shop").alias("shop_page"), "date",
-        vat.alias("vat"), F.coalesce(F.col("_sum"), F.lit(0)).cast(MONEY).alias("spend_before_vat"),
+        vat.alias("vat"), file_cost_total(ok).alias("spend_before_vat"),
     )
 
 

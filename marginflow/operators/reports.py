@@ -14,7 +14,7 @@ from marginflow.functions import local_date, pct_1dp
 from marginflow.functions.parse import MONEY
 from marginflow.operators import attribution
 from marginflow.operators.costs import order_line_costs
-from marginflow.operators.fees import attach_fees, empty_fee_map, order_keys, with_recorded_revenue
+from marginflow.operators.fees import empty_fee_map, order_keys, with_recorded_revenue
 from marginflow.operators.latest import latest_orders
 from marginflow.operators.orders import REVENUE_INPUTS, refund_amount, refund_date_of, revenue_columns, shop_page_of
 
@@ -33,6 +33,36 @@ CHANNEL_COLUMNS = [
 ]
 
 
+def order_fee_columns(keys: DataFrame, fee_totals: DataFrame) -> DataFrame:
+    """(id, name_fee, number_fee, total_fee, has_fee_data) from orders' two fee keys.
+
+    Each order emits its two keys; one equi-join against the per-key totals
+    (computed once) and a regrouping by id replace two separate lookups.
+    """
+    exploded = order_keys(keys).select(
+        "id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("name").alias("join_field"), F.col("_name_key").alias("join_key")),
+                F.struct(F.lit("order_number").alias("join_field"), F.col("_number_key").alias("join_key")),
+            )
+        ).alias("k"),
+    ).select("id", "k.join_field", "k.join_key")
+    hits = exploded.join(fee_totals.select("join_field", "join_key", "total_fee"), ["join_field", "join_key"], "left")
+    is_name = F.col("join_field") == "name"
+    is_num = F.col("join_field") == "order_number"
+    found = F.col("total_fee").isNotNull()
+    per = hits.groupBy("id").agg(
+        F.sum(F.when(is_name, F.col("total_fee"))).cast(MONEY).alias("name_fee"),
+        F.sum(F.when(is_num, F.col("total_fee"))).cast(MONEY).alias("number_fee"),
+        F.max(found).alias("has_fee_data"),
+    )
+    zero = F.lit(0).cast(MONEY)
+    return per.withColumn(
+        "total_fee", (F.coalesce(F.col("name_fee"), zero) + F.coalesce(F.col("number_fee"), zero)).cast(MONEY)
+    )
+
+
 def order_facts(
     shop_orders: DataFrame,
     variants: DataFrame,
@@ -45,9 +75,13 @@ def order_facts(
     One row per order id whether or not it matches a fee, variant or cost.
     Extra columns beyond ``ENRICHED_COLUMNS``: ``name``, ``order_number`` and
     ``refund_events`` (array of refund_date, amount).
+
+    Three narrow latest-copy reductions (header and refunds; lines; fee keys)
+    each read their own columns once; all three come out hash-partitioned by
+    id, so joining them back together adds no shuffle.
     """
-    latest = latest_orders(
-        shop_orders, ["name", "order_number", "created_on", "source_name", "tags", "line_items", *REVENUE_INPUTS]
+    header = latest_orders(
+        shop_orders, ["name", "order_number", "created_on", "source_name", "tags", *REVENUE_INPUTS]
     )
     rev = revenue_columns()
     refund_structs = F.filter(
@@ -59,23 +93,39 @@ def order_facts(
         ),
         lambda e: e["amount"] != 0,
     )
-    base = latest.select(
+    events = header.select(
+        "id", "name", "order_number", "created_on", "source_name", "tags",
+        "total_line_items_price", "total_discounts", "shipping_lines", "refunds",
+        refund_structs.alias("refund_events"),
+    )
+    # Refund value is the sum of the (non-zero) refund amounts computed once above.
+    refund_value = F.aggregate(
+        "refund_events", F.lit(0).cast("decimal(38,2)"), lambda acc, e: (acc + e["amount"]).cast("decimal(38,2)")
+    ).cast(MONEY)
+    base = events.select(
         "id", "name", "order_number",
         local_date("created_on", offset_hours).alias("date"),
         F.col("source_name").alias("channel"),
         shop_page_of(F.col("tags")).alias("shop_page"),
         rev["item_revenue"].alias("item_revenue"),
         rev["discount"].alias("discount"),
-        rev["refund_value"].alias("refund_value"),
-        rev["net_revenue"].alias("net_revenue"),
-        refund_structs.alias("refund_events"),
-    )
-    cogs = order_line_costs(latest.select("id", "line_items"), variants, costs)
-    with_cogs = base.join(cogs, "id", "left").withColumn(
-        "cogs", F.coalesce(F.col("cogs"), F.lit(0)).cast(MONEY)
+        refund_value.alias("refund_value"),
+        "refund_events",
+    ).withColumn("net_revenue", (F.col("item_revenue") - F.col("discount") - F.col("refund_value")).cast(MONEY))
+    cogs = order_line_costs(latest_orders(shop_orders, ["line_items"]), variants, costs)
+    fee = order_fee_columns(latest_orders(shop_orders, ["name", "order_number"]), fee_totals)
+    enriched = (
+        base.join(cogs, "id", "left")
+        .join(fee.select("id", "total_fee", "has_fee_data"), "id", "left")
+        .withColumns(
+            {
+                "cogs": F.coalesce(F.col("cogs"), F.lit(0)).cast(MONEY),
+                "total_fee": F.coalesce(F.col("total_fee"), F.lit(0).cast(MONEY)),
+                "has_fee_data": F.coalesce(F.col("has_fee_data"), F.lit(False)),
+            }
+        )
     )
-    enriched = with_recorded_revenue(attach_fees(with_cogs, fee_totals))
-    return enriched.withColumn("gross_revenue", F.col("net_revenue")).select(
+    return with_recorded_revenue(enriched).withColumn("gross_revenue", F.col("net_revenue")).select(
         *ENRICHED_COLUMNS, "name", "order_number", "refund_events"
     )
 
@@ -85,30 +135,38 @@ def enriched_orders(facts: DataFrame) -> DataFrame:
 
 
 def daily_sales(facts: DataFrame) -> DataFrame:
-    """Sales part of the daily report: order metrics on the order date, refunds on their own date."""
+    """Sales part of the daily report: order metrics on the order date, refunds on their own date.
+
+    Each order emits its own row and one row per refund in a single ``explode``,
+    so the order facts are computed once and grouped in one shuffle.
+    """
     zero = F.lit(0).cast(MONEY)
-    orders_part = facts.select(
-        *KEYS,
+    order_row = F.struct(
+        F.col("date").alias("date"),
         F.lit(1).alias("orders"),
         (F.col("item_revenue") - F.col("discount")).cast(MONEY).alias("gross_revenue"),
-        F.col("cogs").alias("cogs"),
-        F.col("total_fee").alias("total_fee"),
-        F.col("revenue_recorded_before_refunds").alias("revenue_recorded"),
+        F.col("cogs").cast(MONEY).alias("cogs"),
+        F.col("total_fee").cast(MONEY).alias("total_fee"),
+        F.col("revenue_recorded_before_refunds").cast(MONEY).alias("revenue_recorded"),
     )
-    refunds = facts.select("date", "channel", "shop_page", F.explode("refund_events").alias("e"))
-    refund_part = refunds.select(
-        F.coalesce(F.col("e.refund_date"), F.col("date")).alias("date"),
-        "channel", "shop_page",
-        F.lit(0).alias("orders"),
-        (-F.col("e.amount")).cast(MONEY).alias("gross_revenue"),
-        zero.alias("cogs"), zero.alias("total_fee"), zero.alias("revenue_recorded"),
+    refund_rows = F.transform(
+        "refund_events",
+        lambda e: F.struct(
+            F.coalesce(e["refund_date"], F.col("date")).alias("date"),
+            F.lit(0).alias("orders"),
+            (-e["amount"]).cast(MONEY).alias("gross_revenue"),
+            zero.alias("cogs"),
+            zero.alias("total_fee"),
+            zero.alias("revenue_recorded"),
+        ),
     )
-    return orders_part.unionByName(refund_part).groupBy(*KEYS).agg(
-        F.sum("orders").cast("bigint").alias("orders"),
-        F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"),
-        F.sum("cogs").cast(MONEY).alias("cogs"),
-        F.sum("total_fee").cast(MONEY).alias("total_fee"),
-        F.sum("revenue_recorded").cast(MONEY).alias("revenue_recorded"),
+    rows = facts.select("channel", "shop_page", F.explode(F.concat(F.array(order_row), refund_rows)).alias("r"))
+    return rows.groupBy(F.col("r.date").alias("date"), "channel", "shop_page").agg(
+        F.sum("r.orders").cast("bigint").alias("orders"),
+        F.sum("r.gross_revenue").cast(MONEY).alias("gross_revenue"),
+        F.sum("r.cogs").cast(MONEY).alias("cogs"),
+        F.sum("r.total_fee").cast(MONEY).alias("total_fee"),
+        F.sum("r.revenue_recorded").cast(MONEY).alias("revenue_recorded"),
     )
 
 
@@ -123,16 +181,16 @@ def _margins(df: DataFrame) -> DataFrame:
     ).withColumn("gross_margin_pct", pct_1dp(F.col("gross_margin_amount"), F.col("net_revenue")))
 
 
-def combine_with_spend(sales: DataFrame, spend_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Sales rows plus spend rows (keys, ads_spend) as one row per key; spend creates rows."""
-    zero = F.lit(0).cast(MONEY)
-    s = sales.withColumn("ads_spend", F.lit(0.0))
-    sp = spend_rows.select(
-        *keys, F.lit(0).cast("bigint").alias("orders"), zero.alias("gross_revenue"), zero.alias("cogs"),
-        zero.alias("total_fee"), zero.alias("revenue_recorded"), F.col("ads_spend").cast("double"),
-    )
-    cols = [*keys, "orders", "gross_revenue", "cogs", "total_fee", "revenue_recorded", "ads_spend"]
-    return s.select(*cols).unionByName(sp.select(*cols)).groupBy(*keys).agg(
+def report_with_spend(sales: DataFrame, spend: DataFrame, group_keys: list[str],
+                      pins: dict[str, str] | None) -> DataFrame:
+    """One row per report key: sales metrics summed and all ad spend attributed.
+
+    ``spend`` has ``group_keys + ['shop_page', 'mode', 'spend']`` (see
+    ``attribution.attribute_spend``).  ``sales`` and ``spend`` are each read once.
+    """
+    keys = [*group_keys, "shop_page"]
+    rows = attribution.attribute_spend(sales, spend, group_keys, pins)
+    return rows.groupBy(*keys).agg(
         F.sum("orders").cast("bigint").alias("orders"),
         F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"),
         F.sum("cogs").cast(MONEY).alias("cogs"),
@@ -142,19 +200,9 @@ def combine_with_spend(sales: DataFrame, spend_rows: DataFrame, keys: list[str])
     )
 
 
-def daily_attributed_spend(sales: DataFrame, inputs: DataFrame, pins: dict[str, str] | None = None) -> DataFrame:
-    """All ad spend rows (date, channel, shop_page, ads_spend) attributed to the daily report."""
-    direct = inputs.where(F.col("mode") == "direct").select(*KEYS, F.col("spend").cast("double").alias("ads_spend"))
-    social = inputs.where(F.col("mode") == "prorata").select("date", "channel", "spend")
-    alloc = attribution.social_allocation(sales, social, pins)
-    return direct.unionByName(alloc.select(*KEYS, "ads_spend"))
-
-
 def daily_pnl(facts: DataFrame, spend_inputs: DataFrame, pins: dict[str, str] | None = None) -> DataFrame:
     """Profit and loss per local day, channel and shop, ordered by key."""
-    sales = daily_sales(facts)
-    spend_rows = daily_attributed_spend(sales, spend_inputs, pins)
-    combined = combine_with_spend(sales, spend_rows, KEYS)
+    combined = report_with_spend(daily_sales(facts), spend_inputs, ["date", "channel"], pins)
     return _margins(combined).select(*DAILY_COLUMNS).orderBy(*KEYS)
 
 
@@ -205,13 +253,10 @@ def channel_pnl(
 ) -> DataFrame:
     """Lifetime profit and loss per channel and shop, ordered by gross revenue descending."""
     keys = ["channel", "shop_page"]
-    sales = _lifetime_sales(facts)
-    direct = marketplace_totals.where(F.col("spend") != 0).select(
-        *keys, F.col("spend").cast("double").alias("ads_spend")
+    spend = marketplace_totals.select(*keys, F.lit("direct").alias("mode"), "spend").unionByName(
+        social_by_channel.select("channel", F.lit(None).cast("string").alias("shop_page"), F.lit("prorata").alias("mode"), "spend")
     )
-    social = social_by_channel.where(F.col("spend") != 0).select("channel", "spend")
-    alloc = attribution.social_allocation(sales, social, pins, keys=["channel"])
-    combined = combine_with_spend(sales, direct.unionByName(alloc.select(*keys, "ads_spend")), keys)
+    combined = report_with_spend(_lifetime_sales(facts), spend, ["channel"], pins)
     report = _margins(combined).withColumn("net_profit_after_ads", F.col("gross_margin_amount"))
     breakdown = fee_breakdown_by_group(facts, by_type, keys)
     return _with_breakdown(report, breakdown).select(*CHANNEL_COLUMNS).orderBy(F.col("gross_revenue").desc())

@@ -135,13 +135,25 @@ def channel_of_path(path: Column, marketplaces: dict = DEFAULT_MARKETPLACES) ->
     return channel, vat
 
 
+def _cost_of(line: Column, cost_idx: Column) -> Column:
+    """The ``Chi phí`` field of one table line read as a number; missing, '-' or junk gives 0."""
+    text = F.get(csv_fields(line), cost_idx - 1)
+    return F.coalesce(trim_ws(text).try_cast(MONEY), F.lit(0).cast(MONEY))
+
+
+def file_cost_total(parsed: DataFrame) -> Column:
+    """Sum of a parsed file's costs, computed within its row (0 for a header-only file)."""
+    return F.aggregate(
+        "lines_after", F.lit(0).cast("decimal(38,2)"), lambda acc, l: (acc + _cost_of(l, F.col("cost_idx"))).cast("decimal(38,2)")
+    ).cast(MONEY)
+
+
 def ad_export_rows(parsed: DataFrame) -> DataFrame:
     """Campaign cost rows of accepted files: path, shop, date, row_no, campaign, cost."""
     ok = parsed.where(F.col("status") == "ok")
     rows = ok.select("path", "shop", "date", "cost_idx", "campaign_idx", F.posexplode("lines_after").alias("pos", "line"))
     fields = csv_fields(F.col("line"))
-    cost_text = F.get(fields, F.col("cost_idx") - 1)
-    cost = F.coalesce(trim_ws(cost_text).try_cast(MONEY), F.lit(0).cast(MONEY))
+    cost = _cost_of(F.col("line"), F.col("cost_idx"))
     campaign = F.when(F.col("campaign_idx") > 0, F.get(fields, F.col("campaign_idx") - 1))
     return rows.select(
         "path", "shop", "date", (F.col("pos") + 1).cast("int").alias("row_no"), campaign.alias("campaign"),
