@@ -70,7 +70,11 @@ def _latest_named(name: str) -> Column:
 
 
 def ad_lifetime(days: DataFrame) -> DataFrame:
-    """Lifetime metrics per ad; ratios derived after summing its days."""
+    """Lifetime metrics per ad; ratios derived after summing its days.
+
+    ``days`` holds one row per (ad_id, date), so counting dated rows counts
+    distinct days without a distinct aggregation.
+    """
     agg = days.groupBy("ad_id").agg(
         _latest_named("ad_name").alias("ad_name"),
         _latest_named("campaign_name").alias("campaign_name"),
@@ -78,7 +82,7 @@ def ad_lifetime(days: DataFrame) -> DataFrame:
         F.min(F.when(F.col("adset_name").isNotNull(), F.struct("date", "fetched_at", F.col("adset_name").alias("v"))))[
             "v"
         ].alias("adset_name"),
-        F.count_distinct("date").alias("days"),
+        F.count("date").alias("days"),
         F.sum("spend").cast(MONEY).alias("spend"),
         F.sum("impressions").cast("bigint").alias("impressions"),
         F.sum("clicks").cast("bigint").alias("clicks"),

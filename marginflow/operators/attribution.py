@@ -94,7 +94,7 @@ def direct_attribution(sales_keys: DataFrame, direct: DataFrame, keys: list[str]
 
 
 def attribute_spend(sales: DataFrame, spend: DataFrame, group_keys: list[str],
-                    pins: dict[str, str] | None = None) -> DataFrame:
+                    pins: dict[str, str] | None = None, carry: list[str] | None = None) -> DataFrame:
     """Sales rows with attributed ad spend, plus rows created by spend; one pass over each input.
 
     ``spend`` has ``group_keys + ['shop_page', 'mode', 'spend']``.  Mode
@@ -105,7 +105,10 @@ def attribute_spend(sales: DataFrame, spend: DataFrame, group_keys: list[str],
 
     Sales and spend rows are unioned and one window per group (nulls equal)
     gives R, k and the spend to split, so neither input is read twice.
+    ``carry`` names extra sales columns passed through (null on spend rows).
     """
+    carry = list(carry or [])
+    carry_types = {f.name: f.dataType for f in sales.schema.fields if f.name in carry}
     metrics = ["orders", "gross_revenue", "cogs", "total_fee", "revenue_recorded"]
     keys = [*group_keys, "shop_page"]
     if pins:
@@ -119,12 +122,13 @@ def attribute_spend(sales: DataFrame, spend: DataFrame, group_keys: list[str],
         *group_keys,
         F.when(is_targeted, target).alias("shop_page"),
         *[F.lit(None).alias(m) for m in metrics],
+        *[F.lit(None).cast(carry_types[c]).alias(c) for c in carry],
         F.lit(False).alias("_is_sales"),
         is_targeted.alias("_targeted"),
         F.col("spend").cast("double").alias("_s"),
     )
     sales_rows = sales.select(
-        *keys, *metrics, F.lit(True).alias("_is_sales"), F.lit(False).alias("_targeted"),
+        *keys, *metrics, *carry, F.lit(True).alias("_is_sales"), F.lit(False).alias("_targeted"),
         F.lit(None).cast("double").alias("_s"),
     )
     group = Window.partitionBy(*group_keys)
@@ -152,5 +156,6 @@ def attribute_spend(sales: DataFrame, spend: DataFrame, group_keys: list[str],
             for m in metrics
         ],
         F.when(is_sales, share).otherwise(F.col("_s")).alias("ads_spend"),
+        *carry,
     ]
     return stats.where(keep).select(*out_cols)

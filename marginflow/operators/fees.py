@@ -97,29 +97,6 @@ def order_keys(orders: DataFrame) -> DataFrame:
     )
 
 
-def attach_fees(orders: DataFrame, totals: DataFrame) -> DataFrame:
-    """Adds name_fee, number_fee, total_fee and has_fee_data to orders with keys.
-
-    Two left equi-joins, one per branch, against per-key totals (unique per
-    key), so every order keeps exactly one row.
-    """
-    def branch(field: str, alias: str) -> DataFrame:
-        return totals.where(F.col("join_field") == field).select(
-            F.col("join_key").alias(f"_{alias}_key"), F.col("total_fee").alias(f"{alias}_fee"),
-            F.lit(True).alias(f"_{alias}_hit"),
-        )
-
-    joined = order_keys(orders).join(branch("name", "name"), "_name_key", "left").join(
-        branch("order_number", "number"), "_number_key", "left"
-    )
-    hit = F.coalesce(F.col("_name_hit"), F.lit(False)) | F.coalesce(F.col("_number_hit"), F.lit(False))
-    zero = F.lit(0).cast(MONEY)
-    total = (F.coalesce(F.col("name_fee"), zero) + F.coalesce(F.col("number_fee"), zero)).cast(MONEY)
-    return joined.withColumns({"total_fee": total, "has_fee_data": hit}).drop(
-        "_name_key", "_number_key", "_name_hit", "_number_hit"
-    )
-
-
 def with_recorded_revenue(orders: DataFrame) -> DataFrame:
     """Fee-backed revenue: the order's revenue when any fee matched, else 0."""
     zero = F.lit(0).cast(MONEY)
@@ -135,13 +112,27 @@ def with_recorded_revenue(orders: DataFrame) -> DataFrame:
 
 
 def order_fee_join(shop_orders: DataFrame, expense_rows: DataFrame) -> DataFrame:
-    """Fees of each latest order through both branches, and its fee-backed revenue."""
+    """Fees of each latest order through both branches, and its fee-backed revenue.
+
+    The fee keys and the revenue header come from two narrow latest-copy
+    reductions, both partitioned by id, so joining them adds no shuffle.
+    """
+    from marginflow.operators.reports import order_fee_columns
+
     totals, _ = fee_tables(expense_rows)
-    latest = latest_orders(shop_orders, ["name", "order_number", *REVENUE_INPUTS])
+    header = latest_orders(shop_orders, REVENUE_INPUTS)
     rev = revenue_columns()
-    orders = latest.select("id", "name", "order_number", rev["item_revenue"].alias("item_revenue"),
-                           rev["discount"].alias("discount"), rev["net_revenue"].alias("net_revenue"))
-    out = with_recorded_revenue(attach_fees(orders, totals))
+    orders = header.select("id", rev["item_revenue"].alias("item_revenue"), rev["discount"].alias("discount"),
+                           rev["net_revenue"].alias("net_revenue"))
+    fee = order_fee_columns(latest_orders(shop_orders, ["name", "order_number"]), totals)
+    zero = F.lit(0).cast(MONEY)
+    joined = orders.join(fee, "id", "left").withColumns(
+        {
+            "total_fee": F.coalesce(F.col("total_fee"), zero),
+            "has_fee_data": F.coalesce(F.col("has_fee_data"), F.lit(False)),
+        }
+    )
+    out = with_recorded_revenue(joined)
     return out.select(
         "id", F.col("name_fee").cast(MONEY), F.col("number_fee").cast(MONEY), "total_fee", "has_fee_data",
         "revenue_recorded", "revenue_recorded_before_refunds",

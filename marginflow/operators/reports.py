@@ -182,15 +182,17 @@ def _margins(df: DataFrame) -> DataFrame:
 
 
 def report_with_spend(sales: DataFrame, spend: DataFrame, group_keys: list[str],
-                      pins: dict[str, str] | None) -> DataFrame:
+                      pins: dict[str, str] | None, carry: list[str] | None = None) -> DataFrame:
     """One row per report key: sales metrics summed and all ad spend attributed.
 
     ``spend`` has ``group_keys + ['shop_page', 'mode', 'spend']`` (see
     ``attribution.attribute_spend``).  ``sales`` and ``spend`` are each read once.
     """
     keys = [*group_keys, "shop_page"]
-    rows = attribution.attribute_spend(sales, spend, group_keys, pins)
+    carry = list(carry or [])
+    rows = attribution.attribute_spend(sales, spend, group_keys, pins, carry)
     return rows.groupBy(*keys).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in carry],
         F.sum("orders").cast("bigint").alias("orders"),
         F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"),
         F.sum("cogs").cast(MONEY).alias("cogs"),
@@ -206,42 +208,47 @@ def daily_pnl(facts: DataFrame, spend_inputs: DataFrame, pins: dict[str, str] |
     return _margins(combined).select(*DAILY_COLUMNS).orderBy(*KEYS)
 
 
-def fee_breakdown_by_group(facts: DataFrame, by_type: DataFrame, keys: list[str]) -> DataFrame:
-    """Fee amounts by fee name as a map per group, both join branches added."""
-    keyed = order_keys(facts).select(
-        *keys,
-        F.explode(
-            F.array(
-                F.struct(F.lit("name").alias("join_field"), F.col("_name_key").alias("join_key")),
-                F.struct(F.lit("order_number").alias("join_field"), F.col("_number_key").alias("join_key")),
-            )
-        ).alias("k"),
-    ).select(*keys, "k.join_field", "k.join_key").where(F.col("join_key").isNotNull())
-    per_name = keyed.join(by_type, ["join_field", "join_key"]).groupBy(*keys, "fee_name").agg(
-        F.sum("amount").cast(MONEY).alias("amount")
-    )
-    return per_name.groupBy(*keys).agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("fee_name", "amount")))).alias("fee_breakdown")
-    )
+def totals_with_fee_breakdown(facts: DataFrame, by_type: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: order count, summed sales, cost and fees, and the fee amounts by name as a map.
 
-
-def _lifetime_sales(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("channel", "shop_page").agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"),
-        F.sum("cogs").cast(MONEY).alias("cogs"),
-        F.sum("total_fee").cast(MONEY).alias("total_fee"),
-        F.sum("revenue_recorded").cast(MONEY).alias("revenue_recorded"),
+    One pass over ``facts``: every order emits a metrics row and its two fee
+    keys.  Rows are summed per (group, key) before the join to the per-type fee
+    table, so the join sees one row per group and distinct key, not per order.
+    """
+    zero = F.lit(0).cast(MONEY)
+    metric_row = F.struct(
+        F.lit(None).cast("string").alias("join_field"), F.lit(None).cast("string").alias("join_key"),
+        F.lit(1).alias("orders"), F.col("gross_revenue").alias("gross_revenue"), F.col("cogs").alias("cogs"),
+        F.col("total_fee").alias("total_fee"), F.col("revenue_recorded").alias("revenue_recorded"),
     )
 
+    def key_row(field: str, key: str):
+        return F.struct(
+            F.lit(field).alias("join_field"), F.col(key).alias("join_key"), F.lit(0).alias("orders"),
+            zero.alias("gross_revenue"), zero.alias("cogs"), zero.alias("total_fee"), zero.alias("revenue_recorded"),
+        )
 
-def _with_breakdown(report: DataFrame, breakdown: DataFrame) -> DataFrame:
-    keys = ["channel", "shop_page"]
-    b = breakdown.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "fee_breakdown")
-    cond = report["channel"].eqNullSafe(b["_b_channel"]) & report["shop_page"].eqNullSafe(b["_b_shop_page"])
-    return report.join(b, cond, "left").withColumn(
-        "fee_breakdown", F.coalesce(F.col("fee_breakdown"), empty_fee_map())
-    ).drop("_b_channel", "_b_shop_page")
+    rows = order_keys(facts).select(
+        *keys,
+        F.explode(F.array(metric_row, key_row("name", "_name_key"), key_row("order_number", "_number_key"))).alias("r"),
+    ).where(F.col("r.join_field").isNull() | F.col("r.join_key").isNotNull())
+    metrics = ["orders", "gross_revenue", "cogs", "total_fee", "revenue_recorded"]
+    per_key = rows.groupBy(*keys, "r.join_field", "r.join_key").agg(*[F.sum(f"r.{m}").alias(m) for m in metrics])
+    fees = by_type.select("join_field", "join_key", "fee_name", F.col("amount").alias("_amount"))
+    cond = (per_key["join_field"] == fees["join_field"]) & (per_key["join_key"] == fees["join_key"])
+    joined = per_key.join(fees, cond, "left").select(*[per_key[k] for k in keys], *metrics, "fee_name", "_amount")
+    per_name = joined.groupBy(*keys, "fee_name").agg(
+        *[F.sum(m).alias(m) for m in metrics], F.sum("_amount").cast(MONEY).alias("_amount")
+    )
+    entry = F.when(F.col("fee_name").isNotNull(), F.struct(F.col("fee_name"), F.col("_amount").alias("amount")))
+    return per_name.groupBy(*keys).agg(
+        F.sum(F.when(F.col("fee_name").isNull(), F.col("orders"))).cast("bigint").alias("orders"),
+        *[
+            F.sum(F.when(F.col("fee_name").isNull(), F.col(m))).cast(MONEY).alias(m)
+            for m in ("gross_revenue", "cogs", "total_fee", "revenue_recorded")
+        ],
+        F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("fee_breakdown"),
+    )
 
 
 def channel_pnl(
@@ -253,24 +260,29 @@ def channel_pnl(
 ) -> DataFrame:
     """Lifetime profit and loss per channel and shop, ordered by gross revenue descending."""
     keys = ["channel", "shop_page"]
+    totals = totals_with_fee_breakdown(facts, by_type, keys)
     spend = marketplace_totals.select(*keys, F.lit("direct").alias("mode"), "spend").unionByName(
         social_by_channel.select("channel", F.lit(None).cast("string").alias("shop_page"), F.lit("prorata").alias("mode"), "spend")
     )
-    combined = report_with_spend(_lifetime_sales(facts), spend, ["channel"], pins)
-    report = _margins(combined).withColumn("net_profit_after_ads", F.col("gross_margin_amount"))
-    breakdown = fee_breakdown_by_group(facts, by_type, keys)
-    return _with_breakdown(report, breakdown).select(*CHANNEL_COLUMNS).orderBy(F.col("gross_revenue").desc())
+    combined = report_with_spend(totals, spend, ["channel"], pins, carry=["fee_breakdown"])
+    report = _margins(combined).withColumns(
+        {
+            "net_profit_after_ads": F.col("gross_margin_amount"),
+            "fee_breakdown": F.coalesce(F.col("fee_breakdown"), empty_fee_map()),
+        }
+    )
+    return report.select(*CHANNEL_COLUMNS).orderBy(F.col("gross_revenue").desc())
 
 
 def thirty_day_summary(facts: DataFrame, by_type: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Per channel and shop over the last ``days`` local days: sales, fees and cost, no ad spend."""
     end = F.lit(as_of).cast("date")
     window = facts.where(F.col("date").between(F.date_sub(end, days - 1), end))
-    report = _margins(_lifetime_sales(window).withColumn("ads_spend", F.lit(0.0))).withColumn(
+    totals = totals_with_fee_breakdown(window, by_type, ["channel", "shop_page"])
+    report = _margins(totals.withColumn("ads_spend", F.lit(0.0))).withColumn(
         "net_profit_after_ads", F.col("gross_margin_amount")
     )
-    breakdown = fee_breakdown_by_group(window, by_type, ["channel", "shop_page"])
-    return _with_breakdown(report, breakdown).select(*CHANNEL_COLUMNS).orderBy(F.col("gross_revenue").desc())
+    return report.select(*CHANNEL_COLUMNS).orderBy(F.col("gross_revenue").desc())
 
 
 def period_pnl(daily: DataFrame, start=None, end=None, grain: str = "month") -> DataFrame:
