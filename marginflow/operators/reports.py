@@ -202,10 +202,15 @@ def report_with_spend(sales: DataFrame, spend: DataFrame, group_keys: list[str],
     )
 
 
+def daily_from_sales(sales: DataFrame, spend_inputs: DataFrame, pins: dict[str, str] | None = None) -> DataFrame:
+    """Daily report rows from the grouped sales part and the spend to attribute (unordered)."""
+    combined = report_with_spend(sales, spend_inputs, ["date", "channel"], pins)
+    return _margins(combined).select(*DAILY_COLUMNS)
+
+
 def daily_pnl(facts: DataFrame, spend_inputs: DataFrame, pins: dict[str, str] | None = None) -> DataFrame:
     """Profit and loss per local day, channel and shop, ordered by key."""
-    combined = report_with_spend(daily_sales(facts), spend_inputs, ["date", "channel"], pins)
-    return _margins(combined).select(*DAILY_COLUMNS).orderBy(*KEYS)
+    return daily_from_sales(daily_sales(facts), spend_inputs, pins).orderBy(*KEYS)
 
 
 def totals_with_fee_breakdown(facts: DataFrame, by_type: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,83 +1,100 @@
 """Incremental daily profit and loss from order and ad arrivals.
 
-Orders and ad pulls are merged into their state tables as they land.  After
-each micro-batch only the affected dates are recomputed, whole, from the
-merged state: for orders, every date the changed orders touched before or
-after the change (order dates and refund dates); for ads, the dates of the
-arriving pulls.  A date's rows depend only on orders touching it and on
-spend of that date, so the republished table equals a batch run over the same
-state.  Each publish writes a new table version.
+Three partitioned state tables are kept:
+
+* orders, by creation month (latest copy per id);
+* ad-days, by month (latest pull per ad and day);
+* daily contributions, by month of the day: for every order, the rows it adds
+  to the daily sales part (its sales on the order date, each refund on its own
+  date), keyed by order id.
+
+An order batch merges into the order table, recomputes facts (cost of goods,
+fees, refunds) for the changed orders only, read from the partitions that
+hold them, and replaces those orders' contributions.  The affected dates are
+every date the changed orders touched before or after the change; an ad batch
+affects the dates of its pulls.  Publishing reads only the affected months of
+contributions and ad-days, recomputes those dates whole (spend attribution
+couples the shops of a day, so a date is never patched piecemeal), keeps the
+other dates' rows, and writes a new table version.  The result equals a batch
+run of ``daily_pnl`` over the same state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginflow.functions.parse import MONEY
 from marginflow.operators import ads, reports
 from marginflow.operators.attribution import spend_inputs
 from marginflow.sources.schemas import AD_INSIGHT_DDL, ORDER_DDL, struct_of
 from marginflow.streaming import state
-from marginflow.streaming.feeds import AD_DAY_DDL, file_stream, run_available
-from marginflow.streaming.upsert import keyed_merge, typed_ad_days
+from marginflow.streaming.feeds import ad_day_state, file_stream, order_state, run_available
+from marginflow.streaming.partitioned import PartitionedState
+from marginflow.streaming.upsert import typed_ad_days
 
 DAILY_DDL = (
     "date DATE, channel STRING, shop_page STRING, orders BIGINT, gross_revenue DECIMAL(18,2), "
     "total_fee DECIMAL(18,2), revenue_recorded DECIMAL(18,2), net_revenue DECIMAL(18,2), cogs DOUBLE, "
     "ads_spend DOUBLE, gross_margin_amount DOUBLE, gross_margin_pct DOUBLE"
 )
+CONTRIB_DDL = (
+    "id BIGINT, date DATE, channel STRING, shop_page STRING, orders BIGINT, gross_revenue DECIMAL(18,2), "
+    "cogs DECIMAL(18,2), total_fee DECIMAL(18,2), revenue_recorded DECIMAL(18,2)"
+)
 
 
-def touched_dates_array() -> F.Column:
-    """Dates an order's sales or refunds fall on (refunds without a date fall on the order date)."""
-    return F.array_union(
-        F.array(F.col("date")), F.transform("refund_events", lambda e: F.coalesce(e["refund_date"], F.col("date")))
-    )
+def _month(c: Column) -> Column:
+    return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit("none"))
 
 
-def touched_dates(facts: DataFrame) -> DataFrame:
-    return facts.select(F.explode(touched_dates_array()).alias("d"))
+def contributions(facts: DataFrame) -> DataFrame:
+    """Per order, its rows of the daily sales part (before grouping)."""
+    zero = F.lit(0).cast(MONEY)
+    order_row = F.struct(
+        F.col("date").alias("date"), F.lit(1).cast("bigint").alias("orders"),
+        (F.col("item_revenue") - F.col("discount")).cast(MONEY).alias("gross_revenue"),
+        F.col("cogs").cast(MONEY).alias("cogs"), F.col("total_fee").cast(MONEY).alias("total_fee"),
+        F.col("revenue_recorded_before_refunds").cast(MONEY).alias("revenue_recorded"),
+    )
+    refund_rows = F.transform(
+        "refund_events",
+        lambda e: F.struct(
+            F.coalesce(e["refund_date"], F.col("date")).alias("date"), F.lit(0).cast("bigint").alias("orders"),
+            (-e["amount"]).cast(MONEY).alias("gross_revenue"), zero.alias("cogs"), zero.alias("total_fee"),
+            zero.alias("revenue_recorded"),
+        ),
+    )
+    rows = facts.select("id", "channel", "shop_page", F.explode(F.concat(F.array(order_row), refund_rows)).alias("r"))
+    return rows.select("id", "r.date", "channel", "shop_page", "r.orders", "r.gross_revenue", "r.cogs", "r.total_fee",
+                       "r.revenue_recorded")
 
 
 class DailyPnlRefresher:
-    """Holds the static inputs and state locations of one incremental daily report."""
+    """Static inputs and state locations of one incremental daily report."""
 
     def __init__(self, spark: SparkSession, root: str, variants: DataFrame, costs: DataFrame,
                  fee_totals: DataFrame, marketplace_daily: DataFrame, pins: dict | None = None):
         self.spark = spark
-        self.orders_root = f"{root}/orders"
-        self.ads_root = f"{root}/ad_days"
+        self.orders = order_state(spark, f"{root}/orders")
+        self.ad_days = ad_day_state(spark, f"{root}/ad_days")
+        self.contrib = PartitionedState(spark, f"{root}/contributions", struct_of(CONTRIB_DDL), ["id", "date"],
+                                        "id", _month(F.col("date")))
         self.daily_root = f"{root}/daily_pnl"
-        self.variants, self.costs, self.fee_totals = variants, costs, fee_totals
-        self.marketplace_daily = marketplace_daily
+        # Static inputs are written once per run, so each micro-batch reads them instead of recomputing them.
+        static = f"{root}/static"
+        self.variants = self._pin(variants, f"{static}/variants")
+        self.costs = self._pin(costs, f"{static}/costs")
+        self.fee_totals = self._pin(fee_totals, f"{static}/fee_totals")
+        self.marketplace_daily = self._pin(marketplace_daily, f"{static}/marketplace_daily")
         self.pins = pins
-        self.order_schema = struct_of(ORDER_DDL)
-        self.ad_schema = struct_of(AD_DAY_DDL)
+
+    def _pin(self, df: DataFrame, folder: str) -> DataFrame:
+        return self.spark.read.parquet(state.write_version(df, folder, 0))
 
     def _facts(self, orders: DataFrame) -> DataFrame:
         return reports.order_facts(orders, self.variants, self.costs, self.fee_totals)
 
-    def _daily_for(self, dates: DataFrame | None) -> DataFrame:
-        s = self.spark
-        orders = state.read_current(s, self.orders_root, self.order_schema)
-        ad_days = state.read_current(s, self.ads_root, self.ad_schema)
-        facts = self._facts(orders)
-        market = self.marketplace_daily
-        social = ads.ad_spend_daily_by_channel(ad_days)
-        if dates is None:
-            return reports.daily_pnl(facts, spend_inputs(social, market), self.pins)
-        # Dates touched by one batch form a small calendar set; broadcasting them is bounded by the calendar.
-        d = F.broadcast(dates.distinct())
-
-        def in_d(df: DataFrame, col: str) -> DataFrame:
-            return df.join(d, df[col].eqNullSafe(d["d"]), "left_semi")
-
-        touched = facts.select("id", F.explode(touched_dates_array()).alias("td"))
-        ids = in_d(touched, "td").select("id").distinct()
-        facts_d = facts.join(ids, "id", "left_semi")
-        inputs = spend_inputs(in_d(social, "date"), in_d(market, "date"))
-        return in_d(reports.daily_pnl(facts_d, inputs, self.pins), "date")
-
     def _next_seq(self) -> int:
         versions = state.committed_versions(self.spark, self.daily_root)
         return (versions[-1] + 1) if versions else 0
@@ -86,7 +103,28 @@ class DailyPnlRefresher:
         """Recompute the given dates (all when None) and publish a new daily version."""
         schema = struct_of(DAILY_DDL)
         seq = self._next_seq()
-        fresh = self._daily_for(dates)
+        if dates is None:
+            rows, ad_rows, market = self.contrib.current(), self.ad_days.current(), self.marketplace_daily
+        else:
+            # The affected dates of one batch are a set of calendar days: bounded, read to pick partitions.
+            months = [r.m for r in dates.select(_month(F.col("d")).alias("m")).distinct().collect()]
+            d = F.broadcast(dates.distinct())
+
+            def in_d(df: DataFrame) -> DataFrame:
+                return df.join(d, df["date"].eqNullSafe(d["d"]), "left_semi")
+
+            rows = in_d(self.contrib.read_parts(months))
+            ad_rows = in_d(self.ad_days.read_parts(months))
+            market = in_d(self.marketplace_daily)
+        sales = rows.groupBy("date", "channel", "shop_page").agg(
+            F.sum("orders").cast("bigint").alias("orders"),
+            F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"),
+            F.sum("cogs").cast(MONEY).alias("cogs"),
+            F.sum("total_fee").cast(MONEY).alias("total_fee"),
+            F.sum("revenue_recorded").cast(MONEY).alias("revenue_recorded"),
+        )
+        inputs = spend_inputs(ads.ad_spend_daily_by_channel(ad_rows), market)
+        fresh = reports.daily_from_sales(sales, inputs, self.pins)
         if dates is None:
             table = fresh
         else:
@@ -97,22 +135,18 @@ class DailyPnlRefresher:
         state.write_version(table.select(*schema.fieldNames()), self.daily_root, seq)
 
     def on_orders(self, batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = state.read_before(s, self.orders_root, batch_id, self.order_schema)
         fresh = batch.where(F.col("id").isNotNull())
-        state.write_version(keyed_merge(prev, fresh.select(*prev.columns), ["id"], "fetched_at"), self.orders_root, batch_id)
+        _, after = self.orders.merge(fresh, batch_id)
         ids = fresh.select("id").distinct()
-        before = self._facts(prev.join(ids, "id", "left_semi"))
-        after = self._facts(state.read_current(s, self.orders_root, self.order_schema).join(ids, "id", "left_semi"))
-        dates = touched_dates(before).unionByName(touched_dates(after)).distinct()
+        new_rows = contributions(self._facts(after.join(ids, "id", "left_semi")))
+        before, _ = self.contrib.replace(new_rows, batch_id, ["id"])
+        old_dates = before.join(ids, "id", "left_semi").select(F.col("date").alias("d"))
+        dates = old_dates.unionByName(new_rows.select(F.col("date").alias("d"))).distinct()
         self.publish(dates)
 
     def on_ads(self, batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = state.read_before(s, self.ads_root, batch_id, self.ad_schema)
         typed = typed_ad_days(batch)
-        state.write_version(keyed_merge(prev, typed.select(*prev.columns), ["ad_id", "date"], "fetched_at"),
-                            self.ads_root, batch_id)
+        self.ad_days.merge(typed, batch_id)
         self.publish(typed.select(F.col("date").alias("d")).distinct())
 
     def current(self) -> DataFrame:
