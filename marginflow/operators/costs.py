@@ -35,17 +35,26 @@ def cost_text_value(c) -> F.Column:
     return F.coalesce(cleaned.try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
-def sku_cost_table(cost_sheet_rows: DataFrame) -> DataFrame:
-    """Listed unit cost per SKU: newest export, then last row within it."""
+def _export_order(prefer: str):
+    if prefer not in ("newest", "oldest"):
+        raise ValueError("prefer must be 'newest' or 'oldest'")
+    sign = 1 if prefer == "newest" else -1
+    return sign
+
+
+def sku_cost_table(cost_sheet_rows: DataFrame, prefer: str = "newest") -> DataFrame:
+    """Listed unit cost per SKU: newest export (``prefer="oldest"``: oldest), then last row within it."""
     rows = cost_sheet_rows.select(
         blank_to_null("sku").alias("sku"),
         cost_text_value(F.col("cost_text")).alias("unit_cost"),
         F.struct("file_mtime", "file", "row_no").alias("_order"),
+        F.struct(F.unix_micros(F.col("file_mtime").cast("timestamp")) * -1, "row_no").alias("_order_oldest"),
     ).where(F.col("sku").isNotNull())
-    return rows.groupBy("sku").agg(F.max_by("unit_cost", "_order").alias("unit_cost"))
+    key = "_order" if _export_order(prefer) == 1 else "_order_oldest"
+    return rows.groupBy("sku").agg(F.max_by("unit_cost", key).alias("unit_cost"))
 
 
-def bundle_bom(combo_sheet_rows: DataFrame) -> DataFrame:
+def bundle_bom(combo_sheet_rows: DataFrame, prefer: str = "newest") -> DataFrame:
     """Bill of materials per bundle from sheets that name a bundle on one row only.
 
     Within each (file, alias) group ordered by row number the bundle SKU and
@@ -72,11 +81,12 @@ def bundle_bom(combo_sheet_rows: DataFrame) -> DataFrame:
     filled = rows.withColumns({"bundle_sku": fill("bundle_sku"), "bundle_name": fill("bundle_name")}).where(
         F.col("bundle_sku").isNotNull() & F.col("component_sku").isNotNull()
     )
-    newest = Window.partitionBy("bundle_sku")
+    per_bundle = Window.partitionBy("bundle_sku")
+    pick = F.max if _export_order(prefer) == 1 else F.min
     chosen = (
         filled.withColumn("_file_key", F.struct("file_mtime", "file"))
-        .withColumn("_newest", F.max("_file_key").over(newest))
-        .where(F.col("_file_key") == F.col("_newest"))
+        .withColumn("_chosen", pick("_file_key").over(per_bundle))
+        .where(F.col("_file_key") == F.col("_chosen"))
     )
     return chosen.groupBy("bundle_sku", "component_sku").agg(
         F.max("bundle_name").alias("bundle_name"), F.sum("qty").cast(QTY).alias("qty")

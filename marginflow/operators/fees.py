@@ -51,22 +51,29 @@ def expense_dedup(expense_rows: DataFrame) -> DataFrame:
     )
 
 
-def route_expenses(deduped: DataFrame) -> DataFrame:
-    """Attach join_field and join_key; rows that belong to no order get a null key."""
+def route_expenses(deduped: DataFrame, strip_zeros: bool = False) -> DataFrame:
+    """Attach join_field and join_key; rows that belong to no order get a null key.
+
+    Reference digits keep leading zeros (``SON007`` keys ``007``) unless
+    ``strip_zeros`` is set, which keys it ``7`` like the order number.
+    """
     src = F.col("source")
     field = F.when(src.isin(*MARKETPLACE_SOURCES), F.lit("name")).when(
         src.isin(*DIRECT_SOURCES), F.lit("order_number")
     )
-    key = F.when(field == "name", F.col("doc_no")).when(field == "order_number", trailing_digits("reference"))
+    digits = trailing_digits("reference")
+    if strip_zeros:
+        digits = F.regexp_replace(digits, "^0+(?=.)", "")
+    key = F.when(field == "name", F.col("doc_no")).when(field == "order_number", digits)
     fee = blank_to_null("fee_name")
     return deduped.withColumns(
         {"join_field": field, "join_key": key, "fee_name": F.coalesce(fee, F.lit(UNNAMED_FEE))}
     )
 
 
-def expense_key_routing(deduped: DataFrame) -> DataFrame:
+def expense_key_routing(deduped: DataFrame, strip_zeros: bool = False) -> DataFrame:
     """Deduplicated expense rows routed to the order key they join on."""
-    return route_expenses(deduped).where(F.col("join_key").isNotNull()).select(
+    return route_expenses(deduped, strip_zeros).where(F.col("join_key").isNotNull()).select(
         "file", "row_no", "join_field", "join_key", "fee_name", "source", "amount"
     )
 
