@@ -326,3 +326,25 @@ def fee_estimate(daily: DataFrame, days: int = 30) -> DataFrame:
     return rows.select(
         "date", "channel", "shop_page", rate.alias("fee_rate"), (rate * unsettled).alias("estimated_fee")
     )
+
+
+def channel_roas_daily(daily: DataFrame) -> DataFrame:
+    """Return on ad spend per day and channel: revenue after refunds and fees over attributed spend.
+
+    roas = net_revenue / ads_spend and margin_after_ads from the daily report,
+    rounded half away from zero to 2 decimals; roas is null on days without spend.
+    """
+    from marginflow.functions import round_half_away
+
+    per = daily.groupBy("date", "channel").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("net_revenue").cast(MONEY).alias("net_revenue"),
+        F.sum("ads_spend").alias("ads_spend"),
+        F.sum("gross_margin_amount").alias("gross_margin_amount"),
+    )
+    return per.select(
+        "date", "channel", "orders", "net_revenue",
+        round_half_away(F.col("ads_spend"), 2).alias("ads_spend"),
+        F.when(F.col("ads_spend") != 0, round_half_away(F.col("net_revenue").cast("double") / F.col("ads_spend"), 2)).alias("roas"),
+        round_half_away(F.col("gross_margin_amount"), 2).alias("margin_after_ads"),
+    )

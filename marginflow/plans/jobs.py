@@ -277,6 +277,10 @@ def channel_pnl(spark: SparkSession, root: str, pins: dict | None = None) -> Dat
     return reports.channel_pnl(facts, by_type, totals, social, pins)
 
 
+def channel_roas_daily(spark: SparkSession, root: str) -> DataFrame:
+    return reports.channel_roas_daily(daily_table(Tables(spark, root)))
+
+
 def period_pnl(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return reports.period_pnl(daily_table(Tables(spark, root)), start, end)
 
