@@ -28,13 +28,16 @@ def build_session(master: str | None = None, app: str = "marginflow", conf: dict
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and state tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; when the session leaves
-    it unset (a local run), a fresh folder is made and registered once.
+    The cluster names it in ``spark.checkpoint.dir``; when a local-mode session
+    leaves it unset, a fresh folder is made and registered once.  On a cluster
+    an unset folder is an error: machine-local folders are not shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="marginflow-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
