@@ -34,13 +34,17 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self.overrides = dict(overrides or {})
+        self._loaded: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:
             raise AttributeError(name)
         if name in self.overrides:
             return self.overrides[name]
-        return read_table(self.spark, self.folder, name)
+        # One relation per table: listing and schema are read once, and repeated uses share it.
+        if name not in self._loaded:
+            self._loaded[name] = read_table(self.spark, self.folder, name)
+        return self._loaded[name]
 
     def with_tables(self, **tables: DataFrame) -> "Tables":
         """The same folder with some tables replaced (for example by merged state)."""
