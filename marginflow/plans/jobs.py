@@ -233,8 +233,11 @@ def spend_inputs_daily(spark: SparkSession, root: str) -> DataFrame:
 # ---- attribution and reports -----------------------------------------------
 
 def enriched_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched orders, persisted under the work folder so report sections can reuse the table."""
     facts, _ = facts_and_fee_types(Tables(spark, root))
-    return reports.enriched_orders(facts)
+    path = f"{_out_dir(spark, 'enriched_orders')}/enriched_orders"
+    facts.write.mode("errorifexists").parquet(path)
+    return reports.enriched_orders(spark.read.parquet(path))
 
 
 def _sales_and_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:

@@ -47,10 +47,16 @@ def merged_state(t: Tables, out_dir: str) -> Tables:
     return t.with_tables(shop_orders=order_state, ad_insights=ad_state)
 
 
-def report_sections(t: Tables, rules: ads.AlertRules, pins: dict | None,
-                    marketplaces: dict) -> dict[str, Callable[[], DataFrame]]:
-    """Section name -> builder of its DataFrame over the (merged) tables."""
+def persist_enriched(t: Tables, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Enriched orders (with fee keys and refund events) written once; (table, fee-by-type)."""
     facts, by_type = jobs.facts_and_fee_types(t)
+    return write_parquet(facts, f"{out_dir}/state/enriched_orders"), by_type
+
+
+def report_sections(t: Tables, rules: ads.AlertRules, pins: dict | None,
+                    marketplaces: dict, out_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """Section name -> builder of its DataFrame over the (merged) tables and persisted enriched orders."""
+    facts, by_type = persist_enriched(t, out_dir)
     ad_days = jobs.ad_day_table(t)
     lifetime = ads.ad_lifetime(ad_days)
     rollup = ads.ad_hierarchy_rollup(lifetime)
@@ -96,7 +102,7 @@ def scheduled_report_export(
     run_time = run_time or dt.datetime(2026, 6, 30)
     t = merged_state(Tables(spark, root), out_dir)
     entries = []
-    for name, build in report_sections(t, rules, pins, marketplaces).items():
+    for name, build in report_sections(t, rules, pins, marketplaces, out_dir).items():
         try:
             rows = write_json(build(), f"{out_dir}/sections/{name}", run_time)
             entries.append((name, rows, "ok", None))
