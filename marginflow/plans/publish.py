@@ -28,7 +28,9 @@ MANIFEST_SCHEMA = "section string, rows bigint, status string, error string"
 
 def write_json(df: DataFrame, path: str, run_time=None) -> int:
     """Write ``df`` as JSON records (nulls kept, UTF-8) and return the number of records written."""
-    out = df if run_time is None else df.withColumn("run_time", F.lit(run_time).cast("timestamp_ntz"))
+    # The run time is written as wall clock; an ISO string literal keeps it independent of the session zone.
+    stamp = run_time.isoformat(sep=" ") if hasattr(run_time, "isoformat") else run_time
+    out = df if run_time is None else df.withColumn("run_time", F.lit(stamp).cast("timestamp_ntz"))
     out.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
     return df.sparkSession.read.text(path).count()
 
