@@ -51,8 +51,19 @@ def latest_ad_days(typed: DataFrame) -> DataFrame:
 
 
 def ad_days(ad_insights: DataFrame) -> DataFrame:
-    """Typed, reduced ad-day table straight from raw pulls."""
-    return latest_ad_days(ad_insights_ingest(ad_insights)).select(*INSIGHT_COLUMNS)
+    """Typed, reduced ad-day table straight from raw pulls.
+
+    Pulls are first reduced on the raw day text, then typed: a readable
+    ``yyyy-MM-dd`` text names exactly one date, so those rows are already one
+    per (ad_id, date).  Only pulls whose day does not read (null date) can
+    share a key after typing, and they are reduced once more.  Typing thus
+    runs after the shuffle, on the reduced rows.
+    """
+    raw_latest = latest_by(ad_insights, ["ad_id", "date_start"], "fetched_at")
+    typed = ad_insights_ingest(raw_latest).select(*INSIGHT_COLUMNS)
+    dated = typed.where(F.col("date").isNotNull())
+    undated = latest_ad_days(typed.where(F.col("date").isNull())).select(*INSIGHT_COLUMNS)
+    return dated.unionByName(undated)
 
 
 def _ratios(spend: Column, impressions: Column, clicks: Column, results: Column) -> dict[str, Column]:
