@@ -77,10 +77,6 @@ def pinned_allocation(sales: DataFrame, spend: DataFrame, pins: dict[str, str],
     return pinned.unionByName(rest).groupBy(*keys, "shop_page").agg(F.sum("ads_spend").alias("ads_spend"))
 
 
-def social_allocation(sales: DataFrame, spend: DataFrame, pins: dict[str, str] | None, keys: list[str] | None = None) -> DataFrame:
-    return pinned_allocation(sales, spend, pins or {}, keys)
-
-
 def direct_attribution(sales_keys: DataFrame, direct: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Direct spend per key, one row per key in sales or spend, with has_sales."""
     keys = list(keys if keys is not None else KEYS)

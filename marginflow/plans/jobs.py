@@ -297,10 +297,6 @@ def thirty_day_summary(spark: SparkSession, root: str, as_of=SUMMARY_AS_OF) -> D
     return reports.thirty_day_summary(facts, by_type, as_of)
 
 
-def latest_order_rows(spark: SparkSession, root: str) -> DataFrame:
-    return latest_orders(Tables(spark, root).shop_orders)
-
-
 # ---- bundles and products --------------------------------------------------
 
 def bundle_reassembly(spark: SparkSession, root: str) -> DataFrame:
