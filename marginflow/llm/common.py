@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,3 +30,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def whole_text(column: str = "text") -> Column:
     """The text, a null one as the empty string."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row, however often the body (or a loop in it) uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
