@@ -18,19 +18,19 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.llm.common import materialize, read
+from marginflow.llm.common import read
 
 GRAM = 16
 LONGEST_RUN = 64
 PACK_BYTES = 8 << 20
-TASK_BYTES = 24 << 20
+TASK_BYTES = 12 << 20
 CHUNK = 1 << 20
 SAMPLE_DOCS = 4_000
 FREQUENT_DOCS = 8
 SUFFIXES_AT_ONCE = 300_000
 BYTE_HASHES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
-RECORD = np.dtype([("doc", "<i8"), ("mark", "<i4"), ("start", "<i4"), ("size", "<i4"), ("value", "<u8")])
+RECORD = np.dtype([("doc", "<i8"), ("mark", "<i4"), ("start", "<i4"), ("size", "<i4"), ("value", "<u4")])
 SPANS = "doc_id long, mark int, first int, last int"
 
 
@@ -113,21 +113,42 @@ def maximal_repeats(common: np.ndarray, left: np.ndarray, least: int) -> Iterato
         before = place
 
 
-def repeated_parts(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, docs: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """What segments of different documents share: (segments, offset of the repeat in each, length), where the
-    segments are those of all documents but the first to hold it."""
+def repeated_parts(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, docs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What segments of different documents share: segments, and offset and length of the repeat in each, for
+    all documents but the first to hold a repeat."""
     runs = sizes - least + 1
     owner = np.repeat(np.arange(len(begins)), runs)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs)
     starts = begins[owner] + offset
     order, common = suffix_array(text, starts, (begins + sizes)[owner])
     left = np.where(offset > 0, text[starts - 1].astype(np.int64), -1)[order]
-    holders = docs[owner][order]
-    for length, first, last in maximal_repeats(common, left, least):
-        group = holders[first : last + 1]
-        later = order[first : last + 1][group > group.min()]
-        if len(later):
-            yield owner[later], offset[later], length
+    groups = np.array(list(maximal_repeats(common, left, least)), np.int64).reshape(-1, 3)
+    if not len(groups):
+        return owner[:0], offset[:0], offset[:0]
+    length, first, last = groups.T
+    holders = np.append(docs[owner][order], 0)
+    earliest = np.minimum.reduceat(holders, np.stack([first, last + 1], axis=1).ravel())[::2]
+    size = last - first + 1
+    places = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
+    later = holders[places] > np.repeat(earliest, size)
+    found = order[places[later]]
+    return owner[found], offset[found], np.repeat(length, size)[later]
+
+
+def pack_records(records: np.ndarray) -> bytes:
+    """Records column by column as differences, which compress well."""
+    return zstandard.ZstdCompressor(level=3).compress(b"".join(np.diff(records[name], prepend=records[name].dtype.type(0)).tobytes() for name in RECORD.names))
+
+
+def unpack_records(data: bytes) -> np.ndarray:
+    raw = zstandard.ZstdDecompressor().decompress(data)
+    records = np.empty(len(raw) // RECORD.itemsize, RECORD)
+    at = 0
+    for name in RECORD.names:
+        kind = RECORD[name]
+        records[name] = np.cumsum(np.frombuffer(raw, kind, len(records), at), dtype=kind)
+        at += kind.itemsize * len(records)
+    return records
 
 
 def _first_holders(records: np.ndarray, contents: list[bytes]) -> tuple[list[int], list[int]]:
@@ -139,22 +160,25 @@ def _first_holders(records: np.ndarray, contents: list[bytes]) -> tuple[list[int
     return kept, covered
 
 
-def _joined(covered: np.ndarray) -> pd.DataFrame:
-    """Spans of records that cover whole segments; those that touch are joined."""
-    rows = np.sort(covered, order=["doc", "mark", "start"])
+def _joined(covered: np.ndarray) -> np.ndarray:
+    """Records as spans: those of a document that touch are joined."""
+    rows = covered[np.lexsort([covered["start"], covered["mark"], covered["doc"]])]
     first, last = rows["start"].astype(np.int64), rows["start"].astype(np.int64) + rows["size"]
-    new = np.ones(len(rows), bool)
-    if len(rows) > 1:
-        new[1:] = (rows["doc"][1:] != rows["doc"][:-1]) | (rows["mark"][1:] != rows["mark"][:-1]) | (first[1:] > last[:-1])
-    at = np.flatnonzero(new)
-    ends = np.maximum.reduceat(last, at) if len(at) else last
-    return pd.DataFrame({"doc_id": rows["doc"][at], "mark": rows["mark"][at], "first": first[at], "last": ends})
+    if not len(rows):
+        return rows
+    other = np.concatenate([[True], (rows["doc"][1:] != rows["doc"][:-1]) | (rows["mark"][1:] != rows["mark"][:-1])])
+    shift = np.cumsum(other) * (1 << 32)  # keeps the running maximum within a document
+    reach = np.maximum.accumulate(last + shift)
+    new = np.flatnonzero(np.concatenate([[True], (first + shift)[1:] > reach[:-1]]))
+    out = rows[new]
+    out["size"] = np.maximum.reduceat(last, new) - first[new]
+    return out
 
 
 def _pack(batch: list[tuple[int, int, bytes]], least: int, parts: int, frequent: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
     """Segments of some documents per task: (task, records, compressed contents).  Of equal segments only those
     of the first document are sent; for the others, records without contents say that they are covered."""
-    tables, contents = [], []
+    tables, contents, tasks = [], [], []
     for doc, mark, text in sorted(batch):
         for first, count, value in segments(np.frombuffer(text, np.uint8), least):
             common = np.isin(value, frequent)
@@ -164,43 +188,42 @@ def _pack(batch: list[tuple[int, int, bytes]], least: int, parts: int, frequent:
                 alone = np.repeat(common, times)
                 first, value = np.repeat(first, times) + nth, np.repeat(value, times)
                 count = np.where(alone, 1, np.repeat(count, times))
-                value[alone] = [zlib.crc32(text[s : s + least]) for s in first[alone].tolist()]
+                value[alone] = [zlib.crc32(text[s : s + least]) * 0x1_0000_0001 for s in first[alone].tolist()]
             table = np.zeros(len(first), RECORD)
-            table["doc"], table["mark"], table["start"], table["size"], table["value"] = doc, mark, first, count + least - 1, value
+            table["doc"], table["mark"], table["start"], table["size"], table["value"] = doc, mark, first, count + least - 1, value >> np.uint64(32)
             tables.append(table)
+            tasks.append(value % np.uint64(parts))
             contents += [text[s : s + n] for s, n in zip(first.tolist(), table["size"].tolist())]
     if not tables:
         return
     records = np.concatenate(tables)
     kept, covered = _first_holders(records, contents)
     squeeze = zstandard.ZstdCompressor(level=3).compress
-    task = records["value"][kept] % np.uint64(parts)
+    task = np.concatenate(tasks)[kept]
     order = np.argsort(task, kind="stable")
     bounds = np.searchsorted(task[order], np.arange(parts + 1, dtype=np.uint64))
     for part in range(parts):
         own = [kept[i] for i in order[bounds[part] : bounds[part + 1]].tolist()]
         if own:
-            yield part, squeeze(records[own].tobytes()), squeeze(b"".join([contents[i] for i in own]))
+            yield part, pack_records(records[own]), squeeze(b"".join([contents[i] for i in own]))
     if covered:
         spans = _joined(records[covered])
-        spread = spans["doc_id"] % parts
-        for part, some in spans.groupby(spread):
-            told = np.zeros(len(some), RECORD)
-            told["doc"], told["mark"], told["start"], told["size"] = some["doc_id"], some["mark"], some["first"], some["last"] - some["first"]
-            yield int(part), squeeze(told.tobytes()), b""
+        task = spans["doc"] % parts
+        for part in np.unique(task).tolist():
+            yield part, pack_records(spans[task == part]), b""
 
 
-def _compare(group: pa.Table, least: int) -> pd.DataFrame:
+def _compare(group: pa.Table, least: int) -> np.ndarray:
     """Spans that earlier documents hold, from all segments sent to one task."""
     expand = zstandard.ZstdDecompressor().decompress
     spans, tables, texts = [], [], []
     for records, contents in zip(group["records"].to_pylist(), group["contents"].to_pylist()):
-        table = np.frombuffer(expand(records), RECORD)
+        table = unpack_records(records)
         if contents:
             tables.append(table)
             texts.append(expand(contents))
         else:
-            spans.append(_joined(table))
+            spans.append(table)
     if tables:
         records, text = np.concatenate(tables), b"".join(texts)
         begins = np.cumsum(records["size"], dtype=np.int64) - records["size"]
@@ -210,14 +233,14 @@ def _compare(group: pa.Table, least: int) -> pd.DataFrame:
         records, begins = records[shared], begins[shared]
         contents = [text[b : b + n] for b, n in zip(begins.tolist(), records["size"].tolist())]
         kept, covered = _first_holders(records, contents)
-        spans.append(_joined(records[covered]))
+        spans.append(records[covered])
         kept = np.array(kept, np.int64)
         kept = kept[np.argsort(records["value"][kept], kind="stable")]
         spans += _compare_different(np.frombuffer(text, np.uint8), records[kept], begins[kept], least)
-    return pd.concat(spans) if spans else pd.DataFrame(columns=["doc_id", "mark", "first", "last"])
+    return _joined(np.concatenate(spans)) if spans else np.empty(0, RECORD)
 
 
-def _compare_different(text: np.ndarray, records: np.ndarray, begins: np.ndarray, least: int) -> Iterator[pd.DataFrame]:
+def _compare_different(text: np.ndarray, records: np.ndarray, begins: np.ndarray, least: int) -> Iterator[np.ndarray]:
     """The same for segments sorted by gram, of which none equals one of another document."""
     if not len(records):
         return
@@ -235,11 +258,11 @@ def _compare_different(text: np.ndarray, records: np.ndarray, begins: np.ndarray
             block, size = [], 0
             if len(rows):
                 some = records[rows]
-                for owner, offset, length in repeated_parts(text, begins[rows], some["size"].astype(np.int64), some["doc"], least):
-                    found = some[owner].copy()
-                    found["start"] += offset.astype(np.int32)
-                    found["size"] = length
-                    yield pd.DataFrame({"doc_id": found["doc"], "mark": found["mark"], "first": found["start"], "last": found["start"] + found["size"]})
+                owner, offset, length = repeated_parts(text, begins[rows], some["size"].astype(np.int64), some["doc"], least)
+                found = some[owner]
+                found["start"] += offset.astype(np.int32)
+                found["size"] = length
+                yield _joined(found)
 
 
 def _frequent_grams(docs: DataFrame, total: int, least: int) -> np.ndarray:
@@ -285,7 +308,8 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         found = _compare(group, least)
-        return pa.Table.from_pandas(found, pa.schema([("doc_id", pa.int64()), ("mark", pa.int32()), ("first", pa.int32()), ("last", pa.int32())]), preserve_index=False)
+        columns = (found["doc"], found["mark"], found["start"], found["start"] + found["size"])
+        return pa.table([pa.array(np.ascontiguousarray(column)) for column in columns], ["doc_id", "mark", "first", "last"])
 
     sent = usable.select("doc_id", "mark", "text").mapInArrow(send, "part int, records binary, contents binary")
     return sent.groupBy("part").applyInArrow(compare, SPANS)
@@ -302,14 +326,22 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("mark"), text.alias("text"))
-    spans = materialize(repeated_spans(rows, least))
+    spans = repeated_spans(rows, least)
     own = spans.groupBy("doc_id", "mark").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("found"))
-    joined = rows.join(own, ["doc_id", "mark"], "left").select("doc_id", "text", F.col("found.first").alias("first"), F.col("found.last").alias("last"))
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([small(text.as_py()) for text in batch.column(2)], pa.binary())], ["doc_id", "mark", "text"])
+
+    joined = rows.mapInArrow(squeeze, "doc_id long, mark int, text binary").join(own, ["doc_id", "mark"], "left").select("doc_id", "text", F.col("found.first").alias("first"), F.col("found.last").alias("last"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
             for doc, text, first, last in zip(*(column.to_pylist() for column in batch.columns)):
+                text = expand(text) if text else b""
                 runs: list[dict] = []
                 for begin, end in zip(first or (), last or ()):
                     if runs and begin <= runs[-1]["last"]:
