@@ -7,6 +7,7 @@ reduced ad-day table, so account, channel, campaign and ad totals agree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,25 +46,15 @@ def ad_channel_tagging(ad_insights: DataFrame) -> DataFrame:
     return pairs.withColumn("channel", ad_channel(F.col("campaign_name")))
 
 
-def latest_ad_days(typed: DataFrame) -> DataFrame:
-    """Latest pull per (ad_id, date) of typed insight rows."""
-    return latest_by(typed, ["ad_id", "date"], "fetched_at")
+def ad_days(ad_insights: DataFrame, columns: Sequence[str] = INSIGHT_COLUMNS) -> DataFrame:
+    """Latest pull per (ad_id, date), typed, from one scan of the raw pulls.
 
-
-def ad_days(ad_insights: DataFrame) -> DataFrame:
-    """Typed, reduced ad-day table straight from raw pulls.
-
-    Pulls are first reduced on the raw day text, then typed: a readable
-    ``yyyy-MM-dd`` text names exactly one date, so those rows are already one
-    per (ad_id, date).  Only pulls whose day does not read (null date) can
-    share a key after typing, and they are reduced once more.  Typing thus
-    runs after the shuffle, on the reduced rows.
+    Only the inputs of ``columns`` are read and shuffled, so a report that
+    needs spend alone should name just that.  Days that do not read share the
+    null date.
     """
-    raw_latest = latest_by(ad_insights, ["ad_id", "date_start"], "fetched_at")
-    typed = ad_insights_ingest(raw_latest).select(*INSIGHT_COLUMNS)
-    dated = typed.where(F.col("date").isNotNull())
-    undated = latest_ad_days(typed.where(F.col("date").isNull())).select(*INSIGHT_COLUMNS)
-    return dated.unionByName(undated)
+    carried = [c for c in columns if c not in ("ad_id", "date", "fetched_at")]
+    return latest_by(ad_insights_ingest(ad_insights), ["ad_id", "date"], "fetched_at", carried).select(*columns)
 
 
 def _ratios(spend: Column, impressions: Column, clicks: Column, results: Column) -> dict[str, Column]:
@@ -90,9 +81,9 @@ def ad_lifetime(days: DataFrame) -> DataFrame:
         _latest_named("ad_name").alias("ad_name"),
         _latest_named("campaign_name").alias("campaign_name"),
         F.max(F.struct("date", "fetched_at", "adset_id", "campaign_id")).alias("_last"),
-        F.min(F.when(F.col("adset_name").isNotNull(), F.struct("date", "fetched_at", F.col("adset_name").alias("v"))))[
-            "v"
-        ].alias("adset_name"),
+        F.min(F.when(F.col("adset_name").isNotNull(), F.struct(
+            F.col("date").isNull(), "date", "fetched_at", F.col("adset_name").alias("v")
+        )))["v"].alias("adset_name"),
         F.count("date").alias("days"),
         F.sum("spend").cast(MONEY).alias("spend"),
         F.sum("impressions").cast("bigint").alias("impressions"),

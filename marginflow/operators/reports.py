@@ -238,10 +238,16 @@ def totals_with_fee_breakdown(facts: DataFrame, by_type: DataFrame, keys: list[s
         F.explode(F.array(metric_row, key_row("name", "_name_key"), key_row("order_number", "_number_key"))).alias("r"),
     ).where(F.col("r.join_field").isNull() | F.col("r.join_key").isNotNull())
     metrics = ["orders", "gross_revenue", "cogs", "total_fee", "revenue_recorded"]
-    per_key = rows.groupBy(*keys, "r.join_field", "r.join_key").agg(*[F.sum(f"r.{m}").alias(m) for m in metrics])
-    fees = by_type.select("join_field", "join_key", "fee_name", F.col("amount").alias("_amount"))
+    per_key = rows.groupBy(*keys, "r.join_field", "r.join_key").agg(
+        *[F.sum(f"r.{m}").alias(m) for m in metrics], F.count(F.lit(1)).alias("_holders")
+    )
+    fees = by_type.select("join_field", "join_key", "fee_name", F.col("amount").alias("_each"))
     cond = (per_key["join_field"] == fees["join_field"]) & (per_key["join_key"] == fees["join_key"])
-    joined = per_key.join(fees, cond, "left").select(*[per_key[k] for k in keys], *metrics, "fee_name", "_amount")
+    joined = per_key.join(fees, cond, "left").select(
+        *[per_key[k] for k in keys], *metrics, "fee_name",
+        # Every order that holds the key carries its fees.
+        (F.col("_each") * F.col("_holders")).cast("decimal(38,2)").alias("_amount"),
+    )
     per_name = joined.groupBy(*keys, "fee_name").agg(
         *[F.sum(m).alias(m) for m in metrics], F.sum("_amount").cast(MONEY).alias("_amount")
     )

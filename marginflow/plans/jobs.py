@@ -39,8 +39,9 @@ def facts_and_fee_types(t: Tables) -> tuple[DataFrame, DataFrame]:
     return reports.order_facts(t.shop_orders, variants, cost, totals), by_type
 
 
-def ad_day_table(t: Tables) -> DataFrame:
-    return ads.ad_days(t.ad_insights)
+def ad_day_table(t: Tables, *columns: str) -> DataFrame:
+    """Latest ad-days; named ``columns`` besides the key and arrival time keep the scan to what they need."""
+    return ads.ad_days(t.ad_insights, ["ad_id", "date", *columns, "fetched_at"] if columns else ads.INSIGHT_COLUMNS)
 
 
 def marketplace_daily_table(t: Tables) -> DataFrame:
@@ -48,13 +49,14 @@ def marketplace_daily_table(t: Tables) -> DataFrame:
 
 
 def spend_inputs_table(t: Tables) -> DataFrame:
-    social = ads.ad_spend_daily_by_channel(ad_day_table(t))
+    social = ads.ad_spend_daily_by_channel(ad_day_table(t, "channel", "spend"))
     return spend_inputs(social, marketplace_daily_table(t))
 
 
 def daily_table(t: Tables, pins: dict | None = None) -> DataFrame:
+    """The daily report without its final order, for jobs that regroup it."""
     facts, _ = facts_and_fee_types(t)
-    return reports.daily_pnl(facts, spend_inputs_table(t), pins)
+    return reports.daily_from_sales(reports.daily_sales(facts), spend_inputs_table(t), pins)
 
 
 # ---- orders -------------------------------------------------------------------
@@ -181,11 +183,11 @@ def ad_spend_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_spend_daily(spark: SparkSession, root: str, since=None) -> DataFrame:
-    return ads.ad_spend_daily(ad_day_table(Tables(spark, root)), since)
+    return ads.ad_spend_daily(ad_day_table(Tables(spark, root), "spend"), since)
 
 
 def ad_spend_daily_by_channel(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
-    return ads.ad_spend_daily_by_channel(ad_day_table(Tables(spark, root)), since, until)
+    return ads.ad_spend_daily_by_channel(ad_day_table(Tables(spark, root), "channel", "spend"), since, until)
 
 
 def campaign_spend(spark: SparkSession, root: str, since=None) -> DataFrame:
@@ -269,7 +271,7 @@ def spend_pinned_attribution(spark: SparkSession, root: str, pins: dict | None =
 
 
 def daily_pnl(spark: SparkSession, root: str, pins: dict | None = None) -> DataFrame:
-    return daily_table(Tables(spark, root), pins)
+    return daily_table(Tables(spark, root), pins).orderBy(*reports.KEYS)
 
 
 def channel_pnl(spark: SparkSession, root: str, pins: dict | None = None) -> DataFrame:

@@ -111,14 +111,14 @@ def scheduled_report_export(
         except Exception as exc:
             if name in PNL_SECTIONS:
                 raise
-            entries.append((name, 0, "failed", f"{type(exc).__name__}: {exc}"[:2000]))
+            entries.append((name, 0, "failed", f"{type(exc).__name__}: {exc}"))
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     write_json(manifest, f"{out_dir}/manifest", run_time)
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_dir}/manifest").select("section", "rows", "status", "error")
 
 
 def settlement_fee_load(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Load expense exports into fee tables: skip files without document numbers, write totals, types, counts."""
+    """Load expense exports into fee tables: skip files without document numbers or amounts, write totals, types, counts."""
     t = Tables(spark, root)
     rows = t.expense_rows
     per_file = rows.groupBy("file").agg(
@@ -128,9 +128,7 @@ def settlement_fee_load(spark: SparkSession, root: str, out_dir: str) -> DataFra
         "file", F.when(F.col("with_doc") == 0, F.lit("no_document_column")).otherwise(F.lit("no_amount_column")).alias("reason")
     )
     skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
-    # Files with no document numbers contribute nothing; they are left out before loading.
-    no_docs = skipped.where(F.col("reason") == "no_document_column").select("file")
-    kept = rows.join(no_docs, "file", "left_anti")
+    kept = rows.join(skipped.select("file"), "file", "left_anti")
     routed = fees.expense_key_routing(fees.expense_dedup(kept))
     totals = write_parquet(fees.fee_totals(routed), f"{out_dir}/fee_totals")
     write_parquet(fees.fee_by_type(routed), f"{out_dir}/fee_by_type")
@@ -175,7 +173,7 @@ def revenue_reconciliation_report(spark: SparkSession, root: str, out_dir: str)
         try:
             build().write.mode("overwrite").parquet(f"{out_dir}/{name}")
         except Exception as exc:
-            errors.append((name, f"{type(exc).__name__}: {exc}"[:2000], traceback.format_exc()[-2000:]))
+            errors.append((name, f"{type(exc).__name__}: {exc}", traceback.format_exc()))
     spark.createDataFrame(errors, "section string, error string, trace string").write.mode("overwrite").parquet(
         f"{out_dir}/errors"
     )

@@ -1 +1 @@
-"""Readers for landed inputs: parquet tables, marketplace ad reports, spreadsheets."""
+"""Readers for landed inputs: parquet tables, landed pages, marketplace ad reports."""

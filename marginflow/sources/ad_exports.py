@@ -36,7 +36,7 @@ AUDIT_STATUSES = ("no_shop_or_date", "multi_day", "no_header", "bad_table", "no_
 
 # A comma with an even number of quotes after it lies outside any quoted field.
 _SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_PERIOD_RE = r"^Khoảng thời gian,\s*(\d{1,2}/\d{1,2}/\d{4})\s*-\s*(\d{1,2}/\d{1,2}/\d{4})\s*$"
+_PERIOD_RE = r"^Khoảng thời gian,\s*(\d{2}/\d{2}/\d{4})\s*-\s*(\d{2}/\d{2}/\d{4})\s*$"
 
 
 def _quote_count(line: Column) -> Column:
@@ -56,7 +56,7 @@ def csv_fields(line: Column) -> Column:
 
 
 def _dmy(c: Column) -> Column:
-    return F.to_date(F.try_to_timestamp(c, F.lit("d/M/yyyy")))
+    return F.to_date(F.try_to_timestamp(c, F.lit("dd/MM/yyyy")))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     lines = F.transform(F.split(text, "\n", -1), lambda l: F.regexp_replace(l, "\r$", ""))
     step1 = files.select("path", "modified_at", lines.alias("_lines"))
 
-    pre = F.slice(F.col("_lines"), 1, PREAMBLE_LINES)
+    pre = F.transform(F.slice(F.col("_lines"), 1, PREAMBLE_LINES), trim_ws)
     shop_lines = F.filter(pre, lambda l: l.startswith(SHOP_LABEL))
     shop_raw = F.get(shop_lines, F.size(shop_lines) - 1)
     shop = trim_ws(F.substring(shop_raw, len(SHOP_LABEL) + 1, 1 << 30))
@@ -168,7 +168,8 @@ def ad_export_ingest(ad_export_files: DataFrame) -> DataFrame:
 def audit_from_parsed(parsed: DataFrame) -> DataFrame:
     """First failing check per file, its table rows and accepted copies of its shop-day."""
     ok = F.col("status") == "ok"
-    same_day = Window.partitionBy("shop", "date")
+    # Only accepted files share a group; each of the others, often without shop or date, has its own.
+    same_day = Window.partitionBy("shop", "date", F.when(~ok, F.col("path")))
     copies = F.when(ok, F.count_if(ok).over(same_day)).otherwise(F.lit(0)).cast("bigint")
     return parsed.select(
         "path", "status", "shop", "date",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marginflow.functions import wall_clock_date
 from marginflow.sources.schemas import AD_INSIGHT_DDL, ORDER_DDL, struct_of
 
 CORRUPT = "_corrupt_record"
@@ -37,7 +38,7 @@ def read_order_pages(spark: SparkSession, path: str, since=None) -> DataFrame:
     pages = _read(spark, path, _page_schema("orders", ORDER_DDL))
     rows = pages.select(F.explode("orders").alias("o")).select("o.*")
     if since is not None:
-        rows = rows.where(F.to_date(F.substring("created_on", 1, 10)) >= F.lit(since).cast("date"))
+        rows = rows.where(wall_clock_date("created_on") >= F.lit(since).cast("date"))
     return rows
 
 
