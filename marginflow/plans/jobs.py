@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginflow.functions import local_date
 from marginflow.operators import ads, bundles, costs, discovery, fees, marketplace, orders, profile, reconcile, reports
 from marginflow.operators.attribution import direct_attribution, pinned_allocation, prorata_allocation, spend_inputs
 from marginflow.operators.latest import latest_orders
@@ -308,16 +309,17 @@ def bundle_reassembly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def product_table(t: Tables) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from marginflow.functions import local_date
-
-    latest = latest_orders(t.shop_orders, ["created_on", "source_name", "tags", "line_items"])
-    order_rows = latest.select(
+def placed_orders(t: Tables, *columns: str) -> DataFrame:
+    """Latest orders with their local date, channel and shop, and the named columns as stored."""
+    latest = latest_orders(t.shop_orders, ["created_on", "source_name", "tags", *columns])
+    return latest.select(
         "id", local_date("created_on").alias("date"), F.col("source_name").alias("channel"),
-        orders.shop_page_of(F.col("tags")).alias("shop_page"), "line_items",
+        orders.shop_page_of(F.col("tags")).alias("shop_page"), *columns,
     )
+
+
+def product_table(t: Tables) -> DataFrame:
+    order_rows = placed_orders(t, "line_items")
     variants, cost = cost_inputs(t)
     return bundles.product_pnl(order_rows, variants, costs.bundle_bom(t.combo_sheet_rows), cost)
 
@@ -326,8 +328,15 @@ def product_pnl(spark: SparkSession, root: str) -> DataFrame:
     return product_table(Tables(spark, root))
 
 
-def product_period_pnl(spark: SparkSession, root: str) -> DataFrame:
-    return bundles.product_period_pnl(product_table(Tables(spark, root)))
+def product_pnl_refund_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    variants, cost = cost_inputs(t)
+    order_rows = placed_orders(t, "line_items", "refunds")
+    return bundles.product_pnl_refund_adjusted(order_rows, t.return_lines, variants, costs.bundle_bom(t.combo_sheet_rows), cost)
+
+
+def product_period_pnl(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    return bundles.product_period_pnl(product_table(Tables(spark, root)), start, end)
 
 
 # ---- reconciliation ----------------------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Inputs of the profit-and-loss jobs.
 TABLE_NAMES = (
     "shop_orders",
+    "return_lines",
     "catalog_products",
     "cost_sheet_rows",
     "combo_sheet_rows",
