@@ -4,10 +4,15 @@ Every string of ``least`` bytes is sent to a task by the smallest hash among its
 strings mostly agree on that gram, so a text travels as a few overlapping segments, and equal strings always
 meet.  Each task builds a suffix array over its different segments, scans it with a stack for intervals of
 common prefixes, and keeps those whose occurrences differ on their left: the maximal repeats.
+
+Most text repeats nothing.  So the grams alone are compared first, and only segments whose gram stands in
+several documents are sent with their bytes.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -18,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.llm.common import read
+from marginflow.llm.common import materialize, read
 
 GRAM = 16
 LONGEST_RUN = 64
@@ -175,11 +180,10 @@ def _joined(covered: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pack(batch: list[tuple[int, int, bytes]], least: int, parts: int, frequent: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-    """Segments of some documents per task: (task, records, compressed contents).  Of equal segments only those
-    of the first document are sent; for the others, records without contents say that they are covered."""
-    tables, contents, tasks = [], [], []
-    for doc, mark, text in sorted(batch):
+def _cut(batch: list[tuple[int, int, bytes]], least: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Segments of some documents, sorted by document, as records and full gram hashes."""
+    tables, values = [np.empty(0, RECORD)], [np.empty(0, np.uint64)]
+    for doc, mark, text in batch:
         for first, count, value in segments(np.frombuffer(text, np.uint8), least):
             common = np.isin(value, frequent)
             if common.any():  # strings around a very common gram travel alone, each by its own hash
@@ -192,14 +196,48 @@ def _pack(batch: list[tuple[int, int, bytes]], least: int, parts: int, frequent:
             table = np.zeros(len(first), RECORD)
             table["doc"], table["mark"], table["start"], table["size"], table["value"] = doc, mark, first, count + least - 1, value >> np.uint64(32)
             tables.append(table)
-            tasks.append(value % np.uint64(parts))
-            contents += [text[s : s + n] for s, n in zip(first.tolist(), table["size"].tolist())]
-    if not tables:
-        return
-    records = np.concatenate(tables)
+            values.append(value)
+    return np.concatenate(tables), np.concatenate(values)
+
+
+def _grams_by_task(values: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Sorted different gram hashes of each task."""
+    found = np.unique(values)
+    task = found % np.uint64(parts)
+    order = np.argsort(task, kind="stable")
+    bounds = np.searchsorted(task[order], np.arange(parts + 1, dtype=np.uint64))
+    for part in range(parts):
+        if bounds[part] < bounds[part + 1]:
+            yield part, found[order[bounds[part] : bounds[part + 1]]]
+
+
+def _several_docs(records: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Gram hashes that more than one of these documents has."""
+    order = np.lexsort([records["doc"], values])
+    value, doc = values[order], records["doc"][order]
+    return np.unique(value[1:][(value[1:] == value[:-1]) & (doc[1:] != doc[:-1])])
+
+
+def _shared_grams(group: pa.Table) -> pa.Table:
+    """Which of the gram hashes that packs have sent to one task stand in several documents, as bits per pack."""
+    packs = group["pack"].to_pylist()
+    grams = [np.frombuffer(data, "<u4") for data in group["grams"].to_pylist()]
+    several = [np.unpackbits(np.frombuffer(data, np.uint8), count=len(own)).astype(bool) for data, own in zip(group["several"].to_pylist(), grams)]
+    found, times = np.unique(np.concatenate([*(np.unique(own) for own in grams), *(np.repeat(own[many], 2) for own, many in zip(grams, several))]), return_counts=True)
+    shared = found[times > 1]
+    bits = [np.packbits(np.isin(own, shared)).tobytes() for own in grams]
+    return pa.table([pa.array(packs, pa.string()), group["part"].combine_chunks(), pa.array(bits, pa.binary())], ["pack", "part", "shared"])
+
+
+def _send(batch: list[tuple[int, int, bytes]], records: np.ndarray, values: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Segments per task: (task, records, compressed contents).  Of equal segments only those of the first
+    document are sent; for the others, records without contents say that they are covered."""
+    texts = {(doc, mark): text for doc, mark, text in batch}
+    places = zip(records["doc"].tolist(), records["mark"].tolist(), records["start"].tolist(), records["size"].tolist())
+    contents = [texts[doc, mark][start : start + size] for doc, mark, start, size in places]
     kept, covered = _first_holders(records, contents)
     squeeze = zstandard.ZstdCompressor(level=3).compress
-    task = np.concatenate(tasks)[kept]
+    task = values[kept] % np.uint64(parts)
     order = np.argsort(task, kind="stable")
     bounds = np.searchsorted(task[order], np.arange(parts + 1, dtype=np.uint64))
     for part in range(parts):
@@ -291,27 +329,55 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
     parts = max(8, -(-(size[1] or 0) // TASK_BYTES))
     frequent = _frequent_grams(usable, max(1, size[0]), least)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 waiting.append(row)
                 held += len(row[2])
                 if held >= PACK_BYTES:
-                    yield from packed(waiting)
+                    yield packed(waiting)
                     waiting, held = [], 0
-        yield from packed(waiting)
+        if waiting:
+            yield packed(waiting)
+
+    def packed(rows: list) -> pa.RecordBatch:
+        data = zstandard.ZstdCompressor(level=3).compress(pickle.dumps(sorted(rows)))
+        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([data], pa.binary())], ["pack", "data"])
 
-    def packed(rows: list) -> Iterator[pa.RecordBatch]:
-        for part, records, contents in _pack(rows, least, parts, frequent):
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([records], pa.binary()), pa.array([contents], pa.binary())], ["part", "records", "contents"])
+    def unpacked(data: bytes) -> list[tuple[int, int, bytes]]:
+        return pickle.loads(zstandard.ZstdDecompressor().decompress(data))
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, data in zip(batch["pack"].to_pylist(), batch["data"].to_pylist()):
+                records, values = _cut(unpacked(data), least, frequent)
+                several = _several_docs(records, values)
+                rows = [(name, part, (own >> np.uint64(32)).astype("<u4").tobytes(), np.packbits(np.isin(own, several)).tobytes()) for part, own in _grams_by_task(values, parts)]
+                yield pa.RecordBatch.from_pydict(dict(zip(("pack", "part", "grams", "several"), zip(*rows))), schema=gram_schema)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, answers in zip(batch["data"].to_pylist(), batch["answers"].to_pylist()):
+                rows = unpacked(data)
+                records, values = _cut(rows, least, frequent)
+                bits = {answer["part"]: np.frombuffer(answer["shared"], np.uint8) for answer in answers}
+                shared = [own[np.unpackbits(bits[part], count=len(own)).astype(bool)] for part, own in _grams_by_task(values, parts)]
+                live = np.isin(values, np.concatenate(shared))
+                for part, told, contents in _send(rows, records[live], values[live], parts):
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([told], pa.binary()), pa.array([contents], pa.binary())], ["part", "records", "contents"])
 
     def compare(group: pa.Table) -> pa.Table:
         found = _compare(group, least)
         columns = (found["doc"], found["mark"], found["start"], found["start"] + found["size"])
         return pa.table([pa.array(np.ascontiguousarray(column)) for column in columns], ["doc_id", "mark", "first", "last"])
 
-    sent = usable.select("doc_id", "mark", "text").mapInArrow(send, "part int, records binary, contents binary")
+    gram_schema = pa.schema([("pack", pa.string()), ("part", pa.int32()), ("grams", pa.binary()), ("several", pa.binary())])
+    packs = materialize(usable.select("doc_id", "mark", "text").mapInArrow(pack, "pack string, data binary"))
+    asked = packs.mapInArrow(grams, "pack string, part int, grams binary, several binary")
+    shared = asked.groupBy("part").applyInArrow(_shared_grams, "pack string, part int, shared binary")
+    answers = shared.groupBy("pack").agg(F.collect_list(F.struct("part", "shared")).alias("answers"))
+    sent = packs.join(answers, "pack").mapInArrow(send, "part int, records binary, contents binary")
     return sent.groupBy("part").applyInArrow(compare, SPANS)
 
 
