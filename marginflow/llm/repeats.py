@@ -69,25 +69,23 @@ def segments(text: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 def suffix_array(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes [start, end) and the common prefix length of each with the one before."""
-    longest = int((ends - starts).max())
-    padded = np.concatenate([text, np.zeros(longest + 8, np.uint8)])
-    words = []
-    for at in range(0, longest, 8):
-        word = np.zeros(len(starts), np.uint64)
-        for i in range(at, at + 8):
-            word = (word << np.uint64(8)) | np.where(starts + i < ends, padded[starts + i], 0).astype(np.uint64)
-        words.append(word)
-    order = np.lexsort([*words[::-1]])
+    sizes = ends - starts
+    longest = int(sizes.max())
+    eight = np.concatenate([text, np.zeros(longest + 16, np.uint8)]).astype(np.uint64)  # eight bytes from each place on
+    for width in (1, 2, 4):
+        eight = (eight[:-width] << np.uint64(8 * width)) | eight[width:]
+    # Bytes behind a suffix's end count as zero.
+    masks = np.array([0, *((1 << 64) - (1 << 8 * (8 - n)) for n in range(1, 9))], np.uint64)
+    words = [eight[starts + at] & masks[np.clip(sizes - at, 0, 8)] for at in range(0, longest, 8)]
+    order = np.lexsort(words[::-1])
     common = np.zeros(len(order), np.int64)
-    open_ones = np.ones(len(order) - 1, bool)
+    limits = np.array([1 << 8 * n for n in range(8)], np.uint64)
+    still = np.arange(1, len(order))  # suffixes that equal the one before so far
     for word in words:
-        differ = word[order[1:]] ^ word[order[:-1]]
-        equal = np.full(len(differ), 8)
-        for i in range(8):
-            equal[(differ >> np.uint64(8 * (7 - i)) != 0) & (equal == 8)] = i
-        common[1:] += np.where(open_ones, equal, 0)
-        open_ones &= equal == 8
-    lengths = (ends - starts)[order]
+        equal = 8 - np.searchsorted(limits, word[order[still]] ^ word[order[still - 1]], side="right")
+        common[still] += equal
+        still = still[equal == 8]
+    lengths = sizes[order]
     common[1:] = np.minimum(common[1:], np.minimum(lengths[1:], lengths[:-1]))
     return order, common
 
@@ -296,7 +294,10 @@ def _compare_different(text: np.ndarray, records: np.ndarray, begins: np.ndarray
             block, size = [], 0
             if len(rows):
                 some = records[rows]
-                owner, offset, length = repeated_parts(text, begins[rows], some["size"].astype(np.int64), some["doc"], least)
+                sizes = some["size"].astype(np.int64)
+                places = np.cumsum(sizes) - sizes
+                own = text[np.arange(sizes.sum()) + np.repeat(begins[rows] - places, sizes)]
+                owner, offset, length = repeated_parts(own, places, sizes, some["doc"], least)
                 found = some[owner]
                 found["start"] += offset.astype(np.int32)
                 found["size"] = length
