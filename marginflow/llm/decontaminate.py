@@ -29,24 +29,33 @@ def words_and_template(text: Column) -> tuple[Column, Column]:
 
 
 def template_windows(rows: DataFrame, key: str, width: int) -> DataFrame:
-    """Every run of ``width`` template words: ``key``, ``pos``, its ``hash`` and the ``values`` in its slots.
+    """Every run of ``width`` template words: ``key``, ``pos``, its ``hash``, the template and the plain ``words``.
 
-    ``values`` are the plain words if the run has a placeholder, else null.  Runs of placeholders alone
-    say nothing and are left out.  A text with fewer words gives one run.
+    A text with fewer words gives one run, filled up with nulls.
     """
     plain, slots = words_and_template(whole_text())
     texts = rows.select(key, plain.alias("plain"), slots.alias("slots"))
 
     def window(i: Column) -> Column:
-        run = F.slice("slots", i + 1, width)
-        kinds = F.array(*map(F.lit, (NAME, NUMBER, UNIT)))
-        filled = F.when(F.arrays_overlap(run, kinds), F.slice("plain", i + 1, width))
-        telling = filled.isNull() | (F.size(F.array_except(run, kinds)) > 0)
-        return F.struct(i.alias("pos"), F.when(telling, F.xxhash64(run)).alias("hash"), filled.alias("values"))
+        # Words are read one by one, since slice copies the whole array each time.
+        template, words = ([F.get(c, i + k) for k in range(width)] for c in ("slots", "plain"))
+        return F.struct(i.alias("pos"), F.xxhash64(*template).alias("hash"), F.array(*template).alias("template"), F.array(*words).alias("words"))
 
     last = F.greatest(F.size("slots") - width, F.lit(0))
-    found = texts.select(key, F.explode(F.transform(F.sequence(F.lit(0), last), window)).alias("w"))
-    return found.select(key, "w.*").where("hash is not null")
+    return texts.select(key, F.explode(F.transform(F.sequence(F.lit(0), last), window)).alias("w")).select(key, "w.*")
+
+
+def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """Windows to look for: ``item_id``, ``item_pos``, ``hash`` and ``item_values``.
+
+    ``item_values`` are the plain words if the run has a placeholder, else null.  Runs of placeholders
+    alone say nothing and are left out.
+    """
+    kinds = F.array(*map(F.lit, (NAME, NUMBER, UNIT)))
+    windows = template_windows(benchmark, "item_id", width).withColumn("template", F.array_compact("template"))
+    windows = windows.where(F.size(F.array_except("template", kinds)) > 0)
+    values = F.when(F.arrays_overlap("template", kinds), F.col("words"))
+    return windows.select("item_id", F.col("pos").alias("item_pos"), "hash", values.alias("item_values"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
@@ -58,11 +67,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: flo
     shift between document and item count only if each value of the item stands for one value there.
     Null and empty texts on either side match nothing.
     """
-    asked = template_windows(benchmark.where("trim(text) <> ''"), "item_id", width)
-    asked = materialize(asked.select("item_id", F.col("pos").alias("item_pos"), "hash", F.col("values").alias("item_values")))
+    asked = materialize(item_windows(benchmark.where("trim(text) <> ''"), width))
     sizes = asked.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"))
-    hits = template_windows(docs.where("trim(text) <> ''"), "doc_id", width).join(asked, "hash")
-    hits = materialize(hits.withColumn("shift", F.col("pos") - F.col("item_pos")))
+    found = template_windows(docs.where("trim(text) <> ''"), "doc_id", width).join(asked, "hash")
+    values = F.when(F.col("item_values").isNotNull(), F.col("words")).alias("values")
+    hits = materialize(found.select("doc_id", "item_id", "hash", (F.col("pos") - F.col("item_pos")).alias("shift"), "item_values", values))
     pair = ["doc_id", "item_id", "shift"]
     slots = hits.where("item_values is not null").select(*pair, F.explode(F.arrays_zip("item_values", "values")).alias("v")).distinct()
     torn = slots.groupBy(*pair, "v.item_values").count().where("count > 1").select(*pair).distinct()
