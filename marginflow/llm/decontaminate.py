@@ -28,8 +28,8 @@ def words_and_template(text: Column) -> tuple[Column, Column]:
     return F.split(plain, " "), F.split(slots, " ")
 
 
-def template_windows(rows: DataFrame, key: str, width: int) -> DataFrame:
-    """Every run of ``width`` template words: ``key``, ``pos``, its ``hash``, the template and the plain ``words``.
+def template_windows(rows: DataFrame, key: str, width: int, with_template: bool = False) -> DataFrame:
+    """Every run of ``width`` template words: ``key``, ``pos``, its ``hash``, the plain ``words`` and, on request, the ``template``.
 
     A text with fewer words gives one run, filled up with nulls.
     """
@@ -39,7 +39,8 @@ def template_windows(rows: DataFrame, key: str, width: int) -> DataFrame:
     def window(i: Column) -> Column:
         # Words are read one by one, since slice copies the whole array each time.
         template, words = ([F.get(c, i + k) for k in range(width)] for c in ("slots", "plain"))
-        return F.struct(i.alias("pos"), F.xxhash64(*template).alias("hash"), F.array(*template).alias("template"), F.array(*words).alias("words"))
+        fields = [i.alias("pos"), F.xxhash64(*template).alias("hash"), F.array(*words).alias("words")]
+        return F.struct(*fields, *([F.array(*template).alias("template")] if with_template else []))
 
     last = F.greatest(F.size("slots") - width, F.lit(0))
     return texts.select(key, F.explode(F.transform(F.sequence(F.lit(0), last), window)).alias("w")).select(key, "w.*")
@@ -52,7 +53,7 @@ def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     alone say nothing and are left out.
     """
     kinds = F.array(*map(F.lit, (NAME, NUMBER, UNIT)))
-    windows = template_windows(benchmark, "item_id", width).withColumn("template", F.array_compact("template"))
+    windows = template_windows(benchmark, "item_id", width, with_template=True).withColumn("template", F.array_compact("template"))
     windows = windows.where(F.size(F.array_except("template", kinds)) > 0)
     values = F.when(F.arrays_overlap("template", kinds), F.col("words"))
     return windows.select("item_id", F.col("pos").alias("item_pos"), "hash", values.alias("item_values"))

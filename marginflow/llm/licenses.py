@@ -32,27 +32,32 @@ BAND_SEEDS = (0, 0x5BD1E995_9E3779B9, 0x1B873593_CC9E2D51, 0x2545F491_4F6CDD1D)
 SHORT = 15
 
 
+def _run(values: Column, start: Column, count: int) -> list[Column]:
+    """``count`` elements from ``start`` (from 0) on, null past the end; slice would copy the whole array each time."""
+    return [F.get(values, start + k) for k in range(count)]
+
+
 def shingles(text: Column) -> Column:
     """Hashes of every run of five words, lower-cased and without punctuation (fewer words: one run)."""
     plain = F.translate(F.lower(text), MARKS, "")
 
     def runs(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*_run(words, i, SHINGLE_WORDS)))
 
     return let(F.split(F.trim(F.regexp_replace(plain, r"\s+", " ")), " "), runs)
 
 
 def _windows(hashes: Column, step: int) -> Column:
     """Band keys of every window: the least hash in each band's own order."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - WINDOW + 1, F.lit(1)) + (step - 1), F.lit(step))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - WINDOW, F.lit(0)) + (step - 1), F.lit(step))
     bands = [_least(hashes, starts, seed) for seed in BAND_SEEDS]
     return F.concat(*bands)
 
 
 def _least(hashes: Column, starts: Column, seed: int) -> Column:
     mixed = F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(seed)))
-    return let(mixed, lambda m: F.transform(starts, lambda i: F.array_min(F.slice(m, i, WINDOW))))
+    return let(mixed, lambda m: F.transform(starts, lambda i: F.least(*_run(m, i, WINDOW))))
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
