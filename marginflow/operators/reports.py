@@ -16,7 +16,7 @@ from marginflow.operators import attribution
 from marginflow.operators.costs import order_line_costs
 from marginflow.operators.fees import empty_fee_map, order_keys, with_recorded_revenue
 from marginflow.operators.latest import latest_orders
-from marginflow.operators.orders import REVENUE_INPUTS, refund_amount, refund_date_of, revenue_columns, shop_page_of
+from marginflow.operators.orders import refund_amount, refund_date_of, revenue_columns, shop_page_of
 
 KEYS = ["date", "channel", "shop_page"]
 ENRICHED_COLUMNS = [
@@ -81,7 +81,7 @@ def order_facts(
     id, so joining them back together adds no shuffle.
     """
     header = latest_orders(
-        shop_orders, ["name", "order_number", "created_on", "source_name", "tags", *REVENUE_INPUTS]
+        shop_orders, ["name", "order_number", "created_on", "source_name", "tags", "total_line_items_price", "total_discounts", "refunds"]
     )
     rev = revenue_columns()
     refund_structs = F.filter(
@@ -95,7 +95,7 @@ def order_facts(
     )
     events = header.select(
         "id", "name", "order_number", "created_on", "source_name", "tags",
-        "total_line_items_price", "total_discounts", "shipping_lines", "refunds",
+        "total_line_items_price", "total_discounts", "refunds",
         refund_structs.alias("refund_events"),
     )
     # Refund value is the sum of the (non-zero) refund amounts computed once above.
