@@ -121,25 +121,26 @@ def attribute_spend(sales: DataFrame, spend: DataFrame, group_keys: list[str],
         *[F.lit(None).cast(carry_types[c]).alias(c) for c in carry],
         F.lit(False).alias("_is_sales"),
         is_targeted.alias("_targeted"),
-        F.col("spend").cast("double").alias("_s"),
+        F.col("spend").cast(MONEY).alias("_s"),
     )
     sales_rows = sales.select(
         *keys, *metrics, *carry, F.lit(True).alias("_is_sales"), F.lit(False).alias("_targeted"),
-        F.lit(None).cast("double").alias("_s"),
+        F.lit(None).cast(MONEY).alias("_s"),
     )
     group = Window.partitionBy(*group_keys)
-    rev = F.col("gross_revenue").cast("double")
+    rev = F.col("gross_revenue").cast(MONEY)
     split = ~F.col("_is_sales") & ~F.col("_targeted")
     stats = sales_rows.unionByName(spend_rows).withColumns(
         {
-            "_rev_total": F.sum(F.when(F.col("_is_sales"), rev)).over(group),
+            # Decimal sums: the last digit never depends on the order of rows.
+            "_rev_total": F.sum(F.when(F.col("_is_sales"), rev)).over(group).cast("double"),
             "_k": F.count_if(F.col("_is_sales")).over(group),
-            "_spend": F.sum(F.when(split, F.col("_s"))).over(group),
+            "_spend": F.sum(F.when(split, F.col("_s"))).over(group).cast("double"),
         }
     )
     share = (
         F.when(F.col("_spend").isNull(), F.lit(0.0))
-        .when(F.col("_rev_total") > 0, F.col("_spend") * rev / F.col("_rev_total"))
+        .when(F.col("_rev_total") > 0, F.col("_spend") * rev.cast("double") / F.col("_rev_total"))
         .otherwise(F.col("_spend") / F.col("_k"))
     )
     is_sales = F.col("_is_sales")
@@ -151,7 +152,7 @@ def attribute_spend(sales: DataFrame, spend: DataFrame, group_keys: list[str],
             F.when(is_sales, F.col(m)).otherwise(F.lit(0)).cast("bigint" if m == "orders" else "decimal(18,2)").alias(m)
             for m in metrics
         ],
-        F.when(is_sales, share).otherwise(F.col("_s")).alias("ads_spend"),
+        F.when(is_sales, share).otherwise(F.col("_s").cast("double")).alias("ads_spend"),
         *carry,
     ]
     return stats.where(keep).select(*out_cols)

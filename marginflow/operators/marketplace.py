@@ -6,17 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.functions.parse import MONEY
-from marginflow.sources.ad_exports import DEFAULT_MARKETPLACES, channel_of_path, file_cost_total, parse_files
-
-
-def file_totals(parsed: DataFrame, marketplaces: dict = DEFAULT_MARKETPLACES) -> DataFrame:
-    """One row per accepted file: channel, shop, date, VAT rate and its cost total (0 when empty)."""
-    ok = parsed.where(F.col("status") == "ok")
-    channel, vat = channel_of_path(F.col("path"), marketplaces)
-    return ok.select(
-        "path", "modified_at", channel.alias("channel"), F.col("shop").alias("shop_page"), "date",
-        vat.alias("vat"), file_cost_total(ok).alias("spend_before_vat"),
-    )
+from marginflow.sources.ad_exports import DEFAULT_MARKETPLACES, channel_of_path, file_summary, parse_files
 
 
 def with_vat(daily: DataFrame) -> DataFrame:
@@ -25,9 +15,16 @@ def with_vat(daily: DataFrame) -> DataFrame:
     return daily.withColumn("spend", F.round(gross, 2).cast(MONEY))
 
 
-def daily_from_file_totals(totals: DataFrame) -> DataFrame:
-    """Largest file per (channel, shop, day) wins, since early downloads are incomplete."""
-    per_day = totals.groupBy("channel", "shop_page", "date").agg(
+def daily_from_files(files: DataFrame, marketplaces: dict = DEFAULT_MARKETPLACES) -> DataFrame:
+    """Daily spend from summarised report files: the largest file per (channel, shop, day) wins.
+
+    Early downloads of a day are incomplete.  Rejected files take no part.
+    """
+    channel, vat = channel_of_path(F.col("path"), marketplaces)
+    accepted = files.where(F.col("status") == "ok").select(
+        channel.alias("channel"), F.col("shop").alias("shop_page"), "date", vat.alias("vat"), "spend_before_vat"
+    )
+    per_day = accepted.groupBy("channel", "shop_page", "date").agg(
         F.max("spend_before_vat").alias("spend_before_vat"),
         F.max("vat").alias("vat"),
         F.count(F.lit(1)).alias("files"),
@@ -39,7 +36,7 @@ def daily_from_file_totals(totals: DataFrame) -> DataFrame:
 
 
 def marketplace_ad_daily(ad_export_files: DataFrame, marketplaces: dict = DEFAULT_MARKETPLACES) -> DataFrame:
-    return daily_from_file_totals(file_totals(parse_files(ad_export_files), marketplaces))
+    return daily_from_files(file_summary(parse_files(ad_export_files)), marketplaces)
 
 
 def marketplace_ad_totals(daily: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from marginflow.operators.latest import latest_orders
 from marginflow.operators.orders import refund_amount, refund_date_of, revenue_columns, shop_page_of
 
 KEYS = ["date", "channel", "shop_page"]
+SALES_INPUTS = [
+    "name", "order_number", "created_on", "source_name", "tags", "total_line_items_price", "total_discounts", "refunds",
+]
 ENRICHED_COLUMNS = [
     "id", "date", "channel", "shop_page", "item_revenue", "discount", "refund_value", "gross_revenue", "cogs",
     "total_fee", "has_fee_data", "revenue_recorded", "revenue_recorded_before_refunds",
@@ -63,26 +66,8 @@ def order_fee_columns(keys: DataFrame, fee_totals: DataFrame) -> DataFrame:
     )
 
 
-def order_facts(
-    shop_orders: DataFrame,
-    variants: DataFrame,
-    costs: DataFrame,
-    fee_totals: DataFrame,
-    offset_hours: int = 7,
-) -> DataFrame:
-    """Enriched latest orders plus their fee keys and non-zero refund events.
-
-    One row per order id whether or not it matches a fee, variant or cost.
-    Extra columns beyond ``ENRICHED_COLUMNS``: ``name``, ``order_number`` and
-    ``refund_events`` (array of refund_date, amount).
-
-    Three narrow latest-copy reductions (header and refunds; lines; fee keys)
-    each read their own columns once; all three come out hash-partitioned by
-    id, so joining them back together adds no shuffle.
-    """
-    header = latest_orders(
-        shop_orders, ["name", "order_number", "created_on", "source_name", "tags", "total_line_items_price", "total_discounts", "refunds"]
-    )
+def sales_facts(header: DataFrame, offset_hours: int = 7) -> DataFrame:
+    """Date, channel, shop, revenue and non-zero refund events of latest orders (``SALES_INPUTS``)."""
     rev = revenue_columns()
     refund_structs = F.filter(
         F.transform(
@@ -102,7 +87,7 @@ def order_facts(
     refund_value = F.aggregate(
         "refund_events", F.lit(0).cast("decimal(38,2)"), lambda acc, e: (acc + e["amount"]).cast("decimal(38,2)")
     ).cast(MONEY)
-    base = events.select(
+    return events.select(
         "id", "name", "order_number",
         local_date("created_on", offset_hours).alias("date"),
         F.col("source_name").alias("channel"),
@@ -112,10 +97,46 @@ def order_facts(
         refund_value.alias("refund_value"),
         "refund_events",
     ).withColumn("net_revenue", (F.col("item_revenue") - F.col("discount") - F.col("refund_value")).cast(MONEY))
-    cogs = order_line_costs(latest_orders(shop_orders, ["line_items"]), variants, costs)
-    fee = order_fee_columns(latest_orders(shop_orders, ["name", "order_number"]), fee_totals)
+
+
+def revenue_facts(shop_orders: DataFrame) -> DataFrame:
+    """Facts for jobs that need sales rows and their revenue only: cost and fees are 0 and not looked up."""
+    zero = F.lit(0).cast(MONEY)
+    unused = {c: zero for c in ("cogs", "total_fee", "revenue_recorded_before_refunds")}
+    return sales_facts(latest_orders(shop_orders, SALES_INPUTS)).withColumns(unused)
+
+
+def order_facts(
+    shop_orders: DataFrame,
+    variants: DataFrame,
+    costs: DataFrame,
+    fee_totals: DataFrame,
+    offset_hours: int = 7,
+    first_day=None,
+    last_day=None,
+) -> DataFrame:
+    """Enriched latest orders plus their fee keys and non-zero refund events.
+
+    One row per order id whether or not it matches a fee, variant or cost.
+    Extra columns beyond ``ENRICHED_COLUMNS``: ``name``, ``order_number`` and
+    ``refund_events`` (array of refund_date, amount).  ``first_day`` and
+    ``last_day`` keep the orders placed in that range, before any cost or fee
+    is looked up.
+
+    Two latest-copy reductions (header with refunds; lines) each read their
+    own columns once.  The fee keys come from the same reduction as the header,
+    so its shuffle is reused.  All parts come out hash-partitioned by id, so
+    joining them back together adds no shuffle.
+    """
+    header = latest_orders(shop_orders, SALES_INPUTS)
+    lines = latest_orders(shop_orders, ["line_items"] if first_day is None else ["line_items", "created_on"])
+    if first_day is not None:
+        placed = local_date("created_on", offset_hours).between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+        header, lines = header.where(placed), lines.where(placed)
+    cogs = order_line_costs(lines, variants, costs)
+    fee = order_fee_columns(header, fee_totals)
     enriched = (
-        base.join(cogs, "id", "left")
+        sales_facts(header, offset_hours).join(cogs, "id", "left")
         .join(fee.select("id", "total_fee", "has_fee_data"), "id", "left")
         .withColumns(
             {
@@ -134,16 +155,15 @@ def enriched_orders(facts: DataFrame) -> DataFrame:
     return facts.select(*ENRICHED_COLUMNS)
 
 
-def daily_sales(facts: DataFrame) -> DataFrame:
-    """Sales part of the daily report: order metrics on the order date, refunds on their own date.
+def daily_contributions(facts: DataFrame) -> DataFrame:
+    """Per order, its rows of the daily sales part: its metrics on the order date, each refund on its own date.
 
-    Each order emits its own row and one row per refund in a single ``explode``,
-    so the order facts are computed once and grouped in one shuffle.
+    Both come from a single ``explode``, so the order facts are computed once.
     """
     zero = F.lit(0).cast(MONEY)
     order_row = F.struct(
         F.col("date").alias("date"),
-        F.lit(1).alias("orders"),
+        F.lit(1).cast("bigint").alias("orders"),
         (F.col("item_revenue") - F.col("discount")).cast(MONEY).alias("gross_revenue"),
         F.col("cogs").cast(MONEY).alias("cogs"),
         F.col("total_fee").cast(MONEY).alias("total_fee"),
@@ -153,23 +173,33 @@ def daily_sales(facts: DataFrame) -> DataFrame:
         "refund_events",
         lambda e: F.struct(
             F.coalesce(e["refund_date"], F.col("date")).alias("date"),
-            F.lit(0).alias("orders"),
+            F.lit(0).cast("bigint").alias("orders"),
             (-e["amount"]).cast(MONEY).alias("gross_revenue"),
             zero.alias("cogs"),
             zero.alias("total_fee"),
             zero.alias("revenue_recorded"),
         ),
     )
-    rows = facts.select("channel", "shop_page", F.explode(F.concat(F.array(order_row), refund_rows)).alias("r"))
-    return rows.groupBy(F.col("r.date").alias("date"), "channel", "shop_page").agg(
-        F.sum("r.orders").cast("bigint").alias("orders"),
-        F.sum("r.gross_revenue").cast(MONEY).alias("gross_revenue"),
-        F.sum("r.cogs").cast(MONEY).alias("cogs"),
-        F.sum("r.total_fee").cast(MONEY).alias("total_fee"),
-        F.sum("r.revenue_recorded").cast(MONEY).alias("revenue_recorded"),
+    rows = facts.select("id", "channel", "shop_page", F.explode(F.concat(F.array(order_row), refund_rows)).alias("r"))
+    return rows.select("id", "r.date", "channel", "shop_page", "r.orders", "r.gross_revenue", "r.cogs", "r.total_fee",
+                       "r.revenue_recorded")
+
+
+def total_contributions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date", "channel", "shop_page").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"),
+        F.sum("cogs").cast(MONEY).alias("cogs"),
+        F.sum("total_fee").cast(MONEY).alias("total_fee"),
+        F.sum("revenue_recorded").cast(MONEY).alias("revenue_recorded"),
     )
 
 
+def daily_sales(facts: DataFrame) -> DataFrame:
+    """Sales part of the daily report, one row per date, channel and shop."""
+    return total_contributions(daily_contributions(facts))
+
+
 def _margins(df: DataFrame) -> DataFrame:
     net = (F.col("gross_revenue") - F.col("total_fee")).cast(MONEY)
     margin = net.cast("double") - F.col("cogs").cast("double") - F.col("ads_spend")
@@ -285,11 +315,9 @@ def channel_pnl(
     return report.select(*CHANNEL_COLUMNS).orderBy(F.col("gross_revenue").desc())
 
 
-def thirty_day_summary(facts: DataFrame, by_type: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Per channel and shop over the last ``days`` local days: sales, fees and cost, no ad spend."""
-    end = F.lit(as_of).cast("date")
-    window = facts.where(F.col("date").between(F.date_sub(end, days - 1), end))
-    totals = totals_with_fee_breakdown(window, by_type, ["channel", "shop_page"])
+def sales_summary(facts: DataFrame, by_type: DataFrame) -> DataFrame:
+    """Per channel and shop: sales, fees and cost of the given orders, no ad spend."""
+    totals = totals_with_fee_breakdown(facts, by_type, ["channel", "shop_page"])
     report = _margins(totals.withColumn("ads_spend", F.lit(0.0))).withColumn(
         "net_profit_after_ads", F.col("gross_margin_amount")
     )

@@ -16,6 +16,7 @@ from marginflow.functions import local_date
 from marginflow.operators import ads, bundles, costs, discovery, fees, marketplace, orders, profile, reconcile, reports
 from marginflow.operators.attribution import direct_attribution, pinned_allocation, prorata_allocation, spend_inputs
 from marginflow.operators.latest import latest_orders
+from marginflow.session import run_dir
 from marginflow.sources import ad_exports
 from marginflow.sources.tables import Tables
 
@@ -35,10 +36,11 @@ def cost_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def facts_and_fee_types(t: Tables) -> tuple[DataFrame, DataFrame]:
+def facts_and_fee_types(t: Tables, first_day=None, last_day=None) -> tuple[DataFrame, DataFrame]:
+    """(facts of all orders, or of those placed in a range of days; fees by type)."""
     variants, cost = cost_inputs(t)
     totals, by_type = fees.fee_tables(t.expense_rows)
-    return reports.order_facts(t.shop_orders, variants, cost, totals), by_type
+    return reports.order_facts(t.shop_orders, variants, cost, totals, first_day=first_day, last_day=last_day), by_type
 
 
 def ad_day_table(t: Tables, *columns: str) -> DataFrame:
@@ -226,10 +228,6 @@ def calendar_gaps(spark: SparkSession, root: str, start=MARKETPLACE_START, end=M
     return marketplace.calendar_gaps(marketplace_daily_table(Tables(spark, root)), start, end)
 
 
-def marketplace_ad_audit(spark: SparkSession, root: str, start=MARKETPLACE_START, end=MARKETPLACE_END) -> DataFrame:
-    return marketplace.marketplace_ad_audit(marketplace_daily_table(Tables(spark, root)), start, end)
-
-
 def spend_inputs_daily(spark: SparkSession, root: str) -> DataFrame:
     return spend_inputs_table(Tables(spark, root))
 
@@ -239,34 +237,28 @@ def spend_inputs_daily(spark: SparkSession, root: str) -> DataFrame:
 def enriched_orders(spark: SparkSession, root: str) -> DataFrame:
     """Enriched orders, persisted under the work folder so report sections can reuse the table."""
     facts, _ = facts_and_fee_types(Tables(spark, root))
-    path = f"{_out_dir(spark, 'enriched_orders')}/enriched_orders"
+    path = f"{run_dir(spark, 'enriched_orders')}/enriched_orders"
     facts.write.mode("errorifexists").parquet(path)
     return reports.enriched_orders(spark.read.parquet(path))
 
 
 def _sales_and_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
-    facts, _ = facts_and_fee_types(t)
-    return reports.daily_sales(facts), spend_inputs_table(t)
+    """Sales rows with their revenue, and the spend to attribute to them."""
+    return reports.daily_sales(reports.revenue_facts(t.shop_orders)), spend_inputs_table(t)
 
 
 def spend_direct_attribution(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     sales, inputs = _sales_and_inputs(Tables(spark, root))
     direct = inputs.where(F.col("mode") == "direct")
     return direct_attribution(sales.select(*reports.KEYS), direct)
 
 
 def spend_prorata_allocation(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     sales, inputs = _sales_and_inputs(Tables(spark, root))
     return prorata_allocation(sales, inputs.where(F.col("mode") == "prorata").select("date", "channel", "spend"))
 
 
 def spend_pinned_attribution(spark: SparkSession, root: str, pins: dict | None = None) -> DataFrame:
-    from pyspark.sql import functions as F
-
     sales, inputs = _sales_and_inputs(Tables(spark, root))
     social = inputs.where(F.col("mode") == "prorata").select("date", "channel", "spend")
     return pinned_allocation(sales, social, EXAMPLE_PINS if pins is None else pins)
@@ -296,9 +288,9 @@ def fee_estimate(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     return reports.fee_estimate(daily_table(Tables(spark, root)), days)
 
 
-def thirty_day_summary(spark: SparkSession, root: str, as_of=SUMMARY_AS_OF) -> DataFrame:
-    facts, by_type = facts_and_fee_types(Tables(spark, root))
-    return reports.thirty_day_summary(facts, by_type, as_of)
+def thirty_day_summary(spark: SparkSession, root: str, as_of: dt.date = SUMMARY_AS_OF, days: int = 30) -> DataFrame:
+    facts, by_type = facts_and_fee_types(Tables(spark, root), as_of - dt.timedelta(days=days - 1), as_of)
+    return reports.sales_summary(facts, by_type)
 
 
 # ---- bundles and products --------------------------------------------------
@@ -319,10 +311,10 @@ def placed_orders(t: Tables, *columns: str) -> DataFrame:
     )
 
 
-def product_table(t: Tables) -> DataFrame:
+def product_table(t: Tables, build=bundles.product_pnl) -> DataFrame:
     order_rows = placed_orders(t, "line_items")
     variants, cost = cost_inputs(t)
-    return bundles.product_pnl(order_rows, variants, costs.bundle_bom(t.combo_sheet_rows), cost)
+    return build(order_rows, variants, costs.bundle_bom(t.combo_sheet_rows), cost)
 
 
 def product_pnl(spark: SparkSession, root: str) -> DataFrame:
@@ -337,7 +329,7 @@ def product_pnl_refund_adjusted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_period_pnl(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return bundles.product_period_pnl(product_table(Tables(spark, root)), start, end)
+    return bundles.product_period_pnl(product_table(Tables(spark, root), bundles.product_margins), start, end)
 
 
 # ---- reconciliation ----------------------------------------------------------
@@ -394,43 +386,3 @@ def field_profile(spark: SparkSession, root: str) -> DataFrame:
 def load_profile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return profile.load_profile(t.expense_rows, t.cost_sheet_rows, t.combo_sheet_rows, t.cost_overrides)
-
-
-# ---- plans that write their results -----------------------------------------
-
-def _out_dir(spark: SparkSession, name: str) -> str:
-    import uuid
-
-    from marginflow.session import work_root
-
-    return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def scheduled_report_export(spark: SparkSession, root: str) -> DataFrame:
-    from marginflow.plans import publish
-
-    return publish.scheduled_report_export(spark, root, _out_dir(spark, "report_export"))
-
-
-def settlement_fee_load(spark: SparkSession, root: str) -> DataFrame:
-    from marginflow.plans import publish
-
-    return publish.settlement_fee_load(spark, root, _out_dir(spark, "fee_load"))
-
-
-def cost_map_build(spark: SparkSession, root: str) -> DataFrame:
-    from marginflow.plans import publish
-
-    return publish.cost_map_build(spark, root, _out_dir(spark, "cost_map"))
-
-
-def revenue_reconciliation_report(spark: SparkSession, root: str) -> DataFrame:
-    from marginflow.plans import publish
-
-    return publish.revenue_reconciliation_report(spark, root, _out_dir(spark, "reconciliation"))
-
-
-def marketplace_ad_audit_written(spark: SparkSession, root: str, start=MARKETPLACE_START, end=MARKETPLACE_END) -> DataFrame:
-    from marginflow.plans import publish
-
-    return publish.marketplace_ad_audit(spark, root, _out_dir(spark, "marketplace_audit"), start, end)

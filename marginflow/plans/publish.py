@@ -1,9 +1,10 @@
 """Multi-section plans that write their results: report export, fee load, cost map, checks.
 
 Sections are written as UTF-8 JSON records (nulls written out) or parquet
-under an output folder the caller names.  The merged order and ad state is
-written first and read back, so every section shares one reduced input and
-its lineage starts at that table instead of the raw feed.
+under ``out_dir``, by default a new folder under the session's work folder.
+The report export first merges what has landed into its standing state of
+orders, ad-days and report files; every section reads that state, so its
+lineage starts there instead of at the raw feed.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 from marginflow.operators import ads, costs, fees, marketplace, orders, profile, reconcile, reports
 from marginflow.operators.attribution import spend_inputs
-from marginflow.operators.latest import latest_by, latest_orders
+from marginflow.operators.latest import latest_orders
 from marginflow.plans import jobs
+from marginflow.session import run_dir
 from marginflow.sources import ad_exports
-from marginflow.sources.tables import Tables
+from marginflow.sources.tables import Tables, stream_path
+from marginflow.streaming import feeds
 
 PNL_SECTIONS = ("channel_pnl", "daily_pnl", "product_pnl")
 MANIFEST_SCHEMA = "section string, rows bigint, status string, error string"
@@ -40,29 +43,25 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def merged_state(t: Tables, out_dir: str) -> Tables:
-    """Latest order copies and latest ad pulls, written once and shared by all sections."""
-    order_state = write_parquet(latest_orders(t.shop_orders), f"{out_dir}/state/orders")
-    # Latest pull per (ad_id, raw day) is a finer grouping than (ad_id, parsed day),
-    # so reducing it again later gives exactly the latest pull per ad-day.
-    ad_state = write_parquet(latest_by(t.ad_insights, ["ad_id", "date_start"], "fetched_at"), f"{out_dir}/state/ad_insights")
-    return t.with_tables(shop_orders=order_state, ad_insights=ad_state)
+def merged_state(spark: SparkSession, root: str, state_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge newly landed files into the state; (latest orders, latest ad-days, summarised report files)."""
+    def paths(name: str) -> list[str]:
+        return [stream_path(root, name), f"{state_dir}/{name}", f"{state_dir}/checkpoints/{name}"]
 
-
-def persist_enriched(t: Tables, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Enriched orders (with fee keys and refund events) written once; (table, fee-by-type)."""
-    facts, by_type = jobs.facts_and_fee_types(t)
-    return write_parquet(facts, f"{out_dir}/state/enriched_orders"), by_type
+    return (
+        feeds.order_feed_latest(spark, *paths("shop_orders")),
+        feeds.ad_days_latest(spark, *paths("ad_insights")),
+        feeds.report_files_latest(spark, *paths("ad_export_files")),
+    )
 
 
-def report_sections(t: Tables, rules: ads.AlertRules, pins: dict | None,
-                    marketplaces: dict, out_dir: str) -> dict[str, Callable[[], DataFrame]]:
-    """Section name -> builder of its DataFrame over the (merged) tables and persisted enriched orders."""
-    facts, by_type = persist_enriched(t, out_dir)
-    ad_days = jobs.ad_day_table(t)
-    lifetime = ads.ad_lifetime(ad_days)
+def report_sections(t: Tables, ad_days: DataFrame, market: DataFrame, rules: ads.AlertRules, pins: dict | None,
+                    out_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """Section name -> builder of its DataFrame; enriched orders and ad lifetimes are written once and shared."""
+    facts, by_type = jobs.facts_and_fee_types(t)
+    facts = write_parquet(facts, f"{out_dir}/shared/enriched_orders")
+    lifetime = write_parquet(ads.ad_lifetime(ad_days), f"{out_dir}/shared/ad_lifetime")
     rollup = ads.ad_hierarchy_rollup(lifetime)
-    market = marketplace.marketplace_ad_daily(t.ad_export_files, marketplaces)
 
     def daily():
         social = ads.ad_spend_daily_by_channel(ad_days)
@@ -89,7 +88,8 @@ def report_sections(t: Tables, rules: ads.AlertRules, pins: dict | None,
 def scheduled_report_export(
     spark: SparkSession,
     root: str,
-    out_dir: str,
+    out_dir: str | None = None,
+    state_dir: str | None = None,
     run_time: dt.datetime | None = None,
     rules: ads.AlertRules = ads.AlertRules(),
     pins: dict | None = None,
@@ -97,14 +97,19 @@ def scheduled_report_export(
 ) -> DataFrame:
     """Rebuild and publish every report section with a manifest written last.
 
+    With the ``state_dir`` of an earlier run, only orders, ad pulls and report
+    files that landed since are merged; without one the state is built anew.
     A failing optional section is recorded (status 'failed', its message in
     ``error``) and the others are still written; a failing P&L report fails
     the run.
     """
     run_time = run_time or dt.datetime(2026, 6, 30)
-    t = merged_state(Tables(spark, root), out_dir)
+    out_dir = out_dir or run_dir(spark, "report_export")
+    order_state, ad_days, files = merged_state(spark, root, state_dir or f"{out_dir}/state")
+    t = Tables(spark, root).with_tables(shop_orders=order_state)
+    market = write_parquet(marketplace.daily_from_files(files, marketplaces), f"{out_dir}/shared/marketplace_ad_daily")
     entries = []
-    for name, build in report_sections(t, rules, pins, marketplaces, out_dir).items():
+    for name, build in report_sections(t, ad_days, market, rules, pins, out_dir).items():
         try:
             rows = write_json(build(), f"{out_dir}/sections/{name}", run_time)
             entries.append((name, rows, "ok", None))
@@ -117,8 +122,9 @@ def scheduled_report_export(
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_dir}/manifest").select("section", "rows", "status", "error")
 
 
-def settlement_fee_load(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def settlement_fee_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load expense exports into fee tables: skip files without document numbers or amounts, write totals, types, counts."""
+    out_dir = out_dir or run_dir(spark, "fee_load")
     t = Tables(spark, root)
     rows = t.expense_rows
     per_file = rows.groupBy("file").agg(
@@ -136,8 +142,9 @@ def settlement_fee_load(spark: SparkSession, root: str, out_dir: str) -> DataFra
     return totals
 
 
-def cost_map_build(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def cost_map_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write listed costs, bill of materials, bundle costs, effective costs and load counts."""
+    out_dir = out_dir or run_dir(spark, "cost_map")
     t = Tables(spark, root)
     listed = write_parquet(costs.sku_cost_table(t.cost_sheet_rows), f"{out_dir}/listed_cost")
     bom = write_parquet(costs.bundle_bom(t.combo_sheet_rows), f"{out_dir}/bundle_bom")
@@ -148,11 +155,12 @@ def cost_map_build(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     return out
 
 
-def revenue_reconciliation_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def revenue_reconciliation_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Score every reconciliation hypothesis and write the supporting day-level checks.
 
     Errors in the supporting sections are recorded in ``errors`` and never raised.
     """
+    out_dir = out_dir or run_dir(spark, "reconciliation")
     t = Tables(spark, root)
     state = write_parquet(latest_orders(t.shop_orders), f"{out_dir}/state/orders")
     control = t.control_totals
@@ -180,15 +188,14 @@ def revenue_reconciliation_report(spark: SparkSession, root: str, out_dir: str)
     return summary
 
 
-def marketplace_ad_audit(spark: SparkSession, root: str, out_dir: str, start, end,
-                         marketplaces: dict = ad_exports.DEFAULT_MARKETPLACES) -> DataFrame:
+def marketplace_ad_audit(spark: SparkSession, root: str, out_dir: str | None = None, start=jobs.MARKETPLACE_START,
+                         end=jobs.MARKETPLACE_END, marketplaces: dict = ad_exports.DEFAULT_MARKETPLACES) -> DataFrame:
     """Write the per-file audit, daily spend per shop and missing dates; return per-shop totals."""
-    t = Tables(spark, root)
-    parsed = write_parquet(ad_exports.parse_files(t.ad_export_files), f"{out_dir}/parsed_files")
-    write_parquet(ad_exports.audit_from_parsed(parsed), f"{out_dir}/file_audit")
-    daily = write_parquet(
-        marketplace.daily_from_file_totals(marketplace.file_totals(parsed, marketplaces)), f"{out_dir}/daily_spend"
-    )
+    out_dir = out_dir or run_dir(spark, "marketplace_audit")
+    parsed = ad_exports.parse_files(Tables(spark, root).ad_export_files)
+    files = write_parquet(ad_exports.file_summary(parsed), f"{out_dir}/files")
+    write_parquet(ad_exports.audit_files(files), f"{out_dir}/file_audit")
+    daily = write_parquet(marketplace.daily_from_files(files, marketplaces), f"{out_dir}/daily_spend")
     write_parquet(marketplace.calendar_gaps(daily, start, end), f"{out_dir}/missing_dates")
     return marketplace.marketplace_ad_audit(daily, start, end)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +43,8 @@ def work_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder name under the work folder, for what one run of a job writes."""
+    return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -165,18 +165,24 @@ def ad_export_ingest(ad_export_files: DataFrame) -> DataFrame:
     return ad_export_rows(parse_files(ad_export_files))
 
 
-def audit_from_parsed(parsed: DataFrame) -> DataFrame:
-    """First failing check per file, its table rows and accepted copies of its shop-day."""
+def file_summary(parsed: DataFrame) -> DataFrame:
+    """One row per file without its lines: status, shop, date, table rows and cost total of accepted files."""
     ok = F.col("status") == "ok"
-    # Only accepted files share a group; each of the others, often without shop or date, has its own.
-    same_day = Window.partitionBy("shop", "date", F.when(~ok, F.col("path")))
-    copies = F.when(ok, F.count_if(ok).over(same_day)).otherwise(F.lit(0)).cast("bigint")
     return parsed.select(
-        "path", "status", "shop", "date",
+        "path", "modified_at", "status", "shop", "date",
         F.when(ok, F.size("lines_after")).otherwise(F.lit(0)).cast("bigint").alias("rows"),
-        copies.alias("copies"),
+        F.when(ok, file_cost_total(parsed)).alias("spend_before_vat"),
     )
 
 
+def audit_files(files: DataFrame) -> DataFrame:
+    """First failing check per summarised file, its table rows and accepted copies of its shop-day."""
+    ok = F.col("status") == "ok"
+    # Only accepted files share a group; each of the others, often without shop or date, has its own.
+    same_day = Window.partitionBy("shop", "date", F.when(~ok, F.col("path")))
+    copies = F.when(ok, F.count_if(ok).over(same_day)).otherwise(F.lit(0)).cast("bigint")
+    return files.select("path", "status", "shop", "date", "rows", copies.alias("copies"))
+
+
 def ad_export_audit(ad_export_files: DataFrame) -> DataFrame:
-    return audit_from_parsed(parse_files(ad_export_files))
+    return audit_files(file_summary(parse_files(ad_export_files)))

@@ -23,6 +23,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The table as a glob, which a file stream accepts whether the table is one file or a folder of them."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazy scan of one input table; filters and projections push into the parquet reader."""
     return spark.read.parquet(table_path(folder, name))

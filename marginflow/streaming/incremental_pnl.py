@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.functions.parse import MONEY
 from marginflow.operators import ads, reports
 from marginflow.operators.attribution import spend_inputs
 from marginflow.sources.schemas import AD_INSIGHT_DDL, ORDER_DDL, struct_of
@@ -48,28 +47,6 @@ def _month(c: Column) -> Column:
     return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit("none"))
 
 
-def contributions(facts: DataFrame) -> DataFrame:
-    """Per order, its rows of the daily sales part (before grouping)."""
-    zero = F.lit(0).cast(MONEY)
-    order_row = F.struct(
-        F.col("date").alias("date"), F.lit(1).cast("bigint").alias("orders"),
-        (F.col("item_revenue") - F.col("discount")).cast(MONEY).alias("gross_revenue"),
-        F.col("cogs").cast(MONEY).alias("cogs"), F.col("total_fee").cast(MONEY).alias("total_fee"),
-        F.col("revenue_recorded_before_refunds").cast(MONEY).alias("revenue_recorded"),
-    )
-    refund_rows = F.transform(
-        "refund_events",
-        lambda e: F.struct(
-            F.coalesce(e["refund_date"], F.col("date")).alias("date"), F.lit(0).cast("bigint").alias("orders"),
-            (-e["amount"]).cast(MONEY).alias("gross_revenue"), zero.alias("cogs"), zero.alias("total_fee"),
-            zero.alias("revenue_recorded"),
-        ),
-    )
-    rows = facts.select("id", "channel", "shop_page", F.explode(F.concat(F.array(order_row), refund_rows)).alias("r"))
-    return rows.select("id", "r.date", "channel", "shop_page", "r.orders", "r.gross_revenue", "r.cogs", "r.total_fee",
-                       "r.revenue_recorded")
-
-
 class DailyPnlRefresher:
     """Static inputs and state locations of one incremental daily report."""
 
@@ -96,8 +73,8 @@ class DailyPnlRefresher:
         return reports.order_facts(orders, self.variants, self.costs, self.fee_totals)
 
     def _next_seq(self) -> int:
-        versions = state.committed_versions(self.spark, self.daily_root)
-        return (versions[-1] + 1) if versions else 0
+        newest = state.newest_version(self.spark, self.daily_root)
+        return 0 if newest is None else newest + 1
 
     def publish(self, dates: DataFrame | None) -> None:
         """Recompute the given dates (all when None) and publish a new daily version."""
@@ -116,13 +93,7 @@ class DailyPnlRefresher:
             rows = in_d(self.contrib.read_parts(months))
             ad_rows = in_d(self.ad_days.read_parts(months))
             market = in_d(self.marketplace_daily)
-        sales = rows.groupBy("date", "channel", "shop_page").agg(
-            F.sum("orders").cast("bigint").alias("orders"),
-            F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"),
-            F.sum("cogs").cast(MONEY).alias("cogs"),
-            F.sum("total_fee").cast(MONEY).alias("total_fee"),
-            F.sum("revenue_recorded").cast(MONEY).alias("revenue_recorded"),
-        )
+        sales = reports.total_contributions(rows)
         inputs = spend_inputs(ads.ad_spend_daily_by_channel(ad_rows), market)
         fresh = reports.daily_from_sales(sales, inputs, self.pins)
         if dates is None:
@@ -138,7 +109,7 @@ class DailyPnlRefresher:
         fresh = batch.where(F.col("id").isNotNull())
         _, after = self.orders.merge(fresh, batch_id)
         ids = fresh.select("id").distinct()
-        new_rows = contributions(self._facts(after.join(ids, "id", "left_semi")))
+        new_rows = reports.daily_contributions(self._facts(after.join(ids, "id", "left_semi")))
         before, _ = self.contrib.replace(new_rows, batch_id, ["id"])
         old_dates = before.join(ids, "id", "left_semi").select(F.col("date").alias("d"))
         dates = old_dates.unionByName(new_rows.select(F.col("date").alias("d"))).distinct()
@@ -152,8 +123,8 @@ class DailyPnlRefresher:
     def current(self) -> DataFrame:
         return state.read_current(self.spark, self.daily_root, struct_of(DAILY_DDL))
 
-    def run(self, order_landing: str, ad_landing: str, checkpoint_root: str, max_files_per_trigger: int | None = 2) -> DataFrame:
-        if not state.committed_versions(self.spark, self.daily_root):
+    def run(self, order_landing: str, ad_landing: str, checkpoint_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        if state.newest_version(self.spark, self.daily_root) is None:
             self.publish(None)
         run_available(file_stream(self.spark, order_landing, ORDER_DDL, max_files_per_trigger),
                       f"{checkpoint_root}/orders", self.on_orders)
