@@ -19,7 +19,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v, digits: int = 6):
+def norm(v, digits: int = 6, exact: bool = False):
+    """Comparable form of a value; binary fractions keep 10 significant digits, ``exact`` ones all."""
     if v is None:
         return None
     if isinstance(v, bool):
@@ -30,7 +31,7 @@ def norm(v, digits: int = 6):
             return "nan"
         if isinstance(v, int) and not isinstance(v, bool):
             return float(v)
-        r = float(f"{f:.10g}")
+        r = f if exact else float(f"{f:.10g}")
         r = round(r, digits)
         return 0.0 if r == 0 else r
     if isinstance(v, (dt.datetime, dt.date)):
@@ -42,11 +43,16 @@ def norm(v, digits: int = 6):
     return v
 
 
+def money_columns(df) -> set[str]:
+    return {name for name, kind in df.dtypes if kind.startswith("decimal")}
+
+
 def rows_of_spark(df, columns):
-    return [tuple(norm(r[c]) for c in columns) for r in df.select(*columns).collect()]
+    exact = money_columns(df)
+    return [tuple(norm(r[c], exact=c in exact) for c in columns) for r in df.select(*columns).collect()]
 
 
-def rows_of_duckdb(con, sql, columns):
+def rows_of_duckdb(con, sql, columns, exact=frozenset()):
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in columns]
@@ -57,7 +63,7 @@ def rows_of_duckdb(con, sql, columns):
             v = row[i]
             if isinstance(v, dict) and set(v) == {"key", "value"}:
                 v = dict(zip(v["key"], v["value"]))
-            vals.append(norm(v))
+            vals.append(norm(v, exact=names[i] in exact))
         out.append(tuple(vals))
     return out
 
