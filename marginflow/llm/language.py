@@ -90,22 +90,29 @@ def fit(languages: list[str], present: np.ndarray, landmarks_each: int = 40, rid
 def train(labelled: DataFrame, texts_each: int = 300) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a DataFrame.
 
-    The fit uses a bounded sample: about ``texts_each`` whole texts of every language, picked by a
-    hash of the text.  Executors reduce each to its n-gram bits; only those reach the driver.
+    The fit uses a bounded sample: about ``texts_each`` different whole texts of every language, picked
+    by a hash of the text, or all of them if there are fewer.  Copies count once, and texts without a
+    letter not at all.  Executors reduce each text to its n-gram bits; only those reach the driver.
     """
-    usable = labelled.select("text", "lang").where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    usable = labelled.select("text", "lang", F.xxhash64("text").alias("text_hash")).where(r"lang is not null and text rlike '\\p{L}'")
+    different = usable.select("lang", "text_hash").distinct()
+    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not counts:
         return fit([], np.zeros((0, FEATURES)))
     share = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, min(1.0, texts_each / n))))
-    draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    draw = F.pmod(F.xxhash64("text_hash", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
     def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for batch in batches:
-            packed = [np.packbits(gram_presence(text)).tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "bits": packed})
-
-    rows = usable.where(draw < share[F.col("lang")]).mapInPandas(bits, "lang string, bits binary").collect()
+            keys = list(zip(batch["lang"], batch["text_hash"]))
+            new = {key: text for key, text in zip(keys, batch["text"]) if key not in seen}
+            seen.update(new)
+            packed = [np.packbits(gram_presence(text)).tobytes() for text in new.values()]
+            yield pd.DataFrame({"lang": [k[0] for k in new], "text_hash": [k[1] for k in new], "bits": packed})
+
+    drawn = usable.where(draw < share[F.col("lang")]).mapInPandas(bits, "lang string, text_hash long, bits binary")
+    rows = drawn.distinct().collect()
     rows.sort(key=lambda r: (r["lang"], bytes(r["bits"])[::-1]))
     present = np.unpackbits(np.frombuffer(b"".join(bytes(r["bits"]) for r in rows), np.uint8).reshape(-1, FEATURES // 8), axis=1)
     return fit([r["lang"] for r in rows], present)

@@ -72,6 +72,15 @@ def test_held_out_documents_get_their_language(spark, data_root):
     assert {r.lang_pred for r in language.learn_and_identify(odd).collect()} == {"und"}
 
 
+def test_languages_that_consist_of_copies_are_learned(spark):
+    # Invented sentences; each stands in the table hundreds of times.
+    texts = {"en": "the cat sat on the mat with the other cats", "de": "der Hund schläft heute unter dem großen Tisch", "fr": "les enfants jouent dans le jardin de la maison", "es": "los niños comen manzanas en la cocina grande", "it": "gli amici mangiano una pizza nella piazza", "nl": "het meisje fietst morgen naar het strand"}
+    docs = spark.createDataFrame([(text, lang) for lang, text in texts.items()], "text string, lang string").crossJoin(spark.range(2000).select())
+    model = language.train(docs, texts_each=20)
+    assert model.languages == sorted(texts) and model.landmarks.shape[1] == len(texts)
+    assert model.predict(list(texts.values()))[0] == list(texts)
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     day = dt.datetime(2026, 1, 1)
     rows = [
