@@ -1,8 +1,8 @@
 """Find benchmark questions in a corpus, also with other numbers, names and units in them.
 
-Texts become templates: numbers, units after numbers and names within sentences turn into typed
-placeholders.  Windows of template words are joined by hash, and a match counts only if the slots agree:
-what stands for one value in the question must be one value in the document.
+Texts become templates: numbers, units after numbers and names turn into typed placeholders.  Windows
+of template words are joined by hash.  One with the question's own words counts as it is, one with other
+values only if its slots agree: what stands for one value in the question must be one value in the document.
 All work is column expressions.
 """
 
@@ -64,8 +64,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: flo
 
     Returns ``doc_id``, ``item_id``, ``containment`` (share of the item's different windows that the
     document has, at least ``least``) and ``same_values`` (share of the matched windows whose slots hold
-    the item's own values: 1 for a plain copy, less for a question with new values).  Matches at one
-    shift between document and item count only if each value of the item stands for one value there.
+    the item's own values: 1 for a plain copy, less for a question with new values).  A window with a new
+    value counts only if the value it replaces has no other one at that shift between document and item.
     Null and empty texts on either side match nothing.
     """
     asked = materialize(item_windows(benchmark.where("trim(text) <> ''"), width))
@@ -74,11 +74,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: flo
     values = F.when(F.col("item_values").isNotNull(), F.col("words")).alias("values")
     hits = materialize(found.select("doc_id", "item_id", "hash", (F.col("pos") - F.col("item_pos")).alias("shift"), "item_values", values))
     pair = ["doc_id", "item_id", "shift"]
+    hits = hits.withColumn("same", F.coalesce(F.col("values") == F.col("item_values"), F.lit(True)))
     slots = hits.where("item_values is not null").select(*pair, F.explode(F.arrays_zip("item_values", "values")).alias("v")).distinct()
-    torn = slots.groupBy(*pair, "v.item_values").count().where("count > 1").select(*pair).distinct()
-    kept = hits.join(torn, pair, "left_anti")
-    same = F.coalesce(F.col("values") == F.col("item_values"), F.lit(True))
-    found = kept.groupBy("doc_id", "item_id", "hash").agg(F.max(same).alias("same")).groupBy("doc_id", "item_id")
+    torn = slots.groupBy(*pair, "v.item_values").count().where("count > 1").groupBy(*pair).agg(F.collect_list("item_values").alias("torn"))
+    changed = F.filter(F.arrays_zip("item_values", "values"), lambda v: ~v["item_values"].eqNullSafe(v["values"]))
+    agree = F.col("torn").isNull() | ~F.arrays_overlap(F.transform(changed, lambda v: v["item_values"]), "torn")
+    kept = hits.where("same").unionByName(hits.where("not same").join(torn, pair, "left").where(agree).select(*hits.columns))
+    found = kept.groupBy("doc_id", "item_id", "hash").agg(F.max("same").alias("same")).groupBy("doc_id", "item_id")
     found = found.agg(F.count("*").alias("matched"), F.avg(F.col("same").cast("int")).alias("same_values")).join(sizes, "item_id")
     return found.withColumn("containment", F.col("matched") / F.col("windows")).where(F.col("containment") >= least).select("doc_id", "item_id", "containment", "same_values")
 

@@ -49,6 +49,14 @@ def test_questions_with_new_values_are_found_if_the_slots_agree(spark):
     assert decontaminate.find_leaks(table.limit(0), items).count() == 0
 
 
+def test_one_wrong_value_does_not_hide_a_near_copy(spark):
+    filler = "the old town had a bridge and a mill where many people met each week to trade cloth and grain"
+    passage = f"In 1815 {filler} until the war of 1815 ended and {filler.replace('old', 'new')} again as before"
+    docs = spark.createDataFrame([(1, passage.replace("of 1815", "of 1816"))], "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(1, passage)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.same_values) for r in found] == [(1, 1.0)] and 0.8 < found[0].containment < 1
+
+
 def test_licenses_are_found_inside_long_texts_and_with_small_changes(spark):
     long_notice = next(n for name, n in licenses.NOTICES if name == "GPL-3.0" and len(n) > 100)
     docs = [
