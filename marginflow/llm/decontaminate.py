@@ -28,26 +28,30 @@ def words_and_template(text: Column) -> tuple[Column, Column]:
     return F.split(plain, " "), F.split(slots, " ")
 
 
-def template_windows(rows: DataFrame, key: str, width: int, with_template: bool = False) -> DataFrame:
+def template_windows(rows: DataFrame, key: str, width: int, with_template: bool = False, shorter: tuple[int, ...] = ()) -> DataFrame:
     """Every run of ``width`` template words: ``key``, ``pos``, its ``hash``, the plain ``words`` and, on request, the ``template``.
 
-    A text with fewer words gives one run, filled up with nulls.
+    A text with fewer words gives one run, filled up with nulls.  For each length in ``shorter`` there are
+    also all runs of that many words, filled up likewise; nulls do not change the hash.
     """
     plain, slots = words_and_template(whole_text())
     texts = rows.select(key, plain.alias("plain"), slots.alias("slots"))
 
-    def window(i: Column) -> Column:
-        # Words are read one by one, since slice copies the whole array each time.
-        template, words = ([F.get(c, i + k) for k in range(width)] for c in ("slots", "plain"))
-        fields = [i.alias("pos"), F.xxhash64(*template).alias("hash"), F.array(*words).alias("words")]
-        return F.struct(*fields, *([F.array(*template).alias("template")] if with_template else []))
+    def runs(length: int) -> Column:
+        def window(i: Column) -> Column:
+            # Words are read one by one, since slice copies the whole array each time.
+            template, words = ([F.get(c, i + k) if k < length else F.lit(None).cast("string") for k in range(width)] for c in ("slots", "plain"))
+            fields = [i.alias("pos"), F.xxhash64(*template).alias("hash"), F.array(*words).alias("words")]
+            return F.struct(*fields, *([F.array(*template).alias("template")] if with_template else []))
 
-    last = F.greatest(F.size("slots") - width, F.lit(0))
-    return texts.select(key, F.explode(F.transform(F.sequence(F.lit(0), last), window)).alias("w")).select(key, "w.*")
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size("slots") - length, F.lit(0))), window)
+
+    windows = F.concat(runs(width), *map(runs, shorter)) if shorter else runs(width)
+    return texts.select(key, F.explode(windows).alias("w")).select(key, "w.*")
 
 
 def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Windows to look for: ``item_id``, ``item_pos``, ``hash`` and ``item_values``.
+    """Windows to look for: ``item_id``, ``item_pos``, ``hash``, ``item_values`` and their ``length`` in words.
 
     ``item_values`` are the plain words if the run has a placeholder, else null.  Runs of placeholders
     alone say nothing and are left out.
@@ -56,7 +60,7 @@ def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     windows = template_windows(benchmark, "item_id", width, with_template=True).withColumn("template", F.array_compact("template"))
     windows = windows.where(F.size(F.array_except("template", kinds)) > 0)
     values = F.when(F.arrays_overlap("template", kinds), F.col("words"))
-    return windows.select("item_id", F.col("pos").alias("item_pos"), "hash", values.alias("item_values"))
+    return windows.select("item_id", F.col("pos").alias("item_pos"), "hash", values.alias("item_values"), F.size("template").alias("length"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
@@ -66,11 +70,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: flo
     document has, at least ``least``) and ``same_values`` (share of the matched windows whose slots hold
     the item's own values: 1 for a plain copy, less for a question with new values).  A window with a new
     value counts only if the value it replaces has no other one at that shift between document and item.
-    Null and empty texts on either side match nothing.
+    An item of fewer than ``width`` words is looked for as a whole.  Null and empty texts on either side
+    match nothing.
     """
     asked = materialize(item_windows(benchmark.where("trim(text) <> ''"), width))
     sizes = asked.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"))
-    found = template_windows(docs.where("trim(text) <> ''"), "doc_id", width).join(asked, "hash")
+    shorter = tuple(sorted(r["length"] for r in asked.where(F.col("length") < width).select("length").distinct().collect()))
+    found = template_windows(docs.where("trim(text) <> ''"), "doc_id", width, shorter=shorter).join(asked, "hash")
     values = F.when(F.col("item_values").isNotNull(), F.col("words")).alias("values")
     hits = materialize(found.select("doc_id", "item_id", "hash", (F.col("pos") - F.col("item_pos")).alias("shift"), "item_values", values))
     pair = ["doc_id", "item_id", "shift"]

@@ -57,6 +57,13 @@ def test_one_wrong_value_does_not_hide_a_near_copy(spark):
     assert [(r.doc_id, r.same_values) for r in found] == [(1, 1.0)] and 0.8 < found[0].containment < 1
 
 
+def test_questions_shorter_than_a_window_are_found_in_long_texts(spark):
+    docs = [(1, "At the end of the lesson the teacher asked: Who wrote Hamlet? Nobody knew."), (2, "Who wrote Hamlet?"), (3, "Nobody in the class knew who had written it."), (4, "Who wrote")]
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Nobody knew the right answer then")], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment, r.same_values) for r in found) == [(1, 1, 1.0, 1.0), (2, 1, 1.0, 1.0)]
+
+
 def test_licenses_are_found_inside_long_texts_and_with_small_changes(spark):
     long_notice = next(n for name, n in licenses.NOTICES if name == "GPL-3.0" and len(n) > 100)
     docs = [
