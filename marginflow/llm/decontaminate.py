@@ -16,51 +16,90 @@ from marginflow.llm.common import materialize, read, whole_text
 UNITS = "km|cm|mm|m|kg|g|mg|lb|lbs|oz|ml|l|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|miles?|meters?|metres?|feet|foot|inch|inches|grams?|liters?|litres?|dollars?|euros?|cents?|percent|mph|kmh"
 MARKS = ".,;:!?\"'()[]{}*$%&#«»¿¡"
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
+#: Stands before a capitalised word that may be a name or just open a sentence.
+OPENER = "\x04"
 
 
 def words_and_template(text: Column) -> tuple[Column, Column]:
-    """The words of a text without punctuation, and the same words with values replaced by placeholders."""
+    """The text without punctuation, and the same with values replaced by placeholders.
+
+    In both, words that open a sentence with a capital letter follow an ``OPENER``.
+    """
     marked = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(?=\p{Lu}\p{Ll})", NAME)
+    marked = F.regexp_replace(marked, r"(?<![^\s\"'(\[*«¿¡])(?=\p{Lu}\p{Ll})", OPENER)
     plain = F.lower(F.trim(F.regexp_replace(F.translate(marked, MARKS, ""), r"\s+", " ")))
     slots = F.regexp_replace(plain, rf"{NAME}\S+", NAME)
     slots = F.regexp_replace(slots, rf"(?<![^ ])[-+]?\d+(?:{UNITS})?(?![^ ])", NUMBER)
-    slots = F.regexp_replace(slots, rf"(?<={NUMBER} )(?:{UNITS})(?![^ ])", UNIT)
-    return F.split(plain, " "), F.split(slots, " ")
+    slots = F.regexp_replace(slots, rf"(?<={NUMBER} ){OPENER}?(?:{UNITS})(?![^ ])", UNIT)
+    return plain, slots
+
+
+def opening_names(words: Column, slots: Column) -> Column:
+    """The template of a question with a placeholder for each name that opens a sentence.
+
+    Such a word is a name if the question also has it capitalised within a sentence, or opens several
+    sentences with it and never has it in lower case.
+    """
 
+    def slot(word: Column) -> Column:
+        bare = F.translate(word, OPENER, "")
+        often = F.size(F.filter(words, lambda w: w == word)) > 1
+        name = F.array_contains(words, F.concat(F.lit(NAME), bare)) | (often & ~F.array_contains(words, bare))
+        return F.when(word.startswith(OPENER) & name, F.lit(NAME)).otherwise(bare)
 
-def template_windows(rows: DataFrame, key: str, width: int, with_template: bool = False, shorter: tuple[int, ...] = ()) -> DataFrame:
-    """Every run of ``width`` template words: ``key``, ``pos``, its ``hash``, the plain ``words`` and, on request, the ``template``.
+    return F.transform(slots, slot)
 
-    A text with fewer words gives one run, filled up with nulls.  For each length in ``shorter`` there are
-    also all runs of that many words, filled up likewise; nulls do not change the hash.
+
+def template_windows(rows: DataFrame, key: str, width: int, question: bool = False, shorter: tuple[int, ...] = ()) -> DataFrame:
+    """Every run of ``width`` template words: ``key``, ``pos``, ``window``, ``hash``, the plain ``words`` and their ``mark``.
+
+    ``window`` is the hash of the template in which words that open a sentence stay as they are.  A run with
+    such words comes a second time with placeholders for them: for the names among them in a ``question``,
+    which also gets the ``template``, for all of them in other texts.  ``mark`` is what then stands for an
+    ``OPENER`` in the words.  A text with fewer words gives one run, filled up with nulls.  For each length in
+    ``shorter`` there are also all runs of that many words, filled up likewise; nulls do not change the hash.
     """
     plain, slots = words_and_template(whole_text())
-    texts = rows.select(key, plain.alias("plain"), slots.alias("slots"))
+    texts = rows.select(key, F.split(plain, " ").alias("plain"), slots.alias("slots"))
+    named = opening_names(F.col("plain"), F.split("slots", " ")) if question else F.split(F.regexp_replace("slots", rf"{OPENER}\S+", NAME), " ")
+    texts = texts.select(key, "plain", F.split(F.translate("slots", OPENER, ""), " ").alias("slots"), named.alias("named"))
 
     def runs(length: int) -> Column:
         def window(i: Column) -> Column:
             # Words are read one by one, since slice copies the whole array each time.
-            template, words = ([F.get(c, i + k) if k < length else F.lit(None).cast("string") for k in range(width)] for c in ("slots", "plain"))
-            fields = [i.alias("pos"), F.xxhash64(*template).alias("hash"), F.array(*words).alias("words")]
-            return F.struct(*fields, *([F.array(*template).alias("template")] if with_template else []))
+            slots, named, words = ([F.get(c, i + k) if k < length else F.lit(None).cast("string") for k in range(width)] for c in ("slots", "named", "plain"))
+            fields = [i.alias("pos"), F.xxhash64(*slots).alias("window"), F.xxhash64(*named).alias("named"), F.array(*words).alias("words")]
+            return F.struct(*fields, *([F.array(*slots).alias("template"), F.array(*named).alias("named_template")] if question else []))
 
         return F.transform(F.sequence(F.lit(0), F.greatest(F.size("slots") - length, F.lit(0))), window)
 
     windows = F.concat(runs(width), *map(runs, shorter)) if shorter else runs(width)
-    return texts.select(key, F.explode(windows).alias("w")).select(key, "w.*")
+    found = texts.select(key, F.explode(windows).alias("w")).select(key, "w.*")
+
+    def form(value: str, mark: str, template: str) -> Column:
+        return F.struct(F.col(value).alias("hash"), F.lit(mark).alias("mark"), *([F.col(template).alias("template")] if question else []))
+
+    literal = form("window", "", "template")
+    forms = F.when(F.col("window") == F.col("named"), F.array(literal)).otherwise(F.array(literal, form("named", NAME, "named_template")))
+    return found.select(key, "pos", "window", "words", F.explode(forms).alias("f")).select(key, "pos", "window", "words", "f.*")
+
+
+def marked_words() -> Column:
+    """The ``words`` of a window as its ``mark`` says."""
+    return F.transform("words", lambda w: F.replace(w, F.lit(OPENER), F.col("mark")))
 
 
 def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Windows to look for: ``item_id``, ``item_pos``, ``hash``, ``item_values`` and their ``length`` in words.
+    """Windows to look for: ``item_id``, ``item_pos``, ``item_window``, ``hash``, ``item_values`` and their ``length`` in words.
 
     ``item_values`` are the plain words if the run has a placeholder, else null.  Runs of placeholders
     alone say nothing and are left out.
     """
     kinds = F.array(*map(F.lit, (NAME, NUMBER, UNIT)))
-    windows = template_windows(benchmark, "item_id", width, with_template=True).withColumn("template", F.array_compact("template"))
+    windows = template_windows(benchmark, "item_id", width, question=True).withColumn("template", F.array_compact("template"))
     windows = windows.where(F.size(F.array_except("template", kinds)) > 0)
-    values = F.when(F.arrays_overlap("template", kinds), F.col("words"))
-    return windows.select("item_id", F.col("pos").alias("item_pos"), "hash", values.alias("item_values"), F.size("template").alias("length"))
+    values = F.when(F.arrays_overlap("template", kinds), marked_words())
+    return windows.select("item_id", F.col("pos").alias("item_pos"), F.col("window").alias("item_window"), "hash", values.alias("item_values"), F.size("template").alias("length"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
@@ -74,11 +113,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: flo
     match nothing.
     """
     asked = materialize(item_windows(benchmark.where("trim(text) <> ''"), width))
-    sizes = asked.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"))
+    sizes = asked.groupBy("item_id").agg(F.countDistinct("item_window").alias("windows"))
     shorter = tuple(sorted(r["length"] for r in asked.where(F.col("length") < width).select("length").distinct().collect()))
     found = template_windows(docs.where("trim(text) <> ''"), "doc_id", width, shorter=shorter).join(asked, "hash")
-    values = F.when(F.col("item_values").isNotNull(), F.col("words")).alias("values")
-    hits = materialize(found.select("doc_id", "item_id", "hash", (F.col("pos") - F.col("item_pos")).alias("shift"), "item_values", values))
+    values = F.when(F.col("item_values").isNotNull(), marked_words()).alias("values")
+    hits = materialize(found.select("doc_id", "item_id", "item_window", (F.col("pos") - F.col("item_pos")).alias("shift"), "item_values", values))
     pair = ["doc_id", "item_id", "shift"]
     hits = hits.withColumn("same", F.coalesce(F.col("values") == F.col("item_values"), F.lit(True)))
     slots = hits.where("item_values is not null").select(*pair, F.explode(F.arrays_zip("item_values", "values")).alias("v")).distinct()
@@ -86,7 +125,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: flo
     changed = F.filter(F.arrays_zip("item_values", "values"), lambda v: ~v["item_values"].eqNullSafe(v["values"]))
     agree = F.col("torn").isNull() | ~F.arrays_overlap(F.transform(changed, lambda v: v["item_values"]), "torn")
     kept = hits.where("same").unionByName(hits.where("not same").join(torn, pair, "left").where(agree).select(*hits.columns))
-    found = kept.groupBy("doc_id", "item_id", "hash").agg(F.max("same").alias("same")).groupBy("doc_id", "item_id")
+    found = kept.groupBy("doc_id", "item_id", "item_window").agg(F.max("same").alias("same")).groupBy("doc_id", "item_id")
     found = found.agg(F.count("*").alias("matched"), F.avg(F.col("same").cast("int")).alias("same_values")).join(sizes, "item_id")
     return found.withColumn("containment", F.col("matched") / F.col("windows")).where(F.col("containment") >= least).select("doc_id", "item_id", "containment", "same_values")
 

@@ -64,6 +64,14 @@ def test_questions_shorter_than_a_window_are_found_in_long_texts(spark):
     assert sorted((r.doc_id, r.item_id, r.containment, r.same_values) for r in found) == [(1, 1, 1.0, 1.0), (2, 1, 1.0, 1.0)]
 
 
+def test_names_that_open_sentences_may_change(spark):
+    question = "Tom has 12 red apples in a bag. Tom gives 3 of them to his sister. Tom eats 2 more on the way home. How many apples are left?"
+    docs = [(1, question.replace("Tom", "Anna")), (2, question.lower()), (3, "Berlin is the capital of Germany."), (4, question)]
+    items = spark.createDataFrame([(1, question), (2, "What is the capital of France?")], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment, r.same_values == 1) for r in found) == [(1, 1, 1.0, False), (2, 1, 1.0, True), (4, 1, 1.0, True)]
+
+
 def test_licenses_are_found_inside_long_texts_and_with_small_changes(spark):
     long_notice = next(n for name, n in licenses.NOTICES if name == "GPL-3.0" and len(n) > 100)
     docs = [
