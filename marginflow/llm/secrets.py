@@ -20,7 +20,16 @@ KINDS = (
     ("hex", "[0-9a-f]{24,}", 0, 24),
 )
 #: Keys of unknown form: long runs that mix cases and digits.  They count as secrets only if they look live.
-OPAQUE = ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{24,}", 0, 24)
+#: Runs that start with a folder name or lie in a web address before its query are parts of a path.
+OPAQUE = (
+    "opaque",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z0-9+/_-]{24})"
+    r"(?!/?[a-z]{3,}/)(?<!://[^\s\"'<>?#]{0,2000})[A-Za-z0-9+/_-]{24,}",
+    0,
+    24,
+)
+#: Where letters and digits change kind.  A capital before small letters starts a word and is no change.
+CHANGE = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
 SPAN = "array<struct<start:long,kind_no:int,end:long,kind:string,value:string>>"
 
 
@@ -40,6 +49,11 @@ def _spans(text: Column, number: int, kind: str, pattern: str, group: int, least
     return F.when(text.rlike(pattern), F.filter(found, lambda s: F.length(s["value"]) >= least)).otherwise(F.array().cast(SPAN))
 
 
+def _random(value: Column) -> Column:
+    """Whether a run changes between small letters, capitals and digits as often as keys do, not as names do."""
+    return (F.length(F.regexp_replace(value, CHANGE, " ")) - F.length(value)) * 5 >= F.length(value)
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -47,7 +61,8 @@ def _listed(spans: Column) -> Column:
 def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """Candidates of every row: ``doc_id``, a row number, a text hash, owner, repository and sorted ``found`` spans."""
     text = whole_text()
-    parts = [_spans(text, i, *kind) for i, kind in enumerate((*KINDS, OPAQUE))]
+    parts = [_spans(text, i, *kind) for i, kind in enumerate(KINDS)]
+    parts.append(F.filter(_spans(text, len(KINDS), *OPAQUE), lambda s: _random(s["value"])))
     return docs.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row"),

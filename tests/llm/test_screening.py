@@ -33,6 +33,17 @@ def test_widely_held_values_are_examples_and_the_others_are_masked(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_addresses_and_paths_are_not_masked(spark):
+    clean = [
+        "see https://en.wikipedia.org/wiki/2022_FIFA_World_Cup_qualification for more", "open /home/ann/Projects/2024/Report_Final_Version.txt",
+        "at https://docs.example.org/d/1aB2cD3eF4gH5iJ6kL7mN8oP9/edit", "in Reports_2024/Annual_Summary_Of_Sales now", "class AbstractSingletonProxyFactoryBean2 here",
+    ]
+    keys = ["wJ4lrXUt7FEMI/K7MDENG/bPxRf9CYzQ3mT8vLk2", "q7Rz2LmX9vTb4KcW8sNd3HyP"]  # made up
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(clean + [f"use {k} here" for k in keys])], "doc_id long, text string, source string")
+    masked = [r.text for r in secrets.mask_live(docs).orderBy("doc_id").collect()]
+    assert masked == clean + ["use [SECRET] here"] * 2
+
+
 def test_questions_with_new_values_are_found_if_the_slots_agree(spark):
     question = "A train leaves the old station at 40 km and later a second train leaves the same station at 40 km again"
     docs = [
