@@ -5,7 +5,7 @@ All work is column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginflow.llm.common import let, materialize, read, whole_text
@@ -16,6 +16,9 @@ NOTICES = (
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0'),
     ("MIT", "Released under the MIT License."),
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction'),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
@@ -23,6 +26,8 @@ NOTICES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 )
 MARKS = ".,;:!?\"'()[]*"
+#: What is left of comment marks at the start of a line once ``MARKS`` are gone.
+COMMENT = r"(?m)^[^\S\n]*(?://+|#+|%+|--+|<--+|[/|>-](?=\s))"
 SHINGLE_WORDS = 5
 #: Shingles to a window, and how far windows are apart: half of each overlaps the next.
 WINDOW, STEP = 8, 4
@@ -38,8 +43,8 @@ def _run(values: Column, start: Column, count: int) -> list[Column]:
 
 
 def shingles(text: Column) -> Column:
-    """Hashes of every run of five words, lower-cased and without punctuation (fewer words: one run)."""
-    plain = F.translate(F.lower(text), MARKS, "")
+    """Hashes of every run of five words, lower-cased and without punctuation and comment marks (fewer words: one run)."""
+    plain = F.regexp_replace(F.translate(F.lower(text), MARKS, ""), COMMENT, "")
 
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
@@ -64,10 +69,15 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) ->
     """Pairs of document and template where the document has at least ``least`` of the template's shingles.
 
     ``templates`` has ``license`` and ``notice``.  Returns ``doc_id``, ``license``, ``notice`` and
-    ``containment``.  Null and empty texts match nothing; repeated rows are reported once.
+    ``containment``.  Versions of a license (names that differ in the number at the end) share most of their
+    words: one is left out if the document has none of the shingles that only it has, but has another's.
+    Null and empty texts match nothing; repeated rows are reported once.
     """
     known = templates.where("trim(notice) <> ''").select("license", "notice", F.array_distinct(shingles(F.col("notice"))).alias("parts")).distinct()
-    known = materialize(known.withColumn("template", F.xxhash64("license", "notice")))
+    known = known.withColumn("template", F.xxhash64("license", "notice")).withColumn("family", F.regexp_replace("license", r"-[0-9.]+$", ""))
+    versions = known.groupBy("family").agg(F.collect_list(F.struct("license", "parts")).alias("versions"))
+    others = F.flatten(F.transform(F.filter("versions", lambda v: v["license"] != F.col("license")), lambda v: v["parts"]))
+    known = materialize(known.join(versions, "family").withColumn("own", F.array_except("parts", others)).drop("versions"))
     keys = F.when(F.size("parts") < SHORT, F.col("parts")).otherwise(_windows(F.col("parts"), 1))
     wanted = known.select("template", F.explode(keys).alias("key")).distinct()
     texts = docs.select("doc_id", whole_text().alias("text")).where("trim(text) <> ''")
@@ -75,9 +85,11 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) ->
     asked = hashed.select("doc_id", F.explode(let(F.col("parts"), lambda p: F.concat(p, _windows(p, STEP)))).alias("key"))
     pairs = materialize(asked.join(wanted, "key").select("doc_id", "template").distinct())
     checked = texts.join(pairs, "doc_id").join(known, "template")
-    share = F.size(F.array_intersect("parts", shingles(F.col("text")))) / F.size("parts")
-    found = checked.select("doc_id", "license", "notice", share.alias("containment")).where(F.col("containment") >= least)
-    return found.groupBy("doc_id", "license", "notice").agg(F.max("containment").alias("containment"))
+    held = checked.select("doc_id", "family", "license", "notice", "own", F.size("parts").alias("size"), F.array_intersect("parts", shingles(F.col("text"))).alias("held"))
+    found = held.withColumn("containment", F.size("held") / F.col("size")).where(F.col("containment") >= least)
+    found = found.groupBy("doc_id", "family", "license", "notice").agg(F.max("containment").alias("containment"), F.max(F.arrays_overlap("own", "held")).alias("certain"))
+    certain = F.max("certain").over(Window.partitionBy("doc_id", "family"))
+    return found.withColumn("told", certain).where("certain or not told").select("doc_id", "license", "notice", "containment")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -97,6 +98,19 @@ def test_licenses_are_found_inside_long_texts_and_with_small_changes(spark):
     assert all(r.containment >= 0.8 for r in found)
 
 
+def test_licenses_in_source_comments_are_found_with_their_version(spark):
+    def comment(notice, mark):
+        return f"{mark}\n" + "\n".join(f"{mark} {line}" for line in textwrap.wrap(notice, 60)) + "\nimport os\n"
+
+    docs, want = [], set()
+    for i, (name, notice) in enumerate(n for n in licenses.NOTICES if len(n[1]) > 100):
+        docs += [(10 * i + k, comment(notice, mark)) for k, mark in enumerate(("#", "//", " *", "--"))]
+        want |= {(10 * i + k, name) for k in range(4)}
+    templates = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
+    found = licenses.find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), templates).collect()
+    assert {(r.doc_id, r.license) for r in found} == want and {name for _, name in want} >= {"GPL-2.0", "GPL-3.0", "MIT", "BSD"}
+
+
 def test_held_out_documents_get_their_language(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language.learn_and_identify(docs.select("doc_id", "text", "lang")).where(language.held_out()).collect()
