@@ -8,7 +8,6 @@ values; whole batches are scored with two matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ UNDETERMINED = "und"
 FEATURES = 8192
 BYTES_AT_ONCE = 1 << 20
 ROWS_AT_ONCE = 256
-LETTER = re.compile(r"[^\W\d_]")
 #: Digits, punctuation and white space count as one separator; bytes of letters beyond ASCII stay.
 CLASSES = np.array([i if i >= 128 or chr(i).isalpha() else 32 for i in range(256)], np.uint32)
 
@@ -56,7 +54,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Best language and its score, from 0 to 1; ``und`` and 0 for texts without a letter."""
         names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        rows = [i for i, text in enumerate(texts) if self.languages and text and LETTER.search(text)]
+        rows = [i for i, text in enumerate(texts) if self.languages and text and any(map(str.isalpha, text))]
         for at in range(0, len(rows), ROWS_AT_ONCE):
             part = rows[at : at + ROWS_AT_ONCE]
             values = self.kernel(np.stack([gram_presence(texts[i]) for i in part]).astype(np.float32)) @ self.weights
@@ -124,9 +122,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, or one without a letter, is ``und`` with score 0; so is every text if the model has
     learned no language.  Columns of those names are replaced.
     """
-    kept = docs.drop("lang_pred", "lang_score")
+    kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
     score = F.pandas_udf(_scorer(model), "lang string, score double")
-    return kept.withColumn("_found", score("text")).select(*kept.columns, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("lang_score"))
+    found = docs.select(F.struct(*kept).alias("row"), score("text").alias("found"))
+    return found.select("row.*", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("lang_score"))
 
 
 def _scorer(model: LanguageModel):

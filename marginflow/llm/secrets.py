@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.llm.common import materialize, read, whole_text
+from marginflow.llm.common import let, materialize, read, whole_text
 
 VALUE = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in the order in which spans with equal starts are listed, with pattern, the group that holds the
@@ -30,23 +30,35 @@ OPAQUE = (
 )
 #: Where letters and digits change kind.  A capital before small letters starts a word and is no change.
 CHANGE = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
+#: Matches whose places are added up together.
+BLOCK = 128
 SPAN = "array<struct<start:long,kind_no:int,end:long,kind:string,value:string>>"
 
 
 def _spans(text: Column, number: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Matches of one kind as spans in code points, end exclusive."""
-    whole, value = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
-    gaps = F.split(text, pattern, -1)
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
-
-    def step(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(gaps, i))
-        end = start + F.length(F.get(whole, i))
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind_no"), end.alias("end"), F.lit(kind).alias("kind"), F.get(value, i).alias("value"))
+    # The three arrays are bound once per text; inside the loop they would be searched for again at every match.
+    parts = F.struct(*(F.regexp_extract_all(text, F.lit(pattern), F.lit(g)).alias(name) for name, g in (("whole", 0), ("value", group))), F.split(text, pattern, -1).alias("gaps"))
+    # The last gap is the rest of the text and has no match.
+    lengths = let(parts, lambda m: F.transform(F.arrays_zip(m["whole"], m["value"], m["gaps"]), lambda s: F.struct(F.length(s["gaps"]).alias("gap"), F.length(s["whole"]).alias("size"), s["value"].alias("value"))))
+    blocks = let(F.filter(lengths, lambda m: m["size"].isNotNull()), lambda m: F.transform(F.sequence(F.lit(0), F.greatest(F.size(m) - 1, F.lit(0)), F.lit(BLOCK)), lambda i: F.slice(m, i + 1, BLOCK)))
+
+    def place(state: Column, m: Column) -> Column:
+        start = state["at"] + m["gap"]
+        end = start + m["size"]
+        span = F.struct(start.alias("start"), F.lit(number).alias("kind_no"), end.alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).cast(SPAN).alias("spans"))
 
-    found = F.aggregate(F.sequence(F.lit(0), F.size(whole) - 1), first, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), F.filter(found, lambda s: F.length(s["value"]) >= least)).otherwise(F.array().cast(SPAN))
+    def measure(state: Column, block: Column) -> Column:
+        end = F.aggregate(block, state["at"], lambda at, m: at + m["gap"] + m["size"])
+        return F.struct(end.alias("at"), F.array_append(state["starts"], state["at"]).cast("array<long>").alias("starts"))
+
+    # Appending copies an array.  So that long lists of matches take no quadratic time, each block grows its own.
+    origin = F.lit(0).cast("long")
+    starts = lambda b: F.aggregate(b, F.struct(origin.alias("at"), F.array().cast("array<long>").alias("starts")), measure, lambda state: state["starts"])
+    empty = F.array().cast(SPAN)
+    found = let(blocks, lambda b: F.flatten(F.zip_with(b, starts(b), lambda block, at: F.aggregate(block, F.struct(at.alias("at"), empty.alias("spans")), place, lambda state: state["spans"]))))
+    return F.when(text.rlike(pattern), F.filter(found, lambda s: F.length(s["value"]) >= least)).otherwise(empty)
 
 
 def _random(value: Column) -> Column:
@@ -73,10 +85,11 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") ->
     )
 
 
-def judge(scanned: DataFrame, example_owners: int = 5) -> DataFrame:
+def judge(scanned: DataFrame, example_owners: int = 5, example_repositories: int = 50) -> DataFrame:
     """Add to each row of a written ``scan`` the ``spans`` that hold secrets and how widely each is held.
 
-    A value held by ``example_owners`` owners or more is an example, ``live`` is true for the others.
+    A value that ``example_owners`` owners or ``example_repositories`` repositories hold is a copied example,
+    ``live`` is true for the others.
     Patterns of known kinds stay either way; opaque runs stay only if live.  Rows with a null owner or
     repository count as one more of each.  Values are compared by hash, and counted in two steps: per
     owner and repository first, so that one value in a third of all rows is no burden to any task.
@@ -86,29 +99,32 @@ def judge(scanned: DataFrame, example_owners: int = 5) -> DataFrame:
     held = each.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
     # A repository belongs to one owner, so its counts add up.
     held = held.groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    marked = each.join(held, "value_hash").withColumn("live", F.col("owners") < example_owners)
+    marked = each.join(held, "value_hash").withColumn("live", (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories))
     marked = marked.where((F.col("span.kind") != OPAQUE[0]) | F.col("live"))
     span = F.struct("span.start", "span.kind_no", "span.end", "span.kind", "value_hash", "owners", "repositories", "live")
     spans = marked.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
     return scanned.join(spans, "row", "left")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 5) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 5, example_repositories: int = 50) -> DataFrame:
     """Secrets of every document: ``doc_id``, ``found`` (all candidates) and ``spans`` (secrets; null if none).
 
     A null text counts as empty.  Repeated rows are judged alike.
     """
-    return judge(materialize(scan(docs, owner, repository)), example_owners)
+    return judge(materialize(scan(docs, owner, repository)), example_owners, example_repositories)
 
 
-def mask_live(docs: DataFrame, mask: str = "[SECRET]", owner: str = "source", repository: str = "doc_id", example_owners: int = 5) -> DataFrame:
+def mask_live(docs: DataFrame, mask: str = "[SECRET]", owner: str = "source", repository: str = "doc_id", example_owners: int = 5, example_repositories: int = 50) -> DataFrame:
     """The documents with every live-looking secret replaced by ``mask``; copied examples stay.
 
-    ``docs`` is read twice.  ``n_chars``, where there is one, follows the text.
+    ``docs`` is read twice.  ``n_chars``, where there is one, follows the text.  Rows are told apart by id
+    and text, so null and repeated ids do no harm.
     """
-    found = find_secrets(docs, owner, repository, example_owners).where(F.exists("spans", lambda s: s["live"]))
-    live = found.select(F.col("doc_id").alias("_id"), "text_hash", F.filter("spans", lambda s: s["live"]).alias("_live")).dropDuplicates(["_id", "text_hash"])
-    text = F.col("text")
+    found = find_secrets(docs, owner, repository, example_owners, example_repositories).where(F.exists("spans", lambda s: s["live"]))
+    live = found.select("doc_id", "text_hash", F.filter("spans", lambda s: s["live"]).alias("live")).dropDuplicates(["doc_id", "text_hash"])
+    # The documents' own columns stay in one struct, so that none of them can clash with those of the join.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    text = F.col("row.text")
     first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
@@ -117,12 +133,11 @@ def mask_live(docs: DataFrame, mask: str = "[SECRET]", owner: str = "source", re
         joined = F.when(span["end"] <= state["at"], state["out"]).when((span["start"] < state["at"]) & (state["at"] > 0), state["out"]).otherwise(F.concat(state["out"], gap, F.lit(mask)))
         return F.struct(F.greatest(span["end"], state["at"]).alias("at"), joined.alias("out"))
 
-    masked = F.aggregate("_live", first, step, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
-    same = docs["doc_id"].eqNullSafe(live["_id"]) & (F.xxhash64(docs["text"]) == live["text_hash"])
-    out = docs.join(live, same, "left").withColumn("text", F.when(F.col("_live").isNull(), text).otherwise(masked))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return out.select(*docs.columns)
+    masked = F.aggregate("live", first, step, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
+    joined = rows.join(live, F.col("row.doc_id").eqNullSafe(live["doc_id"]) & (F.xxhash64("row.text") == live["text_hash"]), "left")
+    out = joined.select("row", F.when(F.col("live").isNull(), text).otherwise(masked).alias("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.when(text.eqNullSafe(F.col("masked")), F.col("row.n_chars")).otherwise(F.length("masked")) if "n_chars" in docs.columns else None}
+    return out.select(*(changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
