@@ -13,6 +13,7 @@ from marginflow.functions.parse import (
     local_date,
     utc_date,
     trailing_digits,
+    day_of_text,
 )
 from marginflow.functions.rounding import round_half_away, pct_1dp
 from marginflow.functions.tagging import ad_channel
@@ -30,6 +31,7 @@ __all__ = [
     "local_date",
     "utc_date",
     "trailing_digits",
+    "day_of_text",
     "round_half_away",
     "pct_1dp",
     "ad_channel",

@@ -96,3 +96,8 @@ def trailing_digits(c: Column | str) -> Column:
     """The run of digits ending the trimmed text, leading zeros kept; else null."""
     d = F.regexp_extract(trim_ws(c), r"(\d+)$", 1)
     return F.when(d != "", d)
+
+
+def day_of_text(c: Column | str) -> Column:
+    """Trimmed text read as a ``dd/MM/yyyy`` day; null when unreadable."""
+    return F.to_date(F.try_to_timestamp(trim_ws(c), F.lit("dd/MM/yyyy")))

@@ -8,10 +8,10 @@ join (with skew splitting) when it is not, so no size is assumed here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginflow.functions import blank_to_null, quantity, trim_ws
+from marginflow.functions import blank_to_null, local_date, money, quantity, trim_ws
 from marginflow.functions.parse import MONEY, QTY
 from marginflow.operators.latest import latest_orders
 
@@ -157,3 +157,75 @@ def order_cogs(
     latest = latest_orders(shop_orders, ["line_items"])
     costs = cost_map(cost_sheet_rows, combo_sheet_rows, cost_overrides)
     return order_line_costs(latest, variant_sku_dim(catalog_products), costs)
+
+
+def cost_gap_report(orders: DataFrame, variants: DataFrame, costs: DataFrame) -> DataFrame:
+    """SKUs sold without a usable unit cost, each with the first reason that applies.
+
+    ``cost_sku`` is the SKU under which a cost is listed if only case or outer white space differ.
+    """
+    lines = orders.select("id", F.explode("line_items").alias("li")).select(
+        "id", F.col("li.variant_id").alias("variant_id"), F.coalesce("li.quantity", F.lit(0)).alias("quantity"), money(F.col("li.price")).alias("price")
+    )
+    # Lines are summed per order and variant before the lookups, which then see far fewer rows.
+    sold = lines.groupBy("id", "variant_id").agg(F.sum("quantity").alias("quantity"), F.sum(F.col("price") * F.col("quantity")).alias("revenue"))
+    spelled = F.lower(trim_ws("sku"))
+    priced = costs.where("unit_cost <> 0").groupBy(spelled.alias("_spelled")).agg(F.min("sku").alias("cost_sku"))
+    found = (
+        sold.join(variants.withColumn("_known", F.lit(True)), "variant_id", "left").join(costs.select("sku", "unit_cost"), "sku", "left")
+        .where(F.col("unit_cost").isNull() | (F.col("unit_cost") == 0)).withColumn("_spelled", spelled).join(priced, "_spelled", "left")
+    )
+    reason = (
+        F.when(F.col("_known").isNull(), "unknown_variant").when(trim_ws("sku") == "", "blank_sku")
+        .when(F.col("unit_cost") == 0, "zero_cost").when(F.col("cost_sku").isNotNull(), "spelling").otherwise("not_listed")
+    )
+    per_order = found.groupBy(reason.alias("reason"), F.coalesce("sku", F.lit("")).alias("sku"), "id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"), F.first("cost_sku").alias("cost_sku")
+    )
+    return per_order.groupBy("reason", "sku").agg(
+        F.count("id").alias("orders"), F.sum("quantity").cast("bigint").alias("quantity"), F.sum("revenue").cast("double").alias("revenue"),
+        F.first(F.when(F.col("reason") == "spelling", F.col("cost_sku"))).alias("cost_sku"),
+    )
+
+
+def listed_cost_history(cost_sheet_rows: DataFrame, offset_hours: int = 7) -> DataFrame:
+    """(sku, history): its listed costs in the order of the exports, each with the day from which it holds.
+
+    A history has one entry per export at most.
+    """
+    rows = cost_sheet_rows.select(
+        blank_to_null("sku").alias("sku"), "file_mtime", "file", "row_no", cost_text_value(F.col("cost_text")).cast(QTY).alias("unit_cost")
+    ).where(F.col("sku").isNotNull())
+    per_file = rows.groupBy("sku", "file_mtime", "file").agg(F.max_by("unit_cost", "row_no").alias("unit_cost"))
+    since = F.to_date(F.col("file_mtime").cast("timestamp_ntz") + F.expr(f"INTERVAL {int(offset_hours)} HOURS"))
+    entry = F.struct("file_mtime", "file", since.alias("since"), "unit_cost")
+    return per_file.groupBy("sku").agg(F.transform(F.sort_array(F.collect_list(entry)), lambda e: F.struct(e["since"].alias("since"), e["unit_cost"].alias("unit_cost"))).alias("history"))
+
+
+def cost_on(history: Column, date: Column) -> Column:
+    """The last cost in force on a day, before all of them the first; the last of all without a day; 0 if never listed."""
+    held = F.filter(history, lambda e: date.isNull() | (e["since"] <= date))
+    return F.coalesce(F.get(held, F.size(held) - 1)["unit_cost"], F.get(history, F.lit(0))["unit_cost"], F.lit(0).cast(QTY))
+
+
+def order_cogs_at_sale(orders: DataFrame, variants: DataFrame, cost_sheet_rows: DataFrame, combo_sheet_rows: DataFrame, cost_overrides: DataFrame) -> DataFrame:
+    """Cost of goods per order at the unit costs of its day, beside the cost at today's; ``orders`` holds id, created_on, line_items.
+
+    A SKU's whole cost history is one row of the lookup, so no line meets more than one row.
+    """
+    history = listed_cost_history(cost_sheet_rows)
+    parts = bundle_bom(combo_sheet_rows).join(history.withColumnRenamed("sku", "component_sku"), "component_sku", "left").groupBy(
+        F.col("bundle_sku").alias("sku")
+    ).agg(F.collect_list(F.struct("qty", "history")).alias("parts"))
+    fixed = cost_overrides_table(cost_overrides).withColumnRenamed("unit_cost", "fixed")
+    now = cost_map(cost_sheet_rows, combo_sheet_rows, cost_overrides).select("sku", F.col("unit_cost").alias("now"))
+    lookup = now.join(history, "sku", "left").join(parts, "sku", "left").join(fixed, "sku", "left")
+    lines = orders.select("id", local_date("created_on").alias("day"), F.explode_outer("line_items").alias("li")).select(
+        "id", "day", F.col("li.variant_id").alias("variant_id"), F.col("li.quantity").alias("quantity")
+    )
+    day = F.col("day")
+    bundle = F.aggregate("parts", F.lit(0).cast("decimal(38,4)"), lambda total, p: (total + p["qty"] * cost_on(p["history"], day)).cast("decimal(38,4)")).cast(QTY)
+    then = F.coalesce("fixed", bundle, cost_on(F.col("history"), day))
+    priced = lines.join(variants, "variant_id", "left").join(lookup, "sku", "left")
+    totals = {name: F.sum(F.coalesce(unit * F.col("quantity"), F.lit(0))).cast(QTY).alias(name) for name, unit in (("cogs_at_sale", then), ("cogs_now", F.col("now")))}
+    return priced.groupBy("id").agg(F.first("day").alias("date"), *totals.values())

@@ -7,10 +7,10 @@ with plain equi-joins and left to adaptive execution (no broadcast hint).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginflow.functions import blank_to_null, money, trailing_digits, trim_ws
+from marginflow.functions import blank_to_null, day_of_text, local_date, money, trailing_digits, trim_ws
 from marginflow.functions.parse import MONEY
 from marginflow.functions.rounding import round_half_away
 from marginflow.operators.latest import latest_orders
@@ -21,6 +21,8 @@ from marginflow.operators.orders import REVENUE_INPUTS, revenue_columns
 # store order number at the end of the reference.
 MARKETPLACE_SOURCES = ("shopee", "tiktokshop", "lazada")
 DIRECT_SOURCES = ("facebook", "instagram", "zalo", "zalo-oa", "admin", "pos", "other", "web")
+# Source of the rows that belong to no order, such as rent and wages, in lower case ("cash book").
+CASH_BOOK = "sổ quỹ"
 # Fee name given to rows without one ("other").
 UNNAMED_FEE = "Khác"
 
@@ -104,6 +106,36 @@ def order_keys(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_key_rows(orders: DataFrame, *columns: str | Column) -> DataFrame:
+    """Two rows per order, one for each fee key: ``columns``, ``join_field`` and ``join_key`` (null if it has none)."""
+    keys = F.array(
+        F.struct(F.lit("name").alias("join_field"), F.col("_name_key").alias("join_key")),
+        F.struct(F.lit("order_number").alias("join_field"), F.col("_number_key").alias("join_key")),
+    )
+    rows = order_keys(orders).select(*columns, F.explode(keys).alias("_k"))
+    return rows.select("*", "_k.join_field", "_k.join_key").drop("_k")
+
+
+def order_fee_columns(keys: DataFrame, fee_totals: DataFrame) -> DataFrame:
+    """(id, name_fee, number_fee, total_fee, has_fee_data) from orders' two fee keys.
+
+    One equi-join against the per-key totals and a regrouping by id replace two separate lookups.
+    """
+    hits = order_key_rows(keys, "id").join(
+        fee_totals.select("join_field", "join_key", "total_fee"), ["join_field", "join_key"], "left"
+    )
+    found = F.col("total_fee").isNotNull()
+    per = hits.groupBy("id").agg(
+        F.sum(F.when(F.col("join_field") == "name", F.col("total_fee"))).cast(MONEY).alias("name_fee"),
+        F.sum(F.when(F.col("join_field") == "order_number", F.col("total_fee"))).cast(MONEY).alias("number_fee"),
+        F.max(found).alias("has_fee_data"),
+    )
+    zero = F.lit(0).cast(MONEY)
+    return per.withColumn(
+        "total_fee", (F.coalesce(F.col("name_fee"), zero) + F.coalesce(F.col("number_fee"), zero)).cast(MONEY)
+    )
+
+
 def with_recorded_revenue(orders: DataFrame) -> DataFrame:
     """Fee-backed revenue: the order's revenue when any fee matched, else 0."""
     zero = F.lit(0).cast(MONEY)
@@ -121,17 +153,14 @@ def with_recorded_revenue(orders: DataFrame) -> DataFrame:
 def order_fee_join(shop_orders: DataFrame, expense_rows: DataFrame) -> DataFrame:
     """Fees of each latest order through both branches, and its fee-backed revenue.
 
-    The fee keys and the revenue header come from two narrow latest-copy
-    reductions, both partitioned by id, so joining them adds no shuffle.
+    The fee keys and the revenue come from one latest-copy reduction, whose shuffle both sides use.
     """
-    from marginflow.operators.reports import order_fee_columns
-
     totals, _ = fee_tables(expense_rows)
-    header = latest_orders(shop_orders, REVENUE_INPUTS)
+    header = latest_orders(shop_orders, [*REVENUE_INPUTS, "name", "order_number"])
     rev = revenue_columns()
     orders = header.select("id", rev["item_revenue"].alias("item_revenue"), rev["discount"].alias("discount"),
                            rev["net_revenue"].alias("net_revenue"))
-    fee = order_fee_columns(latest_orders(shop_orders, ["name", "order_number"]), totals)
+    fee = order_fee_columns(header, totals)
     zero = F.lit(0).cast(MONEY)
     joined = orders.join(fee, "id", "left").withColumns(
         {
@@ -247,3 +276,67 @@ def join_key_samples(shop_orders: DataFrame, expense_rows: DataFrame, n: int = 1
         part = _smallest(keys, side, n)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def settlement_gaps(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Orders without any fee, and fee keys without an order.
+
+    ``orders`` holds id, name, order_number and what is reported of an order: status, channel, shop_page,
+    date, amount.  A fee key whose digits only differ from an order number by leading zeros is listed as
+    ``fee_zero_padded`` with that order (the smallest id of several).
+    """
+    fee = order_fee_columns(orders.select("id", "name", "order_number"), totals)
+    about = ["status", "channel", "shop_page", "date", "amount"]
+    unpaid = orders.join(fee.where("has_fee_data"), "id", "left_anti").select(
+        F.lit("order_without_fee").alias("kind"), "id", F.lit(None).cast("string").alias("join_field"),
+        F.lit(None).cast("string").alias("join_key"), *about,
+    )
+    known = order_key_rows(orders).where(F.col("join_key").isNotNull()).distinct()
+    orphans = totals.join(known, ["join_field", "join_key"], "left_anti").withColumn(
+        "order_number", F.when(F.col("join_field") == "order_number", F.col("join_key").try_cast("bigint"))
+    )
+    numbers = orders.where(F.col("order_number").isNotNull()).groupBy("order_number").agg(F.min("id").alias("id"))
+    kind = F.when(F.col("id").isNotNull(), F.lit("fee_zero_padded")).otherwise(F.lit("fee_without_order"))
+    stray = orphans.join(numbers, "order_number", "left").select(
+        kind.alias("kind"), "id", "join_field", "join_key", F.lit(None).cast("string").alias("status"), "channel",
+        F.lit(None).cast("string").alias("shop_page"), F.lit(None).cast("date").alias("date"), F.col("total_fee").alias("amount"),
+    )
+    return unpaid.unionByName(stray)
+
+
+# Days after the sale at which the development of fees is read.
+FEE_AGES = (0, 3, 5, 7, 10, 14, 30, 60)
+
+
+def fee_development(shop_orders: DataFrame, expense_rows: DataFrame, ages: tuple[int, ...] = FEE_AGES) -> DataFrame:
+    """Share of final fees recorded within some days of the sale, per month of sale and channel.
+
+    Fees are summed per key and day before they meet the orders.  ``observed`` tells whether the exports
+    reach far enough for the whole month to be that old.
+    """
+    routed = route_expenses(expense_dedup(expense_rows)).where(F.col("join_key").isNotNull()).select(
+        "join_field", "join_key", day_of_text("recorded_date").alias("day"), "amount"
+    )
+    per_day = routed.groupBy("join_field", "join_key", "day").agg(F.sum("amount").alias("amount"))
+    placed = latest_orders(shop_orders, ["name", "order_number", "created_on", "source_name"]).withColumn("date", local_date("created_on"))
+    keys = order_key_rows(placed.where(F.col("date").isNotNull()), "id", "date", F.col("source_name").alias("channel"))
+    known = [F.sum(F.when(F.col("day") <= F.date_add("date", n), F.col("amount"))).alias(f"known_{n}") for n in ages]
+    per_order = keys.join(per_day, ["join_field", "join_key"]).groupBy("id", F.trunc("date", "month").alias("order_month"), "channel").agg(
+        F.sum("amount").alias("final_fee"), *known
+    )
+    per_month = per_order.groupBy("order_month", "channel").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("final_fee").cast(MONEY).alias("final_fee"),
+        *[F.sum(f"known_{n}").alias(f"known_{n}") for n in ages],
+    )
+    zero = F.lit(0).cast(MONEY)
+    each = F.array(*[
+        F.struct(F.lit(n).alias("age_days"), F.coalesce(F.col(f"known_{n}").cast(MONEY), zero).alias("known_fee")) for n in ages
+    ])
+    rows = per_month.select("order_month", "channel", F.explode(each).alias("a"), "orders", "final_fee")
+    latest = routed.agg(F.max("day")).first()[0]
+    reached = F.date_add(F.last_day("order_month"), F.col("a.age_days")) <= F.lit(latest).cast("date")
+    share = F.lit(100.0) * F.col("a.known_fee").cast("double") / F.col("final_fee").cast("double")
+    return rows.select(
+        "order_month", "channel", "a.age_days", "orders", "a.known_fee", "final_fee",
+        F.when(F.col("final_fee") != 0, share).alias("known_pct"), F.coalesce(reached, F.lit(False)).alias("observed"),
+    )

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginflow.functions import integer_text, money
 from marginflow.functions.parse import MONEY
-from marginflow.sources.ad_exports import DEFAULT_MARKETPLACES, channel_of_path, file_summary, parse_files
+from marginflow.sources.ad_exports import (
+    CAMPAIGN_COLUMN, COST_COLUMN, DEFAULT_MARKETPLACES, channel_of_path, csv_fields, file_cost_total, file_summary, parse_files,
+)
+
+# Report columns that count something, as the marketplace names them.
+COUNT_COLUMNS = {"views": "Số lượt xem", "clicks": "Số lượt click", "conversions": "Lượt chuyển đổi"}
+SALES_COLUMN = "Doanh số"
 
 
 def with_vat(daily: DataFrame) -> DataFrame:
@@ -82,3 +89,41 @@ def marketplace_ad_audit(daily: DataFrame, start, end) -> DataFrame:
         totals["channel"], totals["shop_page"], "days", "spend_before_vat", "spend",
         F.coalesce(F.col("missing_days"), F.lit(0)).cast("bigint").alias("missing_days"),
     )
+
+
+def ratio(numerator, denominator, factor: int = 1):
+    """A rate from exact decimals, half away from zero to 2 places; null when the divisor is 0."""
+    exact = F.col(numerator).cast("decimal(20,2)") * factor / F.col(denominator).cast("decimal(20,2)")
+    return F.when(F.col(denominator) != 0, F.round(exact, 2).cast("double"))
+
+
+def marketplace_campaign_report(ad_export_files: DataFrame, marketplaces: dict = DEFAULT_MARKETPLACES) -> DataFrame:
+    """Lifetime reach, sales, cost and return per marketplace ad campaign.
+
+    Of several downloads for one shop and day the one with the largest total cost counts, whole.  Columns
+    are found by their header, so reports may order them differently; what is missing or unreadable is 0.
+    """
+    parsed = parse_files(ad_export_files).where("status = 'ok'")
+    channel, vat = channel_of_path(F.col("path"), marketplaces)
+    best = parsed.groupBy(channel.alias("channel"), F.col("shop").alias("shop_page"), "date").agg(
+        F.max_by(F.struct("header", "lines_after", vat.alias("vat")), F.struct(file_cost_total(parsed), "modified_at", "path")).alias("file")
+    )
+    lines = best.select("channel", "shop_page", "date", "file.header", "file.vat", F.explode("file.lines_after").alias("line"))
+    fields = lines.select("channel", "shop_page", "date", "vat", "header", csv_fields(F.col("line")).alias("fields"))
+
+    def named(column: str):
+        at = F.array_position("header", column).cast("int")
+        return F.when(at > 0, F.get("fields", at - 1))
+
+    totals = fields.groupBy("channel", "shop_page", named(CAMPAIGN_COLUMN).alias("campaign")).agg(
+        F.count_distinct("date").alias("days"),
+        *[F.sum(integer_text(named(column))).alias(name) for name, column in COUNT_COLUMNS.items()],
+        F.sum(money(named(SALES_COLUMN))).cast(MONEY).alias("sales"),
+        F.sum(money(named(COST_COLUMN))).cast(MONEY).alias("spend_before_vat"),
+        F.max("vat").alias("vat"),
+    )
+    return with_vat(totals).select(
+        "channel", "shop_page", "campaign", "days", *COUNT_COLUMNS, "sales", "spend_before_vat", "spend",
+        F.coalesce(ratio("clicks", "views", 100), F.lit(0.0)).alias("ctr"), ratio("spend", "conversions").alias("cpa"),
+        ratio("sales", "spend_before_vat").alias("roas"),
+    )

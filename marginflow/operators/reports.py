@@ -7,14 +7,14 @@ table to persist and share across report sections.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginflow.functions import local_date, pct_1dp
+from marginflow.functions import blank_to_null, day_of_text, local_date, pct_1dp, trim_ws
 from marginflow.functions.parse import MONEY
 from marginflow.operators import attribution
 from marginflow.operators.costs import order_line_costs
-from marginflow.operators.fees import empty_fee_map, order_keys, with_recorded_revenue
+from marginflow.operators.fees import CASH_BOOK, UNNAMED_FEE, empty_fee_map, order_fee_columns, order_keys, with_recorded_revenue
 from marginflow.operators.latest import latest_orders
 from marginflow.operators.orders import refund_amount, refund_date_of, revenue_columns, shop_page_of
 
@@ -36,36 +36,6 @@ CHANNEL_COLUMNS = [
 ]
 
 
-def order_fee_columns(keys: DataFrame, fee_totals: DataFrame) -> DataFrame:
-    """(id, name_fee, number_fee, total_fee, has_fee_data) from orders' two fee keys.
-
-    Each order emits its two keys; one equi-join against the per-key totals
-    (computed once) and a regrouping by id replace two separate lookups.
-    """
-    exploded = order_keys(keys).select(
-        "id",
-        F.explode(
-            F.array(
-                F.struct(F.lit("name").alias("join_field"), F.col("_name_key").alias("join_key")),
-                F.struct(F.lit("order_number").alias("join_field"), F.col("_number_key").alias("join_key")),
-            )
-        ).alias("k"),
-    ).select("id", "k.join_field", "k.join_key")
-    hits = exploded.join(fee_totals.select("join_field", "join_key", "total_fee"), ["join_field", "join_key"], "left")
-    is_name = F.col("join_field") == "name"
-    is_num = F.col("join_field") == "order_number"
-    found = F.col("total_fee").isNotNull()
-    per = hits.groupBy("id").agg(
-        F.sum(F.when(is_name, F.col("total_fee"))).cast(MONEY).alias("name_fee"),
-        F.sum(F.when(is_num, F.col("total_fee"))).cast(MONEY).alias("number_fee"),
-        F.max(found).alias("has_fee_data"),
-    )
-    zero = F.lit(0).cast(MONEY)
-    return per.withColumn(
-        "total_fee", (F.coalesce(F.col("name_fee"), zero) + F.coalesce(F.col("number_fee"), zero)).cast(MONEY)
-    )
-
-
 def sales_facts(header: DataFrame, offset_hours: int = 7) -> DataFrame:
     """Date, channel, shop, revenue and non-zero refund events of latest orders (``SALES_INPUTS``)."""
     rev = revenue_columns()
@@ -382,3 +352,77 @@ def channel_roas_daily(daily: DataFrame) -> DataFrame:
         F.when(F.col("ads_spend") != 0, round_half_away(F.col("net_revenue").cast("double") / F.col("ads_spend"), 2)).alias("roas"),
         round_half_away(F.col("gross_margin_amount"), 2).alias("margin_after_ads"),
     )
+
+
+TOTALLED = ["orders", "gross_revenue", "total_fee", "revenue_recorded", "net_revenue", "cogs", "ads_spend", "gross_margin_amount"]
+
+
+def rolling_pnl(daily: DataFrame, last_day, windows: tuple[int, ...] = (7, 30, 365)) -> DataFrame:
+    """Totals over the last days per channel and shop, as of every day up to ``last_day``.
+
+    Every shop gets a row for each calendar day since its first, so a window's total is the running total
+    less that of the row a window earlier: one pass for windows of any length.  Sums are decimals, so
+    nothing is left over from subtraction.  Days whose window is empty are left out.
+    """
+    shop = ["channel", "shop_page"]
+    rows = daily.where(F.col("date").isNotNull()).select("date", *shop, *[F.col(c).cast("decimal(38,8)").alias(c) for c in TOTALLED], F.lit(1).alias("rows"))
+    days = rows.groupBy(*shop).agg(F.explode(F.sequence(F.min("date"), F.lit(last_day).cast("date"))).alias("date"))
+    blank = days.select("date", *shop, *[F.lit(0).cast("decimal(38,8)").alias(c) for c in TOTALLED], F.lit(0).alias("rows"))
+    metrics = [*TOTALLED, "rows"]
+    every_day = rows.unionByName(blank).groupBy("date", *shop).agg(*[F.sum(c).alias(c) for c in metrics])
+    in_order = Window.partitionBy(*shop).orderBy("date")
+    running = every_day.select("date", *shop, F.struct(*[F.sum(c).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in metrics]).alias("total"))
+    earlier = running.select("date", *shop, "total", *[F.lag("total", n).over(in_order).alias(f"before_{n}") for n in windows])
+
+    def within(n: int) -> Column:
+        past = F.col(f"before_{n}")
+        return F.struct(F.lit(n).alias("window_days"), *[(F.col("total")[c] - F.coalesce(past[c], F.lit(0))).alias(c) for c in metrics])
+
+    found = earlier.select("date", *shop, F.explode(F.array(*map(within, windows))).alias("w")).where("w.rows > 0")
+    money = ["gross_revenue", "total_fee", "revenue_recorded", "net_revenue"]
+    kinds = {"orders": "bigint", **dict.fromkeys(money, MONEY)}
+    out = found.select("w.window_days", "date", *shop, *[F.col(f"w.{c}").cast(kinds.get(c, "double")).alias(c) for c in TOTALLED])
+    return out.withColumn("gross_margin_pct", pct_1dp(F.col("gross_margin_amount"), F.col("net_revenue")))
+
+
+def operating_profit_monthly(daily: DataFrame, deduped_expenses: DataFrame) -> DataFrame:
+    """Profit per calendar month after overheads: the cash-book rows of the expense exports, which belong to no order."""
+    metrics = [c for c in TOTALLED if c != "revenue_recorded"]
+    zero = F.lit(0).cast(MONEY)
+    sales = daily.groupBy(F.trunc("date", "month").alias("month")).agg(*[F.sum(c).alias(c) for c in metrics])
+    overheads = deduped_expenses.where(F.lower(trim_ws("source")) == CASH_BOOK).groupBy(
+        F.trunc(day_of_text("recorded_date"), "month").alias("month"), F.coalesce(blank_to_null("fee_name"), F.lit(UNNAMED_FEE)).alias("fee_name")
+    ).agg(F.sum("amount").cast(MONEY).alias("amount"))
+    by_type = overheads.groupBy("month").agg(
+        F.sum("amount").cast(MONEY).alias("overhead"), F.map_from_entries(F.sort_array(F.collect_list(F.struct("fee_name", "amount")))).alias("overhead_by_type")
+    )
+    both = sales.unionByName(by_type, allowMissingColumns=True).groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in [*metrics, "overhead"]], F.first("overhead_by_type", ignorenulls=True).alias("overhead_by_type")
+    )
+    kinds = {"orders": "bigint", "cogs": "double", "ads_spend": "double", "gross_margin_amount": "double"}
+    out = both.select(
+        "month", *[F.coalesce(F.col(c), zero).cast(kinds.get(c, MONEY)).alias(c) for c in [*metrics, "overhead"]],
+        F.coalesce("overhead_by_type", empty_fee_map()).alias("overhead_by_type"),
+    )
+    return out.withColumn("operating_profit", F.col("gross_margin_amount") - F.col("overhead").cast("double"))
+
+
+def changed_days(published: DataFrame, refreshed: DataFrame, least: float = 0.005) -> DataFrame:
+    """Rows of a refreshed daily report that are new or whose fees, cost or ad spend moved by more than ``least``.
+
+    Columns named ``old_`` hold the published values, null for a new row.
+    """
+    watched = ["total_fee", "revenue_recorded", "cogs", "ads_spend"]
+    shown = [*watched, "gross_margin_amount"]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*KEYS, F.struct(*shown).alias(name))
+
+    both = side(published, "old").unionByName(side(refreshed, "new"), allowMissingColumns=True)
+    rows = both.groupBy(*KEYS).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    moved = F.col("old").isNull()
+    for c in watched:
+        moved = moved | (F.abs(F.col(f"new.{c}") - F.col(f"old.{c}")) > least)
+    return rows.where(F.col("new").isNotNull() & moved).select(
+        *KEYS, *[F.col(f"{name}.{c}").alias(prefix + c) for c in shown for name, prefix in (("old", "old_"), ("new", ""))]
+    )

@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.functions import local_date
-from marginflow.operators import ads, bundles, costs, discovery, fees, marketplace, orders, profile, reconcile, reports
+from marginflow.functions import local_date, money
+from marginflow.functions.parse import MONEY
+from marginflow.operators import ads, bundles, costs, discovery, fees, marketplace, orders, profile, reconcile, refetch, reports
 from marginflow.operators.attribution import direct_attribution, pinned_allocation, prorata_allocation, spend_inputs
 from marginflow.operators.latest import latest_orders
 from marginflow.session import run_dir
@@ -63,6 +64,13 @@ def daily_table(t: Tables, pins: dict | None = None) -> DataFrame:
     return reports.daily_from_sales(reports.daily_sales(facts), spend_inputs_table(t), pins)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the work folder, for jobs that read an expensive table more than once."""
+    path = f"{run_dir(df.sparkSession, name)}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---- orders -------------------------------------------------------------------
 
 def order_ingest(spark: SparkSession, root: str, since=None) -> DataFrame:
@@ -126,6 +134,19 @@ def order_cogs(spark: SparkSession, root: str) -> DataFrame:
     return costs.order_cogs(t.shop_orders, t.catalog_products, t.cost_sheet_rows, t.combo_sheet_rows, t.cost_overrides)
 
 
+def cost_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return costs.cost_gap_report(latest_orders(t.shop_orders, ["line_items"]), *cost_inputs(t))
+
+
+def order_cogs_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    placed = latest_orders(t.shop_orders, ["line_items", "created_on"])
+    return costs.order_cogs_at_sale(
+        placed, costs.variant_sku_dim(t.catalog_products), t.cost_sheet_rows, t.combo_sheet_rows, t.cost_overrides
+    )
+
+
 # ---- fees ---------------------------------------------------------------------
 
 def expense_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +185,18 @@ def join_key_samples(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     return fees.join_key_samples(t.shop_orders, t.expense_rows, n)
 
 
+def settlement_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    placed = placed_orders(t, "name", "order_number", "status", "total_line_items_price", "total_discounts")
+    amount = (money("total_line_items_price") - money("total_discounts")).cast(MONEY)
+    return fees.settlement_gaps(placed.withColumn("amount", amount), fees.fee_tables(t.expense_rows)[0])
+
+
+def fee_development(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fees.fee_development(t.shop_orders, t.expense_rows)
+
+
 # ---- ads ----------------------------------------------------------------------
 
 def ad_insights_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -224,6 +257,10 @@ def marketplace_ad_totals(spark: SparkSession, root: str) -> DataFrame:
     return marketplace.marketplace_ad_totals(marketplace_daily_table(Tables(spark, root)))
 
 
+def marketplace_campaign_report(spark: SparkSession, root: str) -> DataFrame:
+    return marketplace.marketplace_campaign_report(Tables(spark, root).ad_export_files)
+
+
 def calendar_gaps(spark: SparkSession, root: str, start=MARKETPLACE_START, end=MARKETPLACE_END) -> DataFrame:
     return marketplace.calendar_gaps(marketplace_daily_table(Tables(spark, root)), start, end)
 
@@ -284,6 +321,16 @@ def period_pnl(spark: SparkSession, root: str, start=None, end=None) -> DataFram
     return reports.period_pnl(daily_table(Tables(spark, root)), start, end)
 
 
+def rolling_pnl(spark: SparkSession, root: str, windows: tuple[int, ...] = (7, 30, 365)) -> DataFrame:
+    daily = stored(daily_table(Tables(spark, root)), "daily_pnl")
+    return reports.rolling_pnl(daily, daily.agg(F.max("date")).first()[0], windows)
+
+
+def operating_profit_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.operating_profit_monthly(daily_table(t), fees.expense_dedup(t.expense_rows))
+
+
 def fee_estimate(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     return reports.fee_estimate(daily_table(Tables(spark, root)), days)
 
@@ -328,6 +375,12 @@ def product_pnl_refund_adjusted(spark: SparkSession, root: str) -> DataFrame:
     return bundles.product_pnl_refund_adjusted(order_rows, t.return_lines, variants, costs.bundle_bom(t.combo_sheet_rows), cost)
 
 
+def bundle_candidates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    baskets = bundles.order_baskets(latest_orders(t.shop_orders, ["line_items"]), costs.variant_sku_dim(t.catalog_products))
+    return bundles.bundle_candidates(stored(baskets, "baskets"), costs.bundle_bom(t.combo_sheet_rows))
+
+
 def product_period_pnl(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return bundles.product_period_pnl(product_table(Tables(spark, root), bundles.product_margins), start, end)
 
@@ -371,6 +424,11 @@ def refund_samples(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     return reconcile.refund_samples(t.shop_orders, t.control_totals, n)
 
 
+def refetch_window_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return refetch.refetch_window_audit(t.shop_orders, t.ad_insights)
+
+
 # ---- discovery and load accounting ----------------------------------------
 
 def join_key_discovery(spark: SparkSession, root: str, top: int = 20) -> DataFrame:

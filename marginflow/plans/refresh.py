@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.operators import fees, marketplace
+from marginflow.operators import fees, marketplace, reports
 from marginflow.operators.ads import INSIGHT_COLUMNS
 from marginflow.plans import jobs
 from marginflow.session import run_dir
@@ -25,6 +25,11 @@ from marginflow.streaming.incremental_pnl import DailyPnlRefresher
 # Rows fetched from here on are the fresh batch of the two upserts.
 UPSERT_CUTOFF = dt.datetime(2026, 3, 1)
 REFETCH_DAYS = 60
+# Files that arrive from here on count as late, by the column that tells when they did.
+LATE_INPUTS_CUTOFF = dt.datetime(2026, 5, 20)
+ARRIVES_LATE = {
+    "expense_rows": "file_mtime", "cost_sheet_rows": "file_mtime", "combo_sheet_rows": "file_mtime", "ad_export_files": "modified_at",
+}
 
 
 def _split_at(rows: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -91,11 +96,26 @@ def marketplace_ad_stream_daily(spark: SparkSession, root: str, state_dir: str |
     return marketplace.daily_from_files(files)
 
 
-def daily_pnl_incremental_refresh(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """The daily profit and loss, recomputed only for days that new orders or ad pulls touch."""
-    at = state_dir or run_dir(spark, "daily_refresh")
-    t = Tables(spark, root)
+def _refresh_daily(t: Tables, at: str) -> DataFrame:
     variants, cost = jobs.cost_inputs(t)
     totals, _ = fees.fee_tables(t.expense_rows)
-    refresher = DailyPnlRefresher(spark, f"{at}/state", variants, cost, totals, jobs.marketplace_daily_table(t))
-    return refresher.run(stream_path(root, "shop_orders"), stream_path(root, "ad_insights"), f"{at}/checkpoint")
+    refresher = DailyPnlRefresher(t.spark, f"{at}/state", variants, cost, totals, jobs.marketplace_daily_table(t))
+    return refresher.run(stream_path(t.folder, "shop_orders"), stream_path(t.folder, "ad_insights"), f"{at}/checkpoint")
+
+
+def daily_pnl_incremental_refresh(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """The daily profit and loss, recomputed only for days that new orders, ad pulls, fees, costs or ad reports touch."""
+    return _refresh_daily(Tables(spark, root), state_dir or run_dir(spark, "daily_refresh"))
+
+
+def daily_pnl_late_inputs(spark: SparkSession, root: str, cutoff: dt.datetime = LATE_INPUTS_CUTOFF, state_dir: str | None = None) -> DataFrame:
+    """Days of the published daily report that files arriving from ``cutoff`` on change, with old and new figures.
+
+    The report is published without those expense exports, cost sheets and marketplace reports first, and
+    then refreshed with them.
+    """
+    at = state_dir or run_dir(spark, "late_inputs")
+    t, moment = Tables(spark, root), F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    early = {name: getattr(t, name).where(F.col(arrived) < moment) for name, arrived in ARRIVES_LATE.items()}
+    published = _refresh_daily(t.with_tables(**early), at)
+    return reports.changed_days(published, _refresh_daily(t, at))

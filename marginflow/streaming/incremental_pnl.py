@@ -17,6 +17,12 @@ contributions and ad-days, recomputes those dates whole (spend attribution
 couples the shops of a day, so a date is never patched piecemeal), keeps the
 other dates' rows, and writes a new table version.  The result equals a batch
 run of ``daily_pnl`` over the same state.
+
+Fees, costs, variants and marketplace spend arrive as whole tables.  Each run compares them with those of
+the run before, by key, and follows the keys that changed: a fee to the orders with its document or
+number, a cost or a variant's new SKU to the orders that sold it, spend to its day.  Those orders and
+days are then recomputed like changed orders.  The new tables replace the stored ones last, so a run that
+was cut short finds the same changes again.
 """
 
 from __future__ import annotations
@@ -26,6 +32,7 @@ from pyspark.sql import functions as F
 
 from marginflow.operators import ads, reports
 from marginflow.operators.attribution import spend_inputs
+from marginflow.operators.fees import order_key_rows
 from marginflow.sources.schemas import AD_INSIGHT_DDL, ORDER_DDL, struct_of
 from marginflow.streaming import state
 from marginflow.streaming.feeds import ad_day_state, file_stream, order_state, run_available
@@ -43,12 +50,26 @@ CONTRIB_DDL = (
 )
 
 
+# Tables that arrive whole, with their keys.
+INPUT_KEYS = {
+    "variants": ["variant_id"], "costs": ["sku"], "fee_totals": ["join_field", "join_key"], "marketplace_daily": ["date"],
+}
+# Versions of the contributions that one order batch leaves free for later changes of the other inputs.
+VERSIONS_PER_BATCH = 100_000
+
+
+def changed_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys with rows that only one of two versions of a table has; nulls are equal."""
+    sides = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+    return sides.groupBy(*new.columns).agg(F.sum("_side").alias("_left")).where("_left <> 0").select(*keys).distinct()
+
+
 def _month(c: Column) -> Column:
     return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit("none"))
 
 
 class DailyPnlRefresher:
-    """Static inputs and state locations of one incremental daily report."""
+    """Inputs that arrive whole and state locations of one incremental daily report."""
 
     def __init__(self, spark: SparkSession, root: str, variants: DataFrame, costs: DataFrame,
                  fee_totals: DataFrame, marketplace_daily: DataFrame, pins: dict | None = None):
@@ -58,16 +79,46 @@ class DailyPnlRefresher:
         self.contrib = PartitionedState(spark, f"{root}/contributions", struct_of(CONTRIB_DDL), ["id", "date"],
                                         "id", _month(F.col("date")))
         self.daily_root = f"{root}/daily_pnl"
-        # Static inputs are written once per run, so each micro-batch reads them instead of recomputing them.
-        static = f"{root}/static"
-        self.variants = self._pin(variants, f"{static}/variants")
-        self.costs = self._pin(costs, f"{static}/costs")
-        self.fee_totals = self._pin(fee_totals, f"{static}/fee_totals")
-        self.marketplace_daily = self._pin(marketplace_daily, f"{static}/marketplace_daily")
+        # The inputs are written once per run, so that each micro-batch reads them instead of recomputing them.
+        self.inputs_root = f"{root}/static"
+        applied = state.newest_version(spark, f"{self.inputs_root}/applied")
+        self.run_no = 0 if applied is None else applied + 1
+        self.variants = self._pin(variants, "variants")
+        self.costs = self._pin(costs, "costs")
+        self.fee_totals = self._pin(fee_totals, "fee_totals")
+        self.marketplace_daily = self._pin(marketplace_daily, "marketplace_daily")
         self.pins = pins
 
-    def _pin(self, df: DataFrame, folder: str) -> DataFrame:
-        return self.spark.read.parquet(state.write_version(df, folder, 0))
+    def _pin(self, df: DataFrame, name: str) -> DataFrame:
+        return self.spark.read.parquet(state.write_version(df, f"{self.inputs_root}/{name}", self.run_no))
+
+    def _changed(self, name: str) -> DataFrame:
+        new = getattr(self, name)
+        return changed_keys(state.read_before(self.spark, f"{self.inputs_root}/{name}", self.run_no, new.schema), new, INPUT_KEYS[name])
+
+    def orders_behind_changes(self) -> DataFrame:
+        """Ids of stored orders whose fees, costs or SKUs are not those of the run before."""
+        orders = self.orders.current()
+        by_fee = order_key_rows(orders, "id").join(self._changed("fee_totals"), ["join_field", "join_key"], "left_semi").select("id")
+        recosted = self.variants.join(self._changed("costs"), "sku", "left_semi").select("variant_id")
+        variants = recosted.unionByName(self._changed("variants")).distinct()
+        sold = orders.select("id", F.explode("line_items.variant_id").alias("variant_id"))
+        return by_fee.unionByName(sold.join(variants, "variant_id", "left_semi").select("id")).distinct()
+
+    def follow_inputs(self) -> None:
+        """Bring the days up to date that changed fees, costs, variants or marketplace spend touch."""
+        if self.run_no:
+            orders = self.orders.current()
+            new_rows = reports.daily_contributions(self._facts(orders.join(self.orders_behind_changes(), "id", "left_semi")))
+            version = (state.newest_version(self.spark, self.contrib.manifests) or 0) + 1
+            path = state.write_version(new_rows, f"{self.inputs_root}/recomputed", self.run_no)
+            new_rows = self.spark.read.parquet(path)
+            dates = new_rows.select(F.col("date").alias("d")).unionByName(self._changed("marketplace_daily").select(F.col("date").alias("d"))).distinct()
+            if not new_rows.isEmpty():
+                self.contrib.replace(new_rows, version, ["id"])
+            if not dates.isEmpty():
+                self.publish(dates)
+        state.write_version(self.spark.range(1), f"{self.inputs_root}/applied", self.run_no)
 
     def _facts(self, orders: DataFrame) -> DataFrame:
         return reports.order_facts(orders, self.variants, self.costs, self.fee_totals)
@@ -110,7 +161,7 @@ class DailyPnlRefresher:
         _, after = self.orders.merge(fresh, batch_id)
         ids = fresh.select("id").distinct()
         new_rows = reports.daily_contributions(self._facts(after.join(ids, "id", "left_semi")))
-        before, _ = self.contrib.replace(new_rows, batch_id, ["id"])
+        before, _ = self.contrib.replace(new_rows, (batch_id + 1) * VERSIONS_PER_BATCH, ["id"])
         old_dates = before.join(ids, "id", "left_semi").select(F.col("date").alias("d"))
         dates = old_dates.unionByName(new_rows.select(F.col("date").alias("d"))).distinct()
         self.publish(dates)
@@ -126,6 +177,7 @@ class DailyPnlRefresher:
     def run(self, order_landing: str, ad_landing: str, checkpoint_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
         if state.newest_version(self.spark, self.daily_root) is None:
             self.publish(None)
+        self.follow_inputs()
         run_available(file_stream(self.spark, order_landing, ORDER_DDL, max_files_per_trigger),
                       f"{checkpoint_root}/orders", self.on_orders)
         run_available(file_stream(self.spark, ad_landing, AD_INSIGHT_DDL, max_files_per_trigger),
