@@ -26,6 +26,12 @@ from marginflow.sources.tables import Tables, stream_path
 from marginflow.streaming import feeds
 
 PNL_SECTIONS = ("channel_pnl", "daily_pnl", "product_pnl")
+# Sections made of one ad source alone, and those that take spend from both.
+SECTIONS_OF_SOURCE = {
+    "ad_insights": ("ad_lifetime", "ad_hierarchy_rollup", "ad_spend_daily_by_channel", "ad_rule_violations", "adset_rule_violations"),
+    "ad_export_files": ("marketplace_ad_daily",),
+}
+SPEND_SECTIONS = ("channel_pnl", "daily_pnl")
 MANIFEST_SCHEMA = "section string, rows bigint, status string, error string"
 
 
@@ -43,24 +49,42 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def merged_state(spark: SparkSession, root: str, state_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Merge newly landed files into the state; (latest orders, latest ad-days, summarised report files)."""
-    def paths(name: str) -> list[str]:
-        return [stream_path(root, name), f"{state_dir}/{name}", f"{state_dir}/checkpoints/{name}"]
+def load_inputs(spark: SparkSession, root: str, state_dir: str, out_dir: str, marketplaces: dict,
+                paths: dict[str, str]) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Merge newly landed files into the state; (tables the sections share, ad source that failed -> message).
 
-    return (
-        feeds.order_feed_latest(spark, *paths("shop_orders")),
-        feeds.ad_days_latest(spark, *paths("ad_insights")),
-        feeds.report_files_latest(spark, *paths("ad_export_files")),
-    )
+    The tables are ``orders``, ``ad_days``, ``ad_lifetime`` and ``market``.  Those of a failed ad source are
+    empty, so everything else is published as if the source had no rows.  A failing order feed raises.
+    """
+    def feed(name: str) -> list[str]:
+        return [paths.get(name) or stream_path(root, name), f"{state_dir}/{name}", f"{state_dir}/checkpoints/{name}"]
+
+    def social(days: DataFrame, at: str = "") -> dict[str, DataFrame]:
+        return {"ad_days": days, "ad_lifetime": write_parquet(ads.ad_lifetime(days), f"{out_dir}/shared/ad_lifetime{at}")}
 
+    def market(files: DataFrame, at: str = "") -> dict[str, DataFrame]:
+        return {"market": write_parquet(marketplace.daily_from_files(files, marketplaces), f"{out_dir}/shared/marketplace_ad_daily{at}")}
 
-def report_sections(t: Tables, ad_days: DataFrame, market: DataFrame, rules: ads.AlertRules, pins: dict | None,
+    sources = {
+        "ad_insights": (feeds.ad_days_latest, social, feeds.AD_DAY_DDL),
+        "ad_export_files": (feeds.report_files_latest, market, feeds.REPORT_FILE_DDL),
+    }
+    tables, failed = {"orders": feeds.order_feed_latest(spark, *feed("shop_orders"))}, {}
+    for name, (load, derive, ddl) in sources.items():
+        try:
+            tables.update(derive(load(spark, *feed(name))))
+        except Exception as exc:
+            failed[name] = f"{name} can't be read: {type(exc).__name__}: {exc}"
+            tables.update(derive(spark.createDataFrame([], ddl), "_empty"))
+    return tables, failed
+
+
+def report_sections(t: Tables, tables: dict[str, DataFrame], rules: ads.AlertRules, pins: dict | None,
                     out_dir: str) -> dict[str, Callable[[], DataFrame]]:
-    """Section name -> builder of its DataFrame; enriched orders and ad lifetimes are written once and shared."""
+    """Section name -> builder of its DataFrame; enriched orders are written once and shared."""
+    ad_days, lifetime, market = tables["ad_days"], tables["ad_lifetime"], tables["market"]
     facts, by_type = jobs.facts_and_fee_types(t)
     facts = write_parquet(facts, f"{out_dir}/shared/enriched_orders")
-    lifetime = write_parquet(ads.ad_lifetime(ad_days), f"{out_dir}/shared/ad_lifetime")
     rollup = ads.ad_hierarchy_rollup(lifetime)
 
     def daily():
@@ -94,25 +118,33 @@ def scheduled_report_export(
     rules: ads.AlertRules = ads.AlertRules(),
     pins: dict | None = None,
     marketplaces: dict = ad_exports.DEFAULT_MARKETPLACES,
+    paths: dict[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild and publish every report section with a manifest written last.
 
     With the ``state_dir`` of an earlier run, only orders, ad pulls and report
     files that landed since are merged; without one the state is built anew.
+    ``paths`` names the landing folders of feeds that lie outside ``root``.
+
     A failing optional section is recorded (status 'failed', its message in
     ``error``) and the others are still written; a failing P&L report fails
-    the run.
+    the run.  An ad source that can't be read takes only its own sections with
+    it: the reports that use its spend are published without it, as 'partial'.
     """
     run_time = run_time or dt.datetime(2026, 6, 30)
     out_dir = out_dir or run_dir(spark, "report_export")
-    order_state, ad_days, files = merged_state(spark, root, state_dir or f"{out_dir}/state")
-    t = Tables(spark, root).with_tables(shop_orders=order_state)
-    market = write_parquet(marketplace.daily_from_files(files, marketplaces), f"{out_dir}/shared/marketplace_ad_daily")
+    tables, unread = load_inputs(spark, root, state_dir or f"{out_dir}/state", out_dir, marketplaces, paths or {})
+    t = Tables(spark, root).with_tables(shop_orders=tables["orders"])
+    missing = {name: message for source, message in unread.items() for name in SECTIONS_OF_SOURCE[source]}
     entries = []
-    for name, build in report_sections(t, ad_days, market, rules, pins, out_dir).items():
+    for name, build in report_sections(t, tables, rules, pins, out_dir).items():
+        if name in missing:
+            entries.append((name, 0, "failed", missing[name]))
+            continue
         try:
             rows = write_json(build(), f"{out_dir}/sections/{name}", run_time)
-            entries.append((name, rows, "ok", None))
+            partial = "; ".join(unread.values()) if name in SPEND_SECTIONS else ""
+            entries.append((name, rows, "partial" if partial else "ok", partial or None))
         except Exception as exc:
             if name in PNL_SECTIONS:
                 raise
