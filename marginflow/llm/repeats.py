@@ -54,17 +54,58 @@ def least_grams(data: np.ndarray, least: int) -> np.ndarray:
     return np.minimum(grams[: len(grams) - (count - width)], grams[count - width :])
 
 
-def segments(text: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of string starts with the same smallest gram: (first start, number of starts, gram hash)."""
-    for at in range(0, len(text) - least + 1, CHUNK):
-        values = least_grams(text[at : at + CHUNK + least - 1], least)
-        first = np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1])
-        count = np.diff(np.append(first, len(values)))
-        pieces = -(-count // LONGEST_RUN)
-        if (pieces > 1).any():  # of periodic text
-            nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            first, count = np.repeat(first, pieces) + nth * LONGEST_RUN, np.minimum(np.repeat(count, pieces) - nth * LONGEST_RUN, LONGEST_RUN)
-        yield first + at, count, values[first]
+def segments(texts: list[bytes], least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of string starts with the same smallest gram: (text, first start, number of starts, gram hash).
+
+    Short texts are hashed together, since calls for each would take longer than the work in them.
+    """
+    pieces, held = [], 0
+    for which, text in enumerate(texts):
+        for at in range(0, len(text) - least + 1, CHUNK):
+            pieces.append((which, at, text[at : at + CHUNK + least - 1]))
+            held += len(pieces[-1][2])
+            if held >= CHUNK:
+                yield _runs(pieces, least)
+                pieces, held = [], 0
+    if pieces:
+        yield _runs(pieces, least)
+
+
+def _runs(pieces: list[tuple[int, int, bytes]], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Segments of pieces of texts: (text, place in it, bytes)."""
+    which, at = np.array([piece[:2] for piece in pieces], np.int64).T
+    ends = np.cumsum([len(piece[2]) for piece in pieces])
+    begins = np.append(0, ends[:-1])
+    values = least_grams(np.frombuffer(b"".join(piece[2] for piece in pieces), np.uint8), least)
+    new = np.append(True, values[1:] != values[:-1])
+    new[begins] = True
+    new[ends[:-1] - least + 1] = True  # strings from here on would reach into the next piece
+    first = np.flatnonzero(new)
+    count = np.diff(np.append(first, len(values)))
+    piece = np.searchsorted(ends, first, side="right")
+    whole = first + least <= ends[piece]
+    first, count, piece = first[whole], count[whole], piece[whole]
+    value = values[first]
+    first = first - begins[piece] + at[piece]
+    times = -(-count // LONGEST_RUN)
+    if (times > 1).any():  # of periodic text
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        first, count = np.repeat(first, times) + nth * LONGEST_RUN, np.minimum(np.repeat(count, times) - nth * LONGEST_RUN, LONGEST_RUN)
+        piece, value = np.repeat(piece, times), np.repeat(value, times)
+    return which[piece], first, count, value
+
+
+def among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which of the values are in ``chosen``, a sorted array."""
+    if not len(chosen):
+        return np.zeros(len(values), bool)
+    return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
+
+
+def different(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
 
 
 def suffix_array(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,30 +131,27 @@ def suffix_array(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return order, common
 
 
-def maximal_repeats(common: np.ndarray, left: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+def maximal_repeats(common: np.ndarray, left: np.ndarray, least: int) -> np.ndarray:
     """Intervals of the suffix array that share at least ``least`` bytes and differ on their left.
 
     ``common`` has the prefix shared with the suffix before, ``left`` the byte before each suffix (-1: none
-    is known, which differs from all).  Yields (shared length, first place, last place); inner intervals
-    come before those around them.  ``changes`` counts the places up to which the left byte has changed.
+    is known, which differs from all).  Returns rows of (shared length, first place, last place).
     """
-    changes = np.concatenate([[0], np.cumsum((left[1:] != left[:-1]) | (left[1:] < 0))])
-    high = np.flatnonzero(common >= least)
+    depths = np.append(np.where(common >= least, common, 0), 0)
+    places = np.flatnonzero(depths[1:] != depths[:-1]) + 1  # intervals begin and end only there
     stack: list[tuple[int, int]] = []  # (shared length, first place) of the open intervals
-    before = -1
-    for place in [*high.tolist(), len(common) + 1]:
-        depths = [(place, int(common[place]))] if place < len(common) else []
-        if place != before + 1:
-            depths.insert(0, (before + 1, 0))
-        for now, depth in depths:
-            first = now - 1
-            while stack and stack[-1][0] > depth:
-                length, first = stack.pop()
-                if changes[now - 1] != changes[first] or left[first] < 0:
-                    yield length, first, now - 1
-            if depth >= least and (not stack or stack[-1][0] < depth):
-                stack.append((depth, first))
-        before = place
+    found = []
+    for place, depth in zip(places.tolist(), depths[places].tolist()):
+        first = place - 1
+        while stack and stack[-1][0] > depth:
+            length, first = stack.pop()
+            found.append((length, first, place - 1))
+        if depth and (not stack or stack[-1][0] < depth):
+            stack.append((depth, first))
+    groups = np.array(found, np.int64).reshape(-1, 3)
+    _, first, last = groups.T
+    changes = np.cumsum(np.append(False, (left[1:] != left[:-1]) | (left[1:] < 0)))  # of the left byte, up to each place
+    return groups[(changes[last] != changes[first]) | (left[first] < 0)]
 
 
 def repeated_parts(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, docs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,7 +163,7 @@ def repeated_parts(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, docs
     starts = begins[owner] + offset
     order, common = suffix_array(text, starts, (begins + sizes)[owner])
     left = np.where(offset > 0, text[starts - 1].astype(np.int64), -1)[order]
-    groups = np.array(list(maximal_repeats(common, left, least)), np.int64).reshape(-1, 3)
+    groups = maximal_repeats(common, left, least)
     if not len(groups):
         return owner[:0], offset[:0], offset[:0]
     length, first, last = groups.T
@@ -181,26 +219,27 @@ def _joined(covered: np.ndarray) -> np.ndarray:
 def _cut(batch: list[tuple[int, int, bytes]], least: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Segments of some documents, sorted by document, as records and full gram hashes."""
     tables, values = [np.empty(0, RECORD)], [np.empty(0, np.uint64)]
-    for doc, mark, text in batch:
-        for first, count, value in segments(np.frombuffer(text, np.uint8), least):
-            common = np.isin(value, frequent)
-            if common.any():  # strings around a very common gram travel alone, each by its own hash
-                times = np.where(common, count, 1)
-                nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                alone = np.repeat(common, times)
-                first, value = np.repeat(first, times) + nth, np.repeat(value, times)
-                count = np.where(alone, 1, np.repeat(count, times))
-                value[alone] = [zlib.crc32(text[s : s + least]) * 0x1_0000_0001 for s in first[alone].tolist()]
-            table = np.zeros(len(first), RECORD)
-            table["doc"], table["mark"], table["start"], table["size"], table["value"] = doc, mark, first, count + least - 1, value >> np.uint64(32)
-            tables.append(table)
-            values.append(value)
+    docs, marks = np.array([row[:2] for row in batch], np.int64).reshape(-1, 2).T
+    texts = [row[2] for row in batch]
+    for which, first, count, value in segments(texts, least):
+        common = among(value, frequent)
+        if common.any():  # strings around a very common gram travel alone, each by its own hash
+            times = np.where(common, count, 1)
+            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            alone = np.repeat(common, times)
+            which, first, value = np.repeat(which, times), np.repeat(first, times) + nth, np.repeat(value, times)
+            count = np.where(alone, 1, np.repeat(count, times))
+            value[alone] = [zlib.crc32(texts[i][s : s + least]) * 0x1_0000_0001 for i, s in zip(which[alone].tolist(), first[alone].tolist())]
+        table = np.zeros(len(first), RECORD)
+        table["doc"], table["mark"], table["start"], table["size"], table["value"] = docs[which], marks[which], first, count + least - 1, value >> np.uint64(32)
+        tables.append(table)
+        values.append(value)
     return np.concatenate(tables), np.concatenate(values)
 
 
 def _grams_by_task(values: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     """Sorted different gram hashes of each task."""
-    found = np.unique(values)
+    found = different(values)
     task = found % np.uint64(parts)
     order = np.argsort(task, kind="stable")
     bounds = np.searchsorted(task[order], np.arange(parts + 1, dtype=np.uint64))
@@ -211,9 +250,9 @@ def _grams_by_task(values: np.ndarray, parts: int) -> Iterator[tuple[int, np.nda
 
 def _several_docs(records: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Gram hashes that more than one of these documents has."""
-    order = np.lexsort([records["doc"], values])
+    order = np.argsort(values, kind="stable")  # records are sorted by document
     value, doc = values[order], records["doc"][order]
-    return np.unique(value[1:][(value[1:] == value[:-1]) & (doc[1:] != doc[:-1])])
+    return different(value[1:][(value[1:] == value[:-1]) & (doc[1:] != doc[:-1])])
 
 
 def _shared_grams(group: pa.Table) -> pa.Table:
@@ -221,9 +260,9 @@ def _shared_grams(group: pa.Table) -> pa.Table:
     packs = group["pack"].to_pylist()
     grams = [np.frombuffer(data, "<u4") for data in group["grams"].to_pylist()]
     several = [np.unpackbits(np.frombuffer(data, np.uint8), count=len(own)).astype(bool) for data, own in zip(group["several"].to_pylist(), grams)]
-    found, times = np.unique(np.concatenate([*(np.unique(own) for own in grams), *(np.repeat(own[many], 2) for own, many in zip(grams, several))]), return_counts=True)
-    shared = found[times > 1]
-    bits = [np.packbits(np.isin(own, shared)).tobytes() for own in grams]
+    found = np.sort(np.concatenate([*map(different, grams), *(np.repeat(own[many], 2) for own, many in zip(grams, several))]))
+    shared = different(found[1:][found[1:] == found[:-1]])
+    bits = [np.packbits(among(own, shared)).tobytes() for own in grams]
     return pa.table([pa.array(packs, pa.string()), group["part"].combine_chunks(), pa.array(bits, pa.binary())], ["pack", "part", "shared"])
 
 
@@ -263,8 +302,8 @@ def _compare(group: pa.Table, least: int) -> np.ndarray:
     if tables:
         records, text = np.concatenate(tables), b"".join(texts)
         begins = np.cumsum(records["size"], dtype=np.int64) - records["size"]
-        _, which, times = np.unique(records["value"], return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(times[which] > 1)
+        ordered = np.sort(records["value"])
+        shared = np.flatnonzero(among(records["value"], different(ordered[1:][ordered[1:] == ordered[:-1]])))
         shared = shared[np.lexsort([records["start"][shared], records["doc"][shared]])]
         records, begins = records[shared], begins[shared]
         contents = [text[b : b + n] for b, n in zip(begins.tolist(), records["size"].tolist())]
@@ -310,13 +349,13 @@ def _frequent_grams(docs: DataFrame, total: int, least: int) -> np.ndarray:
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text in batch["text"]:
-                found = [value for _, _, value in segments(np.frombuffer(text, np.uint8), least)]
-                yield pd.DataFrame({"value": np.unique(np.concatenate(found)).view(np.int64) if found else []}, dtype="int64")
+                found = [value for *_, value in segments([text], least)]
+                yield pd.DataFrame({"value": different(np.concatenate(found)).view(np.int64) if found else []}, dtype="int64")
 
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1.0, SAMPLE_DOCS / total) * (1 << 30))
     sample = docs.where(drawn).dropDuplicates(["text"]).select("text").mapInPandas(grams, "value long")
     rows = sample.groupBy("value").count().where(F.col("count") >= FREQUENT_DOCS).select("value").toPandas()
-    return rows["value"].to_numpy(np.int64).view(np.uint64)
+    return np.sort(rows["value"].to_numpy(np.int64).view(np.uint64))
 
 
 def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -354,7 +393,7 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
             for name, data in zip(batch["pack"].to_pylist(), batch["data"].to_pylist()):
                 records, values = _cut(unpacked(data), least, frequent)
                 several = _several_docs(records, values)
-                rows = [(name, part, (own >> np.uint64(32)).astype("<u4").tobytes(), np.packbits(np.isin(own, several)).tobytes()) for part, own in _grams_by_task(values, parts)]
+                rows = [(name, part, (own >> np.uint64(32)).astype("<u4").tobytes(), np.packbits(among(own, several)).tobytes()) for part, own in _grams_by_task(values, parts)]
                 yield pa.RecordBatch.from_pydict(dict(zip(("pack", "part", "grams", "several"), zip(*rows))), schema=gram_schema)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -364,7 +403,7 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
                 records, values = _cut(rows, least, frequent)
                 bits = {answer["part"]: np.frombuffer(answer["shared"], np.uint8) for answer in answers}
                 shared = [own[np.unpackbits(bits[part], count=len(own)).astype(bool)] for part, own in _grams_by_task(values, parts)]
-                live = np.isin(values, np.concatenate(shared))
+                live = among(values, np.sort(np.concatenate(shared)))
                 for part, told, contents in _send(rows, records[live], values[live], parts):
                     yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([told], pa.binary()), pa.array([contents], pa.binary())], ["part", "records", "contents"])
 
