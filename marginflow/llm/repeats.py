@@ -33,6 +33,8 @@ CHUNK = 1 << 20
 SAMPLE_DOCS = 4_000
 FREQUENT_DOCS = 8
 SUFFIXES_AT_ONCE = 300_000
+#: Of compression.  Shuffled texts take most of the disk, and time is less scarce.
+LEVEL = 7
 BYTE_HASHES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 RECORD = np.dtype([("doc", "<i8"), ("mark", "<i4"), ("start", "<i4"), ("size", "<i4"), ("value", "<u4")])
@@ -178,7 +180,7 @@ def repeated_parts(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, docs
 
 def pack_records(records: np.ndarray) -> bytes:
     """Records column by column as differences, which compress well."""
-    return zstandard.ZstdCompressor(level=3).compress(b"".join(np.diff(records[name], prepend=records[name].dtype.type(0)).tobytes() for name in RECORD.names))
+    return zstandard.ZstdCompressor(level=LEVEL).compress(b"".join(np.diff(records[name], prepend=records[name].dtype.type(0)).tobytes() for name in RECORD.names))
 
 
 def unpack_records(data: bytes) -> np.ndarray:
@@ -273,7 +275,7 @@ def _send(batch: list[tuple[int, int, bytes]], records: np.ndarray, values: np.n
     places = zip(records["doc"].tolist(), records["mark"].tolist(), records["start"].tolist(), records["size"].tolist())
     contents = [texts[doc, mark][start : start + size] for doc, mark, start, size in places]
     kept, covered = _first_holders(records, contents)
-    squeeze = zstandard.ZstdCompressor(level=3).compress
+    squeeze = zstandard.ZstdCompressor(level=LEVEL).compress
     task = values[kept] % np.uint64(parts)
     order = np.argsort(task, kind="stable")
     bounds = np.searchsorted(task[order], np.arange(parts + 1, dtype=np.uint64))
@@ -382,7 +384,7 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
             yield packed(waiting)
 
     def packed(rows: list) -> pa.RecordBatch:
-        data = zstandard.ZstdCompressor(level=3).compress(pickle.dumps(sorted(rows)))
+        data = zstandard.ZstdCompressor(level=LEVEL).compress(pickle.dumps(sorted(rows)))
         return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([data], pa.binary())], ["pack", "data"])
 
     def unpacked(data: bytes) -> list[tuple[int, int, bytes]]:
@@ -436,7 +438,7 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     own = spans.groupBy("doc_id", "mark").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("found"))
 
     def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small = zstandard.ZstdCompressor(level=3).compress
+        small = zstandard.ZstdCompressor(level=LEVEL).compress
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([small(text.as_py()) for text in batch.column(2)], pa.binary())], ["doc_id", "mark", "text"])
 
