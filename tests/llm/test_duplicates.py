@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -32,6 +33,17 @@ def removed_by_hand(docs, least):
     return sorted(out)
 
 
+def test_segments_hold_every_string_once(monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK", 100)  # long texts are cut, short ones hashed together
+    texts = [b"", b"short", bytes(range(50)), bytes(range(256)) * 3, b"a" * 333, bytes(range(49)), bytes(range(80))]
+    found = []
+    for segment in repeats.segments(texts, 50):
+        for which, first, count, value in zip(*(column.tolist() for column in segment)):
+            found += [(which, start, value) for start in range(first, first + count)]
+    alone = [repeats.least_grams(np.frombuffer(text, np.uint8), 50).tolist() if len(text) >= 50 else [] for text in texts]
+    assert sorted(found) == [(which, start, value) for which, values in enumerate(alone) for start, value in enumerate(values)]
+
+
 @pytest.mark.parametrize("common", [10**9, 2])
 def test_repeats_match_a_table_of_all_strings(spark, monkeypatch, common):
     monkeypatch.setattr(repeats, "FREQUENT_DOCS", common)  # both ways to share out the work
