@@ -372,7 +372,20 @@ def product_pnl_refund_adjusted(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     variants, cost = cost_inputs(t)
     order_rows = placed_orders(t, "line_items", "refunds")
-    return bundles.product_pnl_refund_adjusted(order_rows, t.return_lines, variants, costs.bundle_bom(t.combo_sheet_rows), cost)
+    return bundles.product_pnl_refund_adjusted(
+        order_rows, t.return_lines, variants, costs.bundle_bom(t.combo_sheet_rows), cost, keep=stored
+    )
+
+
+def product_full_pnl(spark: SparkSession, root: str, pins: dict | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    variants, cost = cost_inputs(t)
+    facts = stored(facts_and_fee_types(t)[0], "order_facts")
+    daily = reports.daily_from_sales(reports.daily_sales(facts), spend_inputs_table(t), pins)
+    return bundles.product_full_pnl(
+        placed_orders(t, "line_items", "refunds"), t.return_lines, variants, costs.bundle_bom(t.combo_sheet_rows), cost,
+        facts, daily, keep=stored,
+    )
 
 
 def bundle_candidates(spark: SparkSession, root: str) -> DataFrame:

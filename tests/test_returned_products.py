@@ -9,17 +9,22 @@ from marginflow.plans import jobs
 from tests.test_small_rows import order_rows, refund
 
 
-def test_a_returned_component_is_charged_to_what_it_became(spark):
+def tea_shop(spark, *more):
+    """One order of four cups and a pot, three cups and the pot being a set, with two refunds: all inputs of the product reports."""
     lines = [{"product_id": 1, "variant_id": 11, "quantity": 4, "price": "10", "title": "Cup"}, {"product_id": 2, "variant_id": 12, "quantity": 1, "price": "30", "title": "Pot"}]
     refunds = [refund(5, "20"), refund(6, "7")]
-    orders = order_rows(spark, {"id": 1, "line_items": lines, "refunds": refunds}).select("id", "line_items", "refunds")
+    orders = order_rows(spark, {"id": 1, "line_items": lines, "refunds": refunds}, *more).select("id", "line_items", "refunds")
     orders = orders.withColumns({"date": F.lit(dt.date(2026, 5, 1)), "channel": F.lit("web"), "shop_page": F.lit(None).cast("string")})
     slips = spark.createDataFrame([(5, 1, 11)], "refund_id long, line_no int, variant_id long")
     variants = spark.createDataFrame([(11, "CUP"), (12, "POT")], "variant_id long, sku string")
     bom = spark.createDataFrame([("CB1", "Tea set", "CUP", 3), ("CB1", "Tea set", "POT", 1)], "bundle_sku string, bundle_name string, component_sku string, qty int")
     bom = bom.withColumn("qty", F.col("qty").cast("decimal(18,4)"))
     costs = spark.createDataFrame([("CUP", 4), ("CB1", 20)], "sku string, unit_cost int")
-    found = {(r.date.day, r["product"]): (r.revenue, r.refund_value, r.cogs, r.gross_margin_pct) for r in bundles.product_pnl_refund_adjusted(orders, slips, variants, bom, costs).collect()}
+    return orders, slips, variants, bom, costs
+
+
+def test_a_returned_component_is_charged_to_what_it_became(spark):
+    found = {(r.date.day, r["product"]): (r.revenue, r.refund_value, r.cogs, r.gross_margin_pct) for r in bundles.product_pnl_refund_adjusted(*tea_shop(spark)).collect()}
     assert found == {
         (1, "Tea set"): (60.0, 0.0, 20.0, 66.7),
         (1, "Cup"): (10.0, 0.0, 4.0, 60.0),
@@ -29,6 +34,32 @@ def test_a_returned_component_is_charged_to_what_it_became(spark):
     }
 
 
+def test_products_bear_their_share_of_discounts_fees_and_ads(spark):
+    inputs = tea_shop(spark, {"id": 2, "line_items": [], "refunds": []})
+    day = dt.date(2026, 5, 1)
+    facts = spark.createDataFrame(
+        [(1, day, "web", None, 70.0, 7.0, 14.0), (2, day, "web", None, 5.0, 0.0, 1.0)],
+        "id long, date date, channel string, shop_page string, item_revenue double, discount double, total_fee double",
+    )
+    daily = spark.createDataFrame(
+        [(day, "web", None, 35.0), (dt.date(2026, 5, 20), "web", None, 9.0), (dt.date(2026, 5, 21), "web", None, 4.0), (dt.date(2026, 5, 22), "web", None, 0.0)],
+        "date date, channel string, shop_page string, ads_spend double",
+    )
+    found = {
+        (r.date.day, r["product"]): tuple(round(r[c], 6) for c in ("sales", "refund_value", "total_fee", "cogs", "ads_spend", "contribution"))
+        for r in bundles.product_full_pnl(*inputs, facts, daily).collect()
+    }
+    assert found == {
+        (1, "Tea set"): (54.0, 0.0, 12.0, 20.0, 30.0, -8.0),
+        (1, "Cup"): (9.0, 0.0, 2.0, 4.0, 5.0, -2.0),
+        (1, bundles.UNNAMED_PRODUCT): (5.0, 0.0, 1.0, 0.0, 0.0, 4.0),
+        (20, "Tea set"): (0.0, 15.0, 0.0, 0.0, 3.0, -18.0),
+        (20, "Cup"): (0.0, 5.0, 0.0, 0.0, 3.0, -8.0),
+        (20, bundles.UNNAMED_PRODUCT): (0.0, 7.0, 0.0, 0.0, 3.0, -10.0),
+        (21, bundles.UNNAMED_PRODUCT): (0.0, 0.0, 0.0, 0.0, 4.0, -4.0),
+    }
+
+
 def test_sales_and_refunds_add_up_to_their_reports(spark, data_root):
     for folder in ("sf0.01", "odd"):
         root = f"{data_root}/{folder}"
@@ -36,3 +67,28 @@ def test_sales_and_refunds_add_up_to_their_reports(spark, data_root):
         sales = jobs.product_pnl(spark, root).agg(F.sum("revenue"), F.sum("cogs")).first()
         refunds = jobs.refund_events(spark, root).agg(F.sum("amount").cast("double")).first()
         assert all(abs(a - b) < 0.01 for a, b in zip(total, [*refunds, *sales]))
+
+
+def test_full_product_profit_adds_up_to_its_reports(spark, data_root):
+    keys = ["date", "channel", "shop_page"]
+    for folder in ("sf0.01", "odd"):
+        root = f"{data_root}/{folder}"
+        rows = jobs.product_full_pnl(spark, root).cache()
+        assert rows.count() == rows.select(*bundles.PRODUCT_KEYS).distinct().count()
+
+        found = {tuple(r[k] for k in keys): (r.sales, r.fee, r.ads) for r in rows.groupBy(*keys).agg(
+            F.sum(F.col("sales") - F.col("refund_value")).alias("sales"), F.sum("total_fee").alias("fee"), F.sum("ads_spend").alias("ads")
+        ).collect()}
+        for r in jobs.daily_pnl(spark, root).collect():
+            parts = found.pop(tuple(r[k] for k in keys), (0, 0, 0))
+            assert all(abs(float(a) - b) < 0.01 for a, b in zip((r.gross_revenue, r.total_fee, r.ads_spend), parts)), r
+        assert not found
+
+        # Product figures are those of the narrower report, whose keys all appear here.
+        narrow = jobs.product_pnl_refund_adjusted(spark, root).collect()
+        wide = {tuple(r[k] for k in bundles.PRODUCT_KEYS): r for r in rows.collect()}
+        for r in narrow:
+            other = wide.pop(tuple(r[k] for k in bundles.PRODUCT_KEYS))
+            assert all(abs(float(r[c]) - float(other[c])) < 0.001 for c in ("quantity", "revenue", "refund_value", "cogs")), r
+        assert {r["product"] for r in wide.values()} <= {bundles.UNNAMED_PRODUCT}
+        rows.unpersist()
