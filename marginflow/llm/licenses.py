@@ -24,17 +24,28 @@ NOTICES = (
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related or neighboring rights to this work."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 MARKS = ".,;:!?\"'()[]*"
 #: What is left of comment marks at the start of a line once ``MARKS`` are gone.
 COMMENT = r"(?m)^[^\S\n]*(?://+|#+|%+|--+|<--+|[/|>-](?=\s))"
 SHINGLE_WORDS = 5
-#: Shingles to a window, and how far windows are apart: half of each overlaps the next.
-WINDOW, STEP = 8, 4
-#: Bands of one MinHash value.  Windows with a similarity of 0.8 share one of four with probability 0.998.
-BAND_SEEDS = (0, 0x5BD1E995_9E3779B9, 0x1B873593_CC9E2D51, 0x2545F491_4F6CDD1D)
-#: Templates with fewer shingles have no window to themselves: each of their shingles is a window.
-SHORT = 15
+#: How windows are laid over texts, by the least number of shingles of the templates they serve: shingles to
+#: a window, how far windows are apart, and one seed for each band of one MinHash value.  A text with 0.8 of a
+#: template of under 25 shingles has them in one run, which holds a whole window, so both share every band.
+#: In longer ones, windows with a similarity of 0.8 share one of four bands with probability 0.998.
+LAYOUTS = (
+    (15, 8, 4, (0x2B992DDF_A23249D6, 0x5BD1E995_9E3779B9, 0x1B873593_CC9E2D51, 0x2545F491_4F6CDD1D)),
+    (6, 4, 2, (0x3C6EF372_FE94F82B,)),
+    (1, 1, 1, (0x510E527F_ADE682D1,)),
+)
 
 
 def _run(values: Column, start: Column, count: int) -> list[Column]:
@@ -53,16 +64,15 @@ def shingles(text: Column) -> Column:
     return let(F.split(F.trim(F.regexp_replace(plain, r"\s+", " ")), " "), runs)
 
 
-def _windows(hashes: Column, step: int) -> Column:
-    """Band keys of every window: the least hash in each band's own order."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - WINDOW, F.lit(0)) + (step - 1), F.lit(step))
-    bands = [_least(hashes, starts, seed) for seed in BAND_SEEDS]
-    return F.concat(*bands)
+def _windows(hashes: Column, width: int, step: int, seeds: tuple[int, ...]) -> Column:
+    """Band keys of windows ``step`` apart: the least hash in each band's own order."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - width, F.lit(0)) + (step - 1), F.lit(step))
 
+    def least(seed: int) -> Column:
+        mixed = F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(seed)))
+        return let(mixed, lambda m: F.transform(starts, lambda i: F.least(*_run(m, i, width)) if width > 1 else F.get(m, i)))
 
-def _least(hashes: Column, starts: Column, seed: int) -> Column:
-    mixed = F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(seed)))
-    return let(mixed, lambda m: F.transform(starts, lambda i: F.least(*_run(m, i, WINDOW))))
+    return F.concat(*(least(seed) for seed in seeds))
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
@@ -78,11 +88,11 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) ->
     versions = known.groupBy("family").agg(F.collect_list(F.struct("license", "parts")).alias("versions"))
     others = F.flatten(F.transform(F.filter("versions", lambda v: v["license"] != F.col("license")), lambda v: v["parts"]))
     known = materialize(known.join(versions, "family").withColumn("own", F.array_except("parts", others)).drop("versions"))
-    keys = F.when(F.size("parts") < SHORT, F.col("parts")).otherwise(_windows(F.col("parts"), 1))
+    keys = F.coalesce(*(F.when(F.size("parts") >= size, _windows(F.col("parts"), width, 1, seeds)) for size, width, _, seeds in LAYOUTS))
     wanted = known.select("template", F.explode(keys).alias("key")).distinct()
     texts = docs.select("doc_id", whole_text().alias("text")).where("trim(text) <> ''")
     hashed = texts.select("doc_id", shingles(F.col("text")).alias("parts"))
-    asked = hashed.select("doc_id", F.explode(let(F.col("parts"), lambda p: F.concat(p, _windows(p, STEP)))).alias("key"))
+    asked = hashed.select("doc_id", F.explode(let(F.col("parts"), lambda p: F.concat(*(_windows(p, *layout) for _, *layout in LAYOUTS)))).alias("key"))
     pairs = materialize(asked.join(wanted, "key").select("doc_id", "template").distinct())
     checked = texts.join(pairs, "doc_id").join(known, "template")
     held = checked.select("doc_id", "family", "license", "notice", "own", F.size("parts").alias("size"), F.array_intersect("parts", shingles(F.col("text"))).alias("held"))

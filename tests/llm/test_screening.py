@@ -1,6 +1,7 @@
 """Secrets, benchmark questions, licenses, languages and web lists on rows made up for the tests."""
 
 import datetime as dt
+import random
 import re
 import textwrap
 
@@ -98,6 +99,33 @@ def test_licenses_are_found_inside_long_texts_and_with_small_changes(spark):
     assert all(r.containment >= 0.8 for r in found)
 
 
+def test_every_text_with_enough_of_a_notice_is_found(spark):
+    # Notices of every length inside other words, with words cut off or replaced, against a search without an index.
+    draw = random.Random(5)
+    docs = []
+    for name, notice in licenses.NOTICES:
+        for cut in (0, 1, 2, 5):
+            words = notice.split()
+            kept = words[cut // 2 : len(words) - (cut - cut // 2)]
+            if cut == 5:
+                kept = words[:]
+                kept[draw.randrange(len(kept))] = "changed"
+            before = [f"w{draw.randrange(1000)}" for _ in range(draw.randrange(40))]
+            docs.append((len(docs), " ".join([*before, *kept, "and", "more"])))
+
+    def parts(text):
+        words = re.sub(r"[.,;:!?\"'()\[\]*]", "", text.lower()).split()
+        return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
+
+    want = {(i, name, notice) for i, text in docs for name, notice in licenses.NOTICES if len(parts(notice) & parts(text)) >= 0.8 * len(parts(notice))}
+    templates = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
+    found = {(r.doc_id, r.license, r.notice) for r in licenses.find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), templates).collect()}
+    # Other versions of a license that the text has for certain are left out on purpose.
+    told = {(i, re.sub(r"-[0-9.]+$", "", name)) for i, name, _ in found}
+    assert found <= want and all((i, re.sub(r"-[0-9.]+$", "", name)) in told for i, name, _ in want)
+    assert len(found) > 2 * len(licenses.NOTICES)
+
+
 def test_licenses_in_source_comments_are_found_with_their_version(spark):
     def comment(notice, mark):
         return f"{mark}\n" + "\n".join(f"{mark} {line}" for line in textwrap.wrap(notice, 60)) + "\nimport os\n"
