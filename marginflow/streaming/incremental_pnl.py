@@ -158,18 +158,17 @@ class DailyPnlRefresher:
 
     def on_orders(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.where(F.col("id").isNotNull())
-        _, after = self.orders.merge(fresh, batch_id)
-        ids = fresh.select("id").distinct()
-        new_rows = reports.daily_contributions(self._facts(after.join(ids, "id", "left_semi")))
-        before, _ = self.contrib.replace(new_rows, (batch_id + 1) * VERSIONS_PER_BATCH, ["id"])
+        _, after, arrived = self.orders.merge(fresh, batch_id)
+        ids = arrived.select("id")
+        computed = reports.daily_contributions(self._facts(after.join(ids, "id", "left_semi")))
+        before, _, new_rows = self.contrib.replace(computed, (batch_id + 1) * VERSIONS_PER_BATCH, ["id"])
         old_dates = before.join(ids, "id", "left_semi").select(F.col("date").alias("d"))
         dates = old_dates.unionByName(new_rows.select(F.col("date").alias("d"))).distinct()
         self.publish(dates)
 
     def on_ads(self, batch: DataFrame, batch_id: int) -> None:
-        typed = typed_ad_days(batch)
-        self.ad_days.merge(typed, batch_id)
-        self.publish(typed.select(F.col("date").alias("d")).distinct())
+        _, _, arrived = self.ad_days.merge(typed_ad_days(batch), batch_id)
+        self.publish(arrived.select(F.col("date").alias("d")).distinct())
 
     def current(self) -> DataFrame:
         return state.read_current(self.spark, self.daily_root, struct_of(DAILY_DDL))
