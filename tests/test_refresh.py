@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from marginflow.operators import ads, marketplace, reports
+from marginflow.operators import ads, fees, marketplace, reports
 from marginflow.operators.latest import latest_orders
 from marginflow.plans import jobs, publish, refresh
 from marginflow.sources import ad_exports
@@ -115,3 +115,16 @@ def test_report_export_keeps_state_and_survives_a_failing_section(spark, deliver
     monkeypatch.setattr(reports, "daily_pnl", broken)
     with pytest.raises(ValueError):
         publish.scheduled_report_export(spark, root, f"{tmp_path}/failing", at)
+
+
+def test_report_sections_share_the_fees_per_order_key(spark, data_root, tmp_path, monkeypatch):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    expected = [jobs.fee_join_coverage(spark, t.folder), jobs.join_key_samples(spark, t.folder)]
+    passes, dedup = [], fees.expense_dedup
+    monkeypatch.setattr(fees, "expense_dedup", lambda rows: passes.append(rows) or dedup(rows))
+    tables = {"ad_days": jobs.ad_day_table(t), "ad_lifetime": jobs.ad_lifetime(spark, t.folder), "market": jobs.marketplace_daily_table(t)}
+    built = publish.report_sections(t, tables, ads.AlertRules(), None, str(tmp_path))
+    same(built["fee_join_coverage"](), expected[0])
+    same(built["join_key_samples"](), expected[1])
+    same(built["product_pnl"](), jobs.product_pnl(spark, t.folder))
+    assert len(passes) == 1
