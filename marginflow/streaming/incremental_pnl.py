@@ -109,13 +109,10 @@ class DailyPnlRefresher:
         """Bring the days up to date that changed fees, costs, variants or marketplace spend touch."""
         if self.run_no:
             orders = self.orders.current()
-            new_rows = reports.daily_contributions(self._facts(orders.join(self.orders_behind_changes(), "id", "left_semi")))
+            computed = reports.daily_contributions(self._facts(orders.join(self.orders_behind_changes(), "id", "left_semi")))
             version = (state.newest_version(self.spark, self.contrib.manifests) or 0) + 1
-            path = state.write_version(new_rows, f"{self.inputs_root}/recomputed", self.run_no)
-            new_rows = self.spark.read.parquet(path)
+            _, _, new_rows = self.contrib.replace(computed, version, ["id"])
             dates = new_rows.select(F.col("date").alias("d")).unionByName(self._changed("marketplace_daily").select(F.col("date").alias("d"))).distinct()
-            if not new_rows.isEmpty():
-                self.contrib.replace(new_rows, version, ["id"])
             if not dates.isEmpty():
                 self.publish(dates)
         state.write_version(self.spark.range(1), f"{self.inputs_root}/applied", self.run_no)
